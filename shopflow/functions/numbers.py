@@ -1,0 +1,21 @@
+"""Rounding rules.
+
+SQL reports round half away from zero; the spreadsheet-style reports round
+half to even. Both are exact on decimals, so callers pass decimals where a tie
+must be decided on the true value.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def round_half_up(c: Column, scale: int = 0) -> Column:
+    """Round half away from zero."""
+    return F.round(c, scale)
+
+
+def round_half_even(c: Column, scale: int = 0) -> Column:
+    """Round half to even (banker's rounding)."""
+    return F.bround(c, scale)
