@@ -430,3 +430,320 @@ def run_fallback_sku_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_movement_journal(spark: SparkSession, base_dir: str, start: DayBound = None, end: DayBound = None,
                          partner_id: int | None = None, sku_id: int | None = None) -> DataFrame:
     return movement_journal(Tables(spark, base_dir), start, end, partner_id, sku_id)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of the same results, used by the tests. ``{start}``,
+# ``{end}``, ``{partner_id}`` and ``{tz_hours}`` are filled by ``render_sql``.
+
+_MOVES = """
+moves AS (
+  SELECT DISTINCT id, sku_id, stock_id, type, delta, before_quantity, after_quantity, updated_at,
+         CAST(updated_at + INTERVAL {tz_hours} HOUR AS DATE) AS dt
+  FROM stock_usage
+)"""
+
+_TYPE_SUMS = """
+  CAST(SUM(CASE WHEN type = 'INCOMING_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS incoming_qty,
+  CAST(SUM(CASE WHEN type = 'ADJUSTMENT_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS adjustment_qty,
+  CAST(SUM(CASE WHEN type = 'OUTGOING_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS out_complete_qty,
+  CAST(SUM(CASE WHEN type = 'OUTGOING_REQUESTED' THEN delta ELSE 0 END) AS BIGINT) AS out_request_qty,
+  CAST(SUM(CASE WHEN type = 'OUTGOING_CANCELLED' THEN delta ELSE 0 END) AS BIGINT) AS out_cancel_qty,
+  CAST(SUM(delta) AS BIGINT) AS net_delta"""
+
+_MASTER = """
+master AS (
+  SELECT s.id AS sku_id, s.name AS sku_nm, s.sku_code, s.barcode, s.composition_type, g.biz_partner_id,
+         s.price_amount
+  FROM sku s JOIN sku_group g ON g.id = s.sku_group_id
+  WHERE s.deleted_at IS NULL AND g.deleted_at IS NULL
+)"""
+
+DAILY_MOVEMENTS_SQL = "WITH" + _MOVES + """
+SELECT dt, sku_id,""" + _TYPE_SUMS + """
+FROM moves WHERE dt BETWEEN DATE '{start}' AND DATE '{end}'
+GROUP BY dt, sku_id
+"""
+
+ANCHORED_STOCK_LEDGER_SQL = "WITH" + _MOVES + "," + _MASTER + """,
+physical AS (SELECT sku_id, SUM(physical_quantity) AS physical FROM stock GROUP BY sku_id),
+after_end AS (SELECT sku_id, SUM(delta) AS d FROM moves WHERE dt > DATE '{end}' GROUP BY sku_id),
+in_range AS (SELECT sku_id, SUM(delta) AS d FROM moves WHERE dt BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY sku_id),
+daily AS (
+  SELECT dt, sku_id,""" + _TYPE_SUMS + """
+  FROM moves WHERE dt BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY dt, sku_id
+),
+shipped AS (
+  SELECT sku_id, SUM(ABS(delta)) AS q FROM moves
+  WHERE type = 'OUTGOING_COMPLETED' AND dt BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY sku_id
+),
+anchored AS (
+  SELECT d.*, p.physical - COALESCE(a.d, 0) - COALESCE(r.d, 0) AS initial
+  FROM daily d JOIN physical p ON p.sku_id = d.sku_id
+  LEFT JOIN after_end a ON a.sku_id = d.sku_id LEFT JOIN in_range r ON r.sku_id = d.sku_id
+)
+SELECT l.dt, l.sku_id, m.sku_nm, m.sku_code, m.biz_partner_id, m.composition_type,
+  CASE WHEN l.sku_id IN (SELECT sku_id FROM bundled_sku) THEN 'BOM_PARENT'
+       WHEN l.sku_id IN (SELECT bundled_sku_id FROM bundled_sku) THEN 'BOM_COMPONENT' ELSE 'SINGLE' END AS bom_type,
+  CAST(l.initial + COALESCE(SUM(l.net_delta) OVER (PARTITION BY l.sku_id ORDER BY l.dt
+       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS opening_stock,
+  l.incoming_qty, l.adjustment_qty, l.out_complete_qty, l.out_request_qty, l.out_cancel_qty, l.net_delta,
+  CAST(l.initial + SUM(l.net_delta) OVER (PARTITION BY l.sku_id ORDER BY l.dt
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS closing_stock,
+  CAST(CASE WHEN l.sku_id IN (SELECT bundled_sku_id FROM bundled_sku) THEN COALESCE(s.q, 0) ELSE 0 END AS BIGINT)
+    AS bom_req_qty
+FROM anchored l LEFT JOIN master m ON m.sku_id = l.sku_id LEFT JOIN shipped s ON s.sku_id = l.sku_id
+WHERE {partner_id} IS NULL OR m.biz_partner_id = {partner_id}
+"""
+
+PARTNER_STOCK_LEDGER_SQL = "WITH" + _MOVES + "," + _MASTER + """,
+owned AS (SELECT sku_id, biz_partner_id FROM master WHERE {partner_id} IS NULL OR biz_partner_id = {partner_id}),
+pmoves AS (SELECT m.*, o.biz_partner_id FROM moves m JOIN owned o ON o.sku_id = m.sku_id),
+physical AS (
+  SELECT o.biz_partner_id, SUM(s.physical_quantity) AS physical
+  FROM stock s JOIN owned o ON o.sku_id = s.sku_id GROUP BY o.biz_partner_id
+),
+outside AS (
+  SELECT biz_partner_id, SUM(delta) AS d FROM pmoves WHERE dt >= DATE '{start}' GROUP BY biz_partner_id
+),
+daily AS (
+  SELECT dt, biz_partner_id, COUNT(DISTINCT sku_id) AS active_sku_cnt,""" + _TYPE_SUMS + """
+  FROM pmoves WHERE dt BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY dt, biz_partner_id
+),
+anchored AS (
+  SELECT d.*, p.physical - COALESCE(x.d, 0) AS initial
+  FROM daily d JOIN physical p ON p.biz_partner_id = d.biz_partner_id
+  LEFT JOIN outside x ON x.biz_partner_id = d.biz_partner_id
+)
+SELECT dt, biz_partner_id, CAST(active_sku_cnt AS BIGINT) AS active_sku_cnt,
+  CAST(initial + COALESCE(SUM(net_delta) OVER (PARTITION BY biz_partner_id ORDER BY dt
+       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS opening_stock_total,
+  incoming_qty AS incoming_total, adjustment_qty AS adjustment_total, out_complete_qty AS out_complete_total,
+  out_request_qty AS out_request_total, out_cancel_qty AS out_cancel_total, net_delta,
+  CAST(initial + SUM(net_delta) OVER (PARTITION BY biz_partner_id ORDER BY dt
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS closing_stock_total
+FROM anchored
+"""
+
+RELATIVE_STOCK_LEDGER_SQL = """
+WITH moves AS (
+  SELECT DISTINCT u.id, st.sku_id, u.type, u.delta, CAST(u.updated_at + INTERVAL {tz_hours} HOUR AS DATE) AS dt
+  FROM stock_usage u LEFT JOIN stock st ON st.id = u.stock_id
+),
+daily AS (
+  SELECT dt, sku_id,
+    CAST(SUM(CASE WHEN type = 'INCOMING_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS incoming_qty,
+    CAST(SUM(CASE WHEN type = 'ADJUSTMENT_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS adjustment_qty,
+    CAST(SUM(CASE WHEN type = 'OUTGOING_REQUESTED' THEN delta ELSE 0 END) AS BIGINT) AS out_request_qty,
+    CAST(SUM(CASE WHEN type = 'OUTGOING_CANCELLED' THEN delta ELSE 0 END) AS BIGINT) AS out_cancel_qty
+  FROM moves GROUP BY dt, sku_id
+),
+netted AS (SELECT *, incoming_qty + adjustment_qty + out_request_qty + out_cancel_qty AS net_change FROM daily)
+SELECT n.dt, CAST(n.sku_id AS VARCHAR) AS sku_id, s.name AS sku_nm, s.sku_code, s.barcode,
+  CAST(COALESCE(SUM(n.net_change) OVER (PARTITION BY n.sku_id ORDER BY n.dt
+       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS opening_stock,
+  n.incoming_qty, n.adjustment_qty, n.out_request_qty, n.out_cancel_qty, CAST(n.net_change AS BIGINT) AS net_change,
+  CAST(SUM(n.net_change) OVER (PARTITION BY n.sku_id ORDER BY n.dt
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS closing_stock
+FROM netted n LEFT JOIN sku s ON s.id = n.sku_id
+"""
+
+FIRST_LAST_STOCK_LEDGER_SQL = "WITH" + _MOVES + "," + _MASTER + """,
+daily AS (
+  SELECT dt, sku_id,
+    first(before_quantity ORDER BY updated_at, id) AS opening_qty,
+    first(after_quantity ORDER BY updated_at DESC, id DESC) AS closing_qty,
+    CAST(SUM(CASE WHEN type = 'INCOMING_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS incoming_qty,
+    CAST(SUM(CASE WHEN type = 'ADJUSTMENT_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS adjustment_qty,
+    CAST(SUM(CASE WHEN type = 'OUTGOING_REQUESTED' THEN delta ELSE 0 END) AS BIGINT) AS out_request_qty,
+    CAST(SUM(CASE WHEN type = 'OUTGOING_CANCELLED' THEN delta ELSE 0 END) AS BIGINT) AS out_cancel_qty,
+    CAST(SUM(delta) AS BIGINT) AS net_delta
+  FROM moves WHERE dt BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY dt, sku_id
+)
+SELECT d.dt, d.sku_id, m.sku_nm, m.sku_code, m.biz_partner_id, d.opening_qty, d.incoming_qty, d.adjustment_qty,
+  d.out_request_qty, d.out_cancel_qty, d.net_delta, d.closing_qty
+FROM daily d LEFT JOIN master m ON m.sku_id = d.sku_id
+"""
+
+_CHAIN_PER_STOCK = """
+ranged AS (SELECT * FROM moves WHERE dt BETWEEN DATE '{start}' AND DATE '{end}'),
+framed AS (
+  SELECT *, MIN(updated_at) OVER g AS t0, MAX(updated_at) OVER g AS t1
+  FROM ranged WINDOW g AS (PARTITION BY dt, sku_id, stock_id)
+),
+open_all AS (
+  SELECT dt, sku_id, stock_id, MIN(v) AS v FROM (
+    SELECT dt, sku_id, stock_id, before_quantity AS v FROM framed
+    EXCEPT SELECT dt, sku_id, stock_id, after_quantity FROM framed) GROUP BY ALL
+),
+open_first AS (
+  SELECT dt, sku_id, stock_id, MIN(v) AS v FROM (
+    SELECT dt, sku_id, stock_id, before_quantity AS v FROM framed WHERE updated_at = t0
+    EXCEPT SELECT dt, sku_id, stock_id, after_quantity FROM framed WHERE updated_at = t0) GROUP BY ALL
+),
+close_all AS (
+  SELECT dt, sku_id, stock_id, MAX(v) AS v FROM (
+    SELECT dt, sku_id, stock_id, after_quantity AS v FROM framed
+    EXCEPT SELECT dt, sku_id, stock_id, before_quantity FROM framed) GROUP BY ALL
+),
+close_last AS (
+  SELECT dt, sku_id, stock_id, MAX(v) AS v FROM (
+    SELECT dt, sku_id, stock_id, after_quantity AS v FROM framed WHERE updated_at = t1
+    EXCEPT SELECT dt, sku_id, stock_id, before_quantity FROM framed WHERE updated_at = t1) GROUP BY ALL
+),
+ends AS (
+  SELECT dt, sku_id, stock_id, first(before_quantity ORDER BY updated_at, id) AS fb,
+         first(after_quantity ORDER BY updated_at DESC, id DESC) AS la
+  FROM ranged GROUP BY ALL
+),
+per_stock AS (
+  SELECT e.dt, e.sku_id, e.stock_id, COALESCE(oa.v, ofi.v, e.fb) AS o, COALESCE(ca.v, cl.v, e.la) AS c
+  FROM ends e
+  LEFT JOIN open_all oa USING (dt, sku_id, stock_id) LEFT JOIN open_first ofi USING (dt, sku_id, stock_id)
+  LEFT JOIN close_all ca USING (dt, sku_id, stock_id) LEFT JOIN close_last cl USING (dt, sku_id, stock_id)
+),
+bounds AS (
+  SELECT dt, sku_id, CAST(COUNT(*) AS BIGINT) AS stock_cnt, CAST(SUM(o) AS BIGINT) AS opening_stock,
+         CAST(SUM(c) AS BIGINT) AS closing_stock
+  FROM per_stock GROUP BY dt, sku_id
+)"""
+
+CHAIN_BOUNDS_SQL = "WITH" + _MOVES + "," + _CHAIN_PER_STOCK + """
+SELECT dt, sku_id, stock_cnt, opening_stock, closing_stock FROM bounds
+"""
+
+FALLBACK_SKU_NAMES_SQL = """
+WITH valid AS (SELECT id, sku_id, item_info FROM delivery_item WHERE item_info IS NOT NULL AND json_valid(item_info)),
+named AS (
+  SELECT id, sku_id,
+    CASE WHEN json_type(item_info, '$.name') = 'VARCHAR' THEN json_extract_string(item_info, '$.name') END AS name,
+    CASE WHEN json_type(item_info, '$.optionName') = 'VARCHAR'
+         THEN json_extract_string(item_info, '$.optionName') END AS opt
+  FROM valid
+)
+SELECT sku_id,
+  arg_min(CASE WHEN opt IS NOT NULL AND opt <> '' THEN name || ' [' || opt || ']' ELSE name END, id) AS fallback_name
+FROM named WHERE name IS NOT NULL GROUP BY sku_id
+"""
+
+CHAIN_STOCK_LEDGER_SQL = "WITH" + _MOVES + "," + _CHAIN_PER_STOCK + """,
+daily AS (SELECT dt, sku_id,""" + _TYPE_SUMS + """ FROM moves GROUP BY dt, sku_id),
+live_sku AS (
+  SELECT s.id AS sku_id, s.name AS sku_nm, s.sku_code, s.composition_type, g.biz_partner_id
+  FROM sku s LEFT JOIN (SELECT * FROM sku_group WHERE deleted_at IS NULL) g ON g.id = s.sku_group_id
+  WHERE s.deleted_at IS NULL
+),
+fallback AS (""" + FALLBACK_SKU_NAMES_SQL + """),
+delivered AS (
+  SELECT sku_id, CAST(SUM(quantity) AS BIGINT) AS delivered_qty FROM (
+    SELECT DISTINCT i.* FROM delivery_item i JOIN delivery d ON d.id = i.delivery_id WHERE d.status = 'COMPLETED')
+  GROUP BY sku_id
+),
+demand AS (
+  SELECT sku_id, CAST(ABS(SUM(delta)) AS BIGINT) AS bom_req_qty FROM moves
+  WHERE type = 'OUTGOING_COMPLETED' AND sku_id IN (SELECT bundled_sku_id FROM bundled_sku) GROUP BY sku_id
+),
+unique_component AS (
+  SELECT bundled_sku_id FROM bundled_sku GROUP BY bundled_sku_id HAVING COUNT(DISTINCT sku_id) = 1
+),
+shipped AS (
+  SELECT dt, sku_id, ABS(SUM(delta)) AS shipped FROM moves WHERE type = 'OUTGOING_COMPLETED' GROUP BY dt, sku_id
+),
+inferred AS (
+  SELECT s.dt, b.sku_id, CAST(MAX(round_even(s.shipped / b.quantity, 0)) AS BIGINT) AS sales_qty
+  FROM shipped s JOIN bundled_sku b ON b.bundled_sku_id = s.sku_id
+  WHERE b.quantity > 0 AND b.bundled_sku_id IN (SELECT bundled_sku_id FROM unique_component)
+  GROUP BY s.dt, b.sku_id
+)
+SELECT d.dt, d.sku_id, FALSE AS is_inferred, COALESCE(l.sku_nm, f.fallback_name) AS sku_nm, l.sku_code,
+  l.biz_partner_id, l.composition_type,
+  CASE WHEN l.sku_id IS NULL THEN NULL
+       WHEN d.sku_id IN (SELECT sku_id FROM bundled_sku) THEN 'BOM_PARENT'
+       WHEN d.sku_id IN (SELECT bundled_sku_id FROM bundled_sku) THEN 'BOM_COMPONENT' ELSE 'SINGLE' END AS bom_type,
+  COALESCE(b.opening_stock, 0) AS opening_stock, d.incoming_qty, d.adjustment_qty, d.out_complete_qty,
+  d.out_request_qty, d.out_cancel_qty, d.net_delta, COALESCE(b.closing_stock, 0) AS closing_stock,
+  COALESCE(dv.delivered_qty, 0) AS delivered_qty, COALESCE(dm.bom_req_qty, 0) AS bom_req_qty
+FROM daily d
+LEFT JOIN bounds b ON b.dt = d.dt AND b.sku_id = d.sku_id
+LEFT JOIN live_sku l ON l.sku_id = d.sku_id
+LEFT JOIN fallback f ON f.sku_id = d.sku_id
+LEFT JOIN delivered dv ON dv.sku_id = d.sku_id
+LEFT JOIN demand dm ON dm.sku_id = d.sku_id
+UNION ALL
+SELECT i.dt, i.sku_id, TRUE, l.sku_nm, l.sku_code, l.biz_partner_id, l.composition_type, 'BOM_PARENT',
+  0, 0, 0, -i.sales_qty, 0, 0, -i.sales_qty, 0, 0, 0
+FROM inferred i LEFT JOIN live_sku l ON l.sku_id = i.sku_id
+"""
+
+# The chain ledger's own reference SQL runs over the whole input.
+_WHOLE = {"start": None, "end": None}
+
+DAILY_ROLLFORWARD_SQL = "WITH ledger AS (" + CHAIN_STOCK_LEDGER_SQL + "),\n" + """
+bounds_all AS (""" + CHAIN_BOUNDS_SQL + """),
+initial AS (
+  SELECT SUM(o) AS initial FROM (SELECT sku_id, arg_min(opening_stock, dt) AS o FROM bounds_all GROUP BY sku_id)
+),
+per_day AS (
+  SELECT dt, COUNT(DISTINCT sku_id) AS active_sku_cnt,
+    SUM(incoming_qty) AS incoming_total, SUM(adjustment_qty) AS adjustment_total,
+    SUM(out_complete_qty) AS out_complete_total, SUM(out_request_qty) AS out_request_total,
+    SUM(out_cancel_qty) AS out_cancel_total, SUM(net_delta) AS net_delta_total
+  FROM ledger WHERE NOT is_inferred AND (bom_type IS NULL OR bom_type <> 'BOM_PARENT') GROUP BY dt
+),
+rolled AS (
+  SELECT p.*, (SELECT COALESCE(initial, 0) FROM initial)
+    + COALESCE(SUM(net_delta_total) OVER (ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+    AS opening_total
+  FROM per_day p
+)
+SELECT dt, CAST(active_sku_cnt AS BIGINT) AS active_sku_cnt, CAST(opening_total AS BIGINT) AS opening_total,
+  CAST(incoming_total AS BIGINT) AS incoming_total, CAST(adjustment_total AS BIGINT) AS adjustment_total,
+  CAST(out_complete_total AS BIGINT) AS out_complete_total, CAST(out_request_total AS BIGINT) AS out_request_total,
+  CAST(out_cancel_total AS BIGINT) AS out_cancel_total, CAST(net_delta_total AS BIGINT) AS net_delta_total,
+  CAST(opening_total + net_delta_total AS BIGINT) AS closing_total, CAST(0 AS BIGINT) AS check_diff
+FROM rolled
+"""
+
+LEDGER_MISMATCHES_SQL = "WITH ledger AS (" + CHAIN_STOCK_LEDGER_SQL + """)
+SELECT dt, sku_id, opening_stock, net_delta, closing_stock, closing_stock - opening_stock - net_delta AS diff
+FROM ledger
+WHERE NOT is_inferred AND (bom_type IS NULL OR bom_type <> 'BOM_PARENT')
+  AND opening_stock + net_delta <> closing_stock
+"""
+
+LEDGER_OVERVIEW_SQL = "WITH ledger AS (" + CHAIN_STOCK_LEDGER_SQL + """)
+SELECT CAST(COUNT(*) AS BIGINT) AS ledger_rows, MIN(dt) AS first_dt, MAX(dt) AS last_dt,
+  CAST(COUNT(DISTINCT sku_id) AS BIGINT) AS sku_cnt,
+  CAST(COUNT(DISTINCT CASE WHEN bom_type = 'BOM_PARENT' THEN sku_id END) AS BIGINT) AS parent_sku_cnt,
+  CAST(COUNT(DISTINCT CASE WHEN bom_type = 'BOM_COMPONENT' THEN sku_id END) AS BIGINT) AS component_sku_cnt,
+  CAST(COUNT(DISTINCT CASE WHEN bom_type = 'SINGLE' THEN sku_id END) AS BIGINT) AS single_sku_cnt
+FROM ledger
+"""
+
+MOVEMENT_JOURNAL_SQL = "WITH" + _MOVES + "," + _MASTER + """,
+grouped AS (
+  SELECT dt, sku_id, stock_id, type, CAST(SUM(delta) AS BIGINT) AS qty, MAX(before_quantity) AS before_quantity,
+         MIN(after_quantity) AS after_quantity
+  FROM moves
+  WHERE type IN ('INCOMING_COMPLETED', 'OUTGOING_COMPLETED', 'ADJUSTMENT_COMPLETED')
+    AND dt BETWEEN DATE '{start}' AND DATE '{end}'
+  GROUP BY ALL
+),
+priced AS (
+  SELECT g.*, m.barcode, m.sku_nm, m.biz_partner_id, CAST(m.price_amount AS DOUBLE) AS p,
+         CAST(ABS(g.qty) AS DOUBLE) AS q, st.warehouse_id
+  FROM grouped g LEFT JOIN master m ON m.sku_id = g.sku_id LEFT JOIN stock st ON st.id = g.stock_id
+)
+SELECT dt, sku_id, stock_id, barcode, sku_nm, biz_partner_id, CAST(NULL AS VARCHAR) AS partner_nm,
+  CASE type WHEN 'INCOMING_COMPLETED' THEN 'INBOUND' WHEN 'OUTGOING_COMPLETED' THEN 'OUTBOUND' ELSE 'ADJUSTMENT' END
+    AS move_type,
+  CASE type WHEN 'INCOMING_COMPLETED' THEN 'PURCHASE_RECEIPT' WHEN 'OUTGOING_COMPLETED' THEN 'SALE_SHIPMENT'
+       ELSE CASE WHEN qty >= 0 THEN 'ADJUST_PLUS' ELSE 'ADJUST_MINUS' END END AS move_type_detail1,
+  CASE WHEN type = 'ADJUSTMENT_COMPLETED' THEN CASE WHEN qty >= 0 THEN 'ADJUST_PLUS' ELSE 'ADJUST_MINUS' END
+       ELSE 'AVAILABLE' END AS move_type_detail2,
+  qty, warehouse_id, CAST(NULL AS VARCHAR) AS transfer_no,
+  round(p / 1.1) AS unit_price, round(p / 1.1 * q) AS supply_amount, round(p / 1.1 * q * 0.1) AS vat,
+  round(p * q) AS total_amount, before_quantity, after_quantity, type AS event_type
+FROM priced
+WHERE {partner_id} IS NULL OR biz_partner_id = {partner_id}
+"""
