@@ -282,3 +282,114 @@ def run_production_inbound_request(spark: SparkSession, base_dir: str, partner_i
 def run_work_order_forms(spark: SparkSession, base_dir: str, partner_id: int | None = None,
                          start: DayBound = None, end: DayBound = None, date_col: str = "started_at") -> DataFrame:
     return work_order_forms_table(work_order_forms(Tables(spark, base_dir), partner_id, start, end, date_col))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MOVES = """
+moves AS (
+  SELECT DISTINCT id, sku_id, type, delta, CAST(updated_at + INTERVAL {tz_hours} HOUR AS DATE) AS dt
+  FROM stock_usage
+)"""
+
+COMPONENT_CONSUMPTION_SQL = "WITH" + _MOVES + """
+SELECT sku_id, CAST(SUM(ABS(delta)) AS BIGINT) AS bom_req_qty FROM moves
+WHERE type = 'OUTGOING_COMPLETED' AND dt BETWEEN DATE '{start}' AND DATE '{end}'
+  AND sku_id IN (SELECT bundled_sku_id FROM bundled_sku)
+GROUP BY sku_id
+"""
+
+INFERRED_PARENT_SALES_SQL = "WITH" + _MOVES + """,
+unique_component AS (
+  SELECT bundled_sku_id FROM bundled_sku GROUP BY bundled_sku_id HAVING COUNT(DISTINCT sku_id) = 1
+),
+shipped AS (
+  SELECT dt, sku_id, ABS(SUM(delta)) AS shipped FROM moves
+  WHERE type = 'OUTGOING_COMPLETED' AND dt BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY dt, sku_id
+)
+SELECT s.dt, b.sku_id AS parent_sku_id, CAST(MAX(round_even(s.shipped / b.quantity, 0)) AS BIGINT) AS sales_qty
+FROM shipped s JOIN bundled_sku b ON b.bundled_sku_id = s.sku_id
+WHERE b.quantity > 0 AND b.bundled_sku_id IN (SELECT bundled_sku_id FROM unique_component)
+GROUP BY s.dt, b.sku_id
+"""
+
+BOM_LOOKUP_SQL = "WITH" + _MOVES + """,
+master AS (
+  SELECT s.id AS sku_id, s.name AS sku_nm, s.sku_code, s.barcode, g.biz_partner_id
+  FROM sku s JOIN sku_group g ON g.id = s.sku_group_id WHERE s.deleted_at IS NULL AND g.deleted_at IS NULL
+),
+wanted AS (
+  SELECT COALESCE({barcode}, (SELECT MIN(barcode) FROM sku WHERE deleted_at IS NULL AND barcode IS NOT NULL
+                               AND id IN (SELECT bundled_sku_id FROM bundled_sku))) AS barcode
+),
+queried AS (SELECT id FROM sku WHERE deleted_at IS NULL AND barcode = (SELECT barcode FROM wanted)),
+bundles AS (
+  SELECT sku_id FROM bundled_sku
+  WHERE sku_id IN (SELECT id FROM queried) OR bundled_sku_id IN (SELECT id FROM queried)
+),
+edges AS (SELECT * FROM bundled_sku WHERE sku_id IN (SELECT sku_id FROM bundles)),
+shipped AS (
+  SELECT sku_id, SUM(ABS(delta)) AS q FROM moves
+  WHERE type = 'OUTGOING_COMPLETED' AND dt BETWEEN DATE '{start}' AND DATE '{end}' GROUP BY sku_id
+),
+sales AS (
+  SELECT sku_id, SUM(quantity) AS q FROM order_line
+  WHERE deleted_at IS NULL AND status IN ('CONFIRMED', 'COMPLETED')
+    AND CAST(created_at + INTERVAL {tz_hours} HOUR AS DATE) <= DATE '{end}'
+  GROUP BY sku_id
+)
+SELECT e.id AS edge_id, p.biz_partner_id, COALESCE(p.barcode, p.sku_code) AS parent_barcode,
+  p.sku_nm AS parent_sku_nm, p.sku_code AS parent_sku_code, COALESCE(c.barcode, c.sku_code) AS component_barcode,
+  c.sku_nm AS component_sku_nm, c.sku_code AS component_sku_code, e.quantity AS unit_qty,
+  CAST(COALESCE(sa.q, 0) AS BIGINT) AS cumul_sales, CAST(COALESCE(sh.q, 0) AS BIGINT) AS actual_outgoing,
+  CAST(CASE WHEN e.quantity > 0 THEN COALESCE(sh.q, 0) // e.quantity ELSE 0 END AS BIGINT) AS implied_parent_sales,
+  CASE WHEN e.bundled_sku_id IN (SELECT id FROM queried) THEN 'QUERIED' ELSE '' END AS note
+FROM edges e
+LEFT JOIN master p ON p.sku_id = e.sku_id LEFT JOIN master c ON c.sku_id = e.bundled_sku_id
+LEFT JOIN shipped sh ON sh.sku_id = e.bundled_sku_id LEFT JOIN sales sa ON sa.sku_id = e.sku_id
+"""
+
+_SCOPE = """
+scoped AS (
+  SELECT id, biz_partner_id, warehouse_id FROM delivery
+  WHERE ({partner_id} IS NULL OR biz_partner_id = {partner_id})
+    AND CAST({date_col} + INTERVAL {tz_hours} HOUR AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'
+),
+items AS (
+  SELECT DISTINCT i.id, i.sku_id, i.product_id, i.quantity, d.biz_partner_id, d.warehouse_id
+  FROM delivery_item i JOIN scoped d ON d.id = i.delivery_id
+),
+live_sku AS (SELECT * FROM sku WHERE deleted_at IS NULL),
+per_sku AS (SELECT sku_id, SUM(quantity) AS q FROM items GROUP BY sku_id)"""
+
+OUTBOUND_QUANTITIES_SQL = "WITH" + _SCOPE + """
+SELECT it.biz_partner_id, it.warehouse_id, s.manufacturer_id, it.product_id, it.sku_id, s.name AS sku_name,
+  s.sku_code, s.barcode, s.composition_type, CAST(SUM(it.quantity) AS BIGINT) AS quantity
+FROM items it JOIN live_sku s ON s.id = it.sku_id
+WHERE s.composition_type = 'BOM' OR s.id IN (SELECT bundled_sku_id FROM bundled_sku)
+GROUP BY ALL
+"""
+
+COMPONENT_REQUIREMENTS_SQL = "WITH" + _SCOPE + """,
+exploded AS (
+  SELECT b.bundled_sku_id AS sku_id, p.q * b.quantity AS q
+  FROM per_sku p JOIN live_sku s ON s.id = p.sku_id JOIN bundled_sku b ON b.sku_id = p.sku_id
+  WHERE s.composition_type = 'BOM'
+),
+direct AS (
+  SELECT p.sku_id, p.q FROM per_sku p JOIN live_sku s ON s.id = p.sku_id
+  WHERE p.sku_id IN (SELECT bundled_sku_id FROM bundled_sku)
+),
+need AS (SELECT sku_id, SUM(q) AS q FROM (SELECT * FROM exploded UNION ALL SELECT * FROM direct) GROUP BY sku_id)
+SELECT n.sku_id, s.sku_code, s.name AS sku_name, s.barcode, CAST(n.q AS BIGINT) AS quantity
+FROM need n JOIN live_sku s ON s.id = n.sku_id
+"""
+
+PRODUCTION_REQUIREMENTS_SQL = "WITH" + _SCOPE + """
+SELECT p.sku_id, s.sku_code, s.name AS sku_name, s.barcode, CAST(p.q AS BIGINT) AS quantity
+FROM per_sku p JOIN live_sku s ON s.id = p.sku_id WHERE s.composition_type = 'BOM'
+"""
+
+STOCK_ADJUSTMENT_FORM_SQL = "SELECT *, 'M' AS direction, 'ETC' AS reason FROM (" + COMPONENT_REQUIREMENTS_SQL + ")"
+WAREHOUSE_INBOUND_REQUEST_SQL = "SELECT *, 'G' AS type FROM (" + OUTBOUND_QUANTITIES_SQL + ")"
+PRODUCTION_INBOUND_REQUEST_SQL = "SELECT *, 'P' AS type FROM (" + PRODUCTION_REQUIREMENTS_SQL + ")"

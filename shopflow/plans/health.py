@@ -241,3 +241,115 @@ def run_sku_health_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_sku_health_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return sku_health_dashboard(Tables(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STOCK_AVAILABILITY_SQL = """
+SELECT sku_id, CAST(SUM(physical_quantity) AS BIGINT) AS physical_qty,
+  CAST(SUM(available_quantity) AS BIGINT) AS available_qty, CAST(SUM(reserved_quantity) AS BIGINT) AS reserved_qty
+FROM stock GROUP BY sku_id
+"""
+
+# Percent to one decimal, half to even, in exact integer arithmetic.
+FULFILMENT_SQL = """
+WITH it AS (SELECT sku_id, outgoing_id, quantity, COALESCE(outgoing_quantity, 0) AS shipped FROM outgoing_item),
+tot AS (SELECT sku_id, SUM(quantity) AS i, SUM(shipped) AS s FROM it GROUP BY sku_id),
+reasons AS (
+  SELECT sku_id, string_agg(status, ' / ' ORDER BY status) AS r FROM (
+    SELECT DISTINCT it.sku_id, o.status FROM it JOIN outgoing o ON o.id = it.outgoing_id WHERE it.shipped = 0)
+  GROUP BY sku_id
+),
+tenths AS (SELECT *, (s * 1000) // NULLIF(i, 0) AS q, (s * 1000) % NULLIF(i, 0) AS rem FROM tot)
+SELECT t.sku_id, CAST(i AS BIGINT) AS instructed_qty, CAST(s AS BIGINT) AS shipped_qty,
+  CAST(i - s AS BIGINT) AS pending_qty,
+  CASE WHEN i = 0 THEN 0.0
+       ELSE (q + CASE WHEN 2 * rem > i THEN 1 WHEN 2 * rem = i THEN q % 2 ELSE 0 END) / 10.0 END AS fulfilment_pct,
+  COALESCE(r.r, '') AS pending_reason
+FROM tenths t LEFT JOIN reasons r ON r.sku_id = t.sku_id
+"""
+
+SKU_ORDERS_SQL = """
+SELECT sku_id, CAST(SUM(quantity) AS BIGINT) AS order_qty,
+  CAST(round_even(SUM(COALESCE(base_currency_amount, 0)), 0) AS BIGINT) AS order_amount
+FROM order_line GROUP BY sku_id
+"""
+
+DELIVERED_QUANTITIES_SQL = """
+SELECT sku_id, CAST(SUM(quantity) AS BIGINT) AS delivered_qty FROM (
+  SELECT DISTINCT i.id, i.sku_id, i.quantity FROM delivery_item i JOIN delivery d ON d.id = i.delivery_id
+  WHERE d.status = 'COMPLETED')
+GROUP BY sku_id
+"""
+
+PERIOD_MOVEMENTS_SQL = """
+SELECT sku_id,
+  CAST(SUM(CASE WHEN type = 'INCOMING_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS period_incoming,
+  CAST(SUM(CASE WHEN type = 'OUTGOING_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS period_out_complete,
+  CAST(SUM(CASE WHEN type = 'ADJUSTMENT_COMPLETED' THEN delta ELSE 0 END) AS BIGINT) AS period_adjustment
+FROM (SELECT DISTINCT id, sku_id, type, delta FROM stock_usage
+      WHERE type IN ('INCOMING_COMPLETED', 'OUTGOING_COMPLETED', 'ADJUSTMENT_COMPLETED'))
+GROUP BY sku_id
+"""
+
+SKU_HEALTH_STATUS_SQL = """
+WITH live_sku AS (
+  SELECT s.id AS sku_id, g.biz_partner_id FROM sku s
+  LEFT JOIN (SELECT * FROM sku_group WHERE deleted_at IS NULL) g ON g.id = s.sku_group_id
+  WHERE s.deleted_at IS NULL
+),
+av AS (SELECT sku_id, SUM(available_quantity) AS a FROM stock GROUP BY sku_id),
+ft AS (SELECT sku_id, SUM(quantity) AS i, SUM(COALESCE(outgoing_quantity, 0)) AS s FROM outgoing_item GROUP BY sku_id),
+base AS (
+  SELECT l.sku_id, l.biz_partner_id,
+    CASE WHEN l.sku_id IN (SELECT sku_id FROM bundled_sku) THEN 'BOM_PARENT'
+         WHEN l.sku_id IN (SELECT bundled_sku_id FROM bundled_sku) THEN 'BOM_COMPONENT' ELSE 'SINGLE' END AS bom_type,
+    CAST(COALESCE(av.a, 0) AS BIGINT) AS available_qty, CAST(COALESCE(ft.i, 0) AS BIGINT) AS instructed_qty,
+    CAST(COALESCE(ft.i - ft.s, 0) AS BIGINT) AS pending_qty
+  FROM live_sku l LEFT JOIN av ON av.sku_id = l.sku_id LEFT JOIN ft ON ft.sku_id = l.sku_id
+)
+SELECT *, CASE WHEN pending_qty > 0 AND available_qty < pending_qty THEN 'SHORTAGE'
+               WHEN pending_qty > 0 THEN 'PENDING' WHEN instructed_qty > 0 THEN 'FULFILLED' ELSE '' END AS status
+FROM base
+"""
+
+SKU_WORKLISTS_SQL = "WITH health AS (" + SKU_HEALTH_STATUS_SQL + """)
+SELECT 'ALL' AS view, sku_id, status, pending_qty FROM health
+UNION ALL SELECT 'PENDING', sku_id, status, pending_qty FROM health WHERE pending_qty > 0
+UNION ALL SELECT 'SHORTAGE', sku_id, status, pending_qty FROM health WHERE status = 'SHORTAGE'
+UNION ALL SELECT 'FULFILLED', sku_id, status, pending_qty FROM health WHERE status = 'FULFILLED'
+"""
+
+SKU_HEALTH_COUNTS_SQL = "WITH health AS (" + SKU_HEALTH_STATUS_SQL + """)
+SELECT 'view' AS dimension, 'ALL' AS value, CAST(COUNT(*) AS BIGINT) AS sku_cnt FROM health
+UNION ALL SELECT 'view', 'PENDING', COUNT(*) FILTER (WHERE pending_qty > 0) FROM health
+UNION ALL SELECT 'view', 'SHORTAGE', COUNT(*) FILTER (WHERE status = 'SHORTAGE') FROM health
+UNION ALL SELECT 'view', 'FULFILLED', COUNT(*) FILTER (WHERE status = 'FULFILLED') FROM health
+UNION ALL SELECT 'bom_type', bom_type, COUNT(*) FROM health GROUP BY bom_type
+"""
+
+SKU_HEALTH_DASHBOARD_SQL = "WITH health AS (" + SKU_HEALTH_STATUS_SQL + """),
+avail AS (""" + STOCK_AVAILABILITY_SQL + """),
+ful AS (""" + FULFILMENT_SQL + """),
+per AS (""" + PERIOD_MOVEMENTS_SQL + """),
+ords AS (""" + SKU_ORDERS_SQL + """),
+dlv AS (""" + DELIVERED_QUANTITIES_SQL + """),
+demand AS (
+  SELECT sku_id, CAST(ABS(SUM(delta)) AS BIGINT) AS bom_req_qty
+  FROM (SELECT DISTINCT id, sku_id, delta FROM stock_usage WHERE type = 'OUTGOING_COMPLETED')
+  WHERE sku_id IN (SELECT bundled_sku_id FROM bundled_sku) GROUP BY sku_id
+)
+SELECT h.sku_id, s.name AS sku_nm, s.sku_code, h.biz_partner_id, s.composition_type, h.bom_type, h.status,
+  COALESCE(a.physical_qty, 0) AS physical_qty, COALESCE(a.available_qty, 0) AS available_qty,
+  COALESCE(a.reserved_qty, 0) AS reserved_qty, COALESCE(f.instructed_qty, 0) AS instructed_qty,
+  COALESCE(f.shipped_qty, 0) AS shipped_qty, COALESCE(f.pending_qty, 0) AS pending_qty,
+  COALESCE(f.fulfilment_pct, 0.0) AS fulfilment_pct, COALESCE(f.pending_reason, '') AS pending_reason,
+  COALESCE(p.period_incoming, 0) AS period_incoming, COALESCE(p.period_out_complete, 0) AS period_out_complete,
+  COALESCE(p.period_adjustment, 0) AS period_adjustment, COALESCE(o.order_qty, 0) AS order_qty,
+  COALESCE(o.order_amount, 0) AS order_amount, COALESCE(d.delivered_qty, 0) AS delivered_qty,
+  COALESCE(dm.bom_req_qty, 0) AS bom_req_qty
+FROM health h JOIN sku s ON s.id = h.sku_id
+LEFT JOIN avail a ON a.sku_id = h.sku_id LEFT JOIN ful f ON f.sku_id = h.sku_id
+LEFT JOIN per p ON p.sku_id = h.sku_id LEFT JOIN ords o ON o.sku_id = h.sku_id
+LEFT JOIN dlv d ON d.sku_id = h.sku_id LEFT JOIN demand dm ON dm.sku_id = h.sku_id
+"""

@@ -6,16 +6,28 @@ from __future__ import annotations
 OPEN_START = "1900-01-01"
 OPEN_END = "2999-12-31"
 
+# Parameters placed into the SQL text as they are (dates inside DATE '...',
+# column names); every other text parameter becomes a quoted SQL literal.
+RAW_PARAMS = ("start", "end", "as_of", "date_col", "tz_hours")
+
+
+def _literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
+
 
 def render_sql(sql: str, **params) -> str:
-    """Fill ``{name}`` placeholders; ``start``/``end`` of ``None`` become open
-    bounds and the business-day offset defaults to Seoul's nine hours."""
-    values = {"tz_hours": 9, "start": OPEN_START, "end": OPEN_END}
+    """Fill ``{name}`` placeholders. ``start``/``end`` of ``None`` become open
+    bounds, the business-day offset defaults to Seoul's nine hours, other
+    ``None`` values become SQL ``NULL`` and text values quoted literals."""
+    values = {"tz_hours": "9", "start": OPEN_START, "end": OPEN_END, "date_col": "started_at"}
     for key, value in params.items():
-        if value is not None:
-            values[key] = value
-        elif key in ("start", "end"):
-            continue
+        if key in RAW_PARAMS:
+            if value is not None:
+                values[key] = str(value)
         else:
-            values[key] = "NULL"
-    return sql.format(**{k: str(v) for k, v in values.items()})
+            values[key] = _literal(value)
+    return sql.format(**values)

@@ -34,6 +34,33 @@ CASES = [
     ("ledger_overview", ledger.run_ledger_overview, ledger.LEDGER_OVERVIEW_SQL, {}),
     ("movement_journal", ledger.run_movement_journal, ledger.MOVEMENT_JOURNAL_SQL, {"partner_id": None}),
     ("movement_journal_feb_p3", ledger.run_movement_journal, ledger.MOVEMENT_JOURNAL_SQL, {**FEB, "partner_id": 3}),
+    ("component_consumption", bom.run_component_consumption, bom.COMPONENT_CONSUMPTION_SQL, {}),
+    ("component_consumption_feb", bom.run_component_consumption, bom.COMPONENT_CONSUMPTION_SQL, FEB),
+    ("inferred_parent_sales", bom.run_inferred_parent_sales, bom.INFERRED_PARENT_SALES_SQL, FEB),
+    ("bom_lookup", bom.run_bom_lookup, bom.BOM_LOOKUP_SQL, {"barcode": None}),
+    ("bom_lookup_feb", bom.run_bom_lookup, bom.BOM_LOOKUP_SQL, {**FEB, "barcode": None}),
+    ("outbound_quantities", bom.run_outbound_quantities, bom.OUTBOUND_QUANTITIES_SQL, {"partner_id": None}),
+    ("outbound_quantities_p2", bom.run_outbound_quantities, bom.OUTBOUND_QUANTITIES_SQL,
+     {**FEB, "partner_id": 2, "date_col": "completed_at"}),
+    ("component_requirements", bom.run_component_requirements, bom.COMPONENT_REQUIREMENTS_SQL, {"partner_id": None}),
+    ("component_requirements_p1", bom.run_component_requirements, bom.COMPONENT_REQUIREMENTS_SQL,
+     {**FEB, "partner_id": 1, "date_col": "created_at"}),
+    ("production_requirements", bom.run_production_requirements, bom.PRODUCTION_REQUIREMENTS_SQL,
+     {"partner_id": None}),
+    ("stock_adjustment_form", bom.run_stock_adjustment_form, bom.STOCK_ADJUSTMENT_FORM_SQL, {"partner_id": None}),
+    ("warehouse_inbound_request", bom.run_warehouse_inbound_request, bom.WAREHOUSE_INBOUND_REQUEST_SQL,
+     {"partner_id": None}),
+    ("production_inbound_request", bom.run_production_inbound_request, bom.PRODUCTION_INBOUND_REQUEST_SQL,
+     {"partner_id": 4}),
+    ("stock_availability", health.run_stock_availability, health.STOCK_AVAILABILITY_SQL, {}),
+    ("fulfilment", health.run_fulfilment, health.FULFILMENT_SQL, {}),
+    ("sku_orders", health.run_sku_orders, health.SKU_ORDERS_SQL, {}),
+    ("delivered_quantities", health.run_delivered_quantities, health.DELIVERED_QUANTITIES_SQL, {}),
+    ("period_movements", health.run_period_movements, health.PERIOD_MOVEMENTS_SQL, {}),
+    ("sku_health_status", health.run_sku_health_status, health.SKU_HEALTH_STATUS_SQL, {}),
+    ("sku_worklists", health.run_sku_worklists, health.SKU_WORKLISTS_SQL, {}),
+    ("sku_health_counts", health.run_sku_health_counts, health.SKU_HEALTH_COUNTS_SQL, {}),
+    ("sku_health_dashboard", health.run_sku_health_dashboard, health.SKU_HEALTH_DASHBOARD_SQL, {}),
 ]
 
 
