@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import pytest
 
-from shopflow.plans import bom, catalog, health, ledger
+from shopflow.plans import bom, catalog, health, ledger, subset
 from shopflow.plans.sqltext import render_sql
 from tests.rows import assert_same_rows
 
 FEB = {"start": "2026-02-01", "end": "2026-02-28"}
+WEEK = {"start": "2026-03-23", "end": "2026-03-29"}
 
 CASES = [
     ("sku_master", catalog.run_sku_master, catalog.SKU_MASTER_SQL, {}),
@@ -61,7 +62,32 @@ CASES = [
     ("sku_worklists", health.run_sku_worklists, health.SKU_WORKLISTS_SQL, {}),
     ("sku_health_counts", health.run_sku_health_counts, health.SKU_HEALTH_COUNTS_SQL, {}),
     ("sku_health_dashboard", health.run_sku_health_dashboard, health.SKU_HEALTH_DASHBOARD_SQL, {}),
-]
+    ("subset_stock_usage", subset.run_subset_stock_usage, subset.SUBSET_STOCK_USAGE_SQL, {}),
+    ("subset_stock_usage_week", subset.run_subset_stock_usage, subset.SUBSET_STOCK_USAGE_SQL, WEEK),
+    ("subset_stock", subset.run_subset_stock, subset.SUBSET_STOCK_SQL, {}),
+    ("subset_stock_week", subset.run_subset_stock, subset.SUBSET_STOCK_SQL, WEEK),
+    ("subset_outgoing", subset.run_subset_outgoing, subset.SUBSET_OUTGOING_SQL, {}),
+    ("subset_outgoing_week", subset.run_subset_outgoing, subset.SUBSET_OUTGOING_SQL, WEEK),
+    ("subset_outgoing_items", subset.run_subset_outgoing_items, subset.SUBSET_OUTGOING_ITEMS_SQL, {}),
+    ("subset_outgoing_items_week", subset.run_subset_outgoing_items, subset.SUBSET_OUTGOING_ITEMS_SQL, WEEK),
+    ("subset_deliveries", subset.run_subset_deliveries, subset.SUBSET_DELIVERIES_SQL, {}),
+    ("subset_deliveries_week", subset.run_subset_deliveries, subset.SUBSET_DELIVERIES_SQL, WEEK),
+    ("subset_delivery_items", subset.run_subset_delivery_items, subset.SUBSET_DELIVERY_ITEMS_SQL, {}),
+    ("subset_delivery_items_week", subset.run_subset_delivery_items, subset.SUBSET_DELIVERY_ITEMS_SQL, WEEK),
+    ("subset_skus", subset.run_subset_skus, subset.SUBSET_SKUS_SQL, {}),
+    ("subset_skus_week", subset.run_subset_skus, subset.SUBSET_SKUS_SQL, WEEK),
+    ("subset_order_bundles", subset.run_subset_order_bundles, subset.SUBSET_ORDER_BUNDLES_SQL, {}),
+    ("subset_order_bundles_week", subset.run_subset_order_bundles, subset.SUBSET_ORDER_BUNDLES_SQL, WEEK),
+    ("subset_order_headers", subset.run_subset_order_headers, subset.SUBSET_ORDER_HEADERS_SQL, {}),
+    ("subset_order_headers_week", subset.run_subset_order_headers, subset.SUBSET_ORDER_HEADERS_SQL, WEEK),
+    ("subset_order_lines", subset.run_subset_order_lines, subset.SUBSET_ORDER_LINES_SQL, {}),
+    ("subset_order_lines_week", subset.run_subset_order_lines, subset.SUBSET_ORDER_LINES_SQL, WEEK),
+    ("bom_extract_refresh", subset.run_bom_extract_refresh, subset.BOM_EXTRACT_REFRESH_SQL, {}),
+    ("bom_extract_refresh_week", subset.run_bom_extract_refresh, subset.BOM_EXTRACT_REFRESH_SQL, WEEK),
+    ("subset_adjustments", subset.run_subset_adjustments, subset.SUBSET_ADJUSTMENTS_SQL, {}),
+    ("subset_adjustments_week", subset.run_subset_adjustments, subset.SUBSET_ADJUSTMENTS_SQL, WEEK),
+    ("subset_inbound_items", subset.run_subset_inbound_items, subset.SUBSET_INBOUND_ITEMS_SQL, {}),
+    ("subset_inbound_items_week", subset.run_subset_inbound_items, subset.SUBSET_INBOUND_ITEMS_SQL, WEEK),]
 
 
 def _run(spark, duck_cache, base_dir, fn, sql, params):
