@@ -8,7 +8,7 @@ OPEN_END = "2999-12-31"
 
 # Parameters placed into the SQL text as they are (dates inside DATE '...',
 # column names); every other text parameter becomes a quoted SQL literal.
-RAW_PARAMS = ("start", "end", "as_of", "date_col", "tz_hours")
+RAW_PARAMS = ("start", "end", "as_of", "date_col", "tz_hours", "table", "column")
 
 
 def _literal(value) -> str:
