@@ -89,4 +89,4 @@ def log_date_window(start: date | str | None, end: date | str | None, pad_days:
 
 def log_day(log_date: Column | str = "log_date") -> Column:
     """The ``yyyyMMdd`` load partition as a date (null when malformed)."""
-    return F.try_to_date(_col(log_date), F.lit("yyyyMMdd"))
+    return F.try_to_date(_col(log_date), "yyyyMMdd")
