@@ -41,20 +41,33 @@ def component_consumption(usage: DataFrame, bundled_sku: DataFrame, start: DayBo
     return per_sku.join(components(bundled_sku), "sku_id", "left_semi")
 
 
+def single_parent_edges(bundled_sku: DataFrame) -> DataFrame:
+    """Edges (``parent_sku_id, sku_id, quantity``) of components that belong to
+    exactly one distinct parent; edges with no units are skipped."""
+    single_parent = bundled_sku.groupBy("bundled_sku_id").agg(F.count_distinct("sku_id").alias("n")).where(
+        F.col("n") == 1)
+    return bundled_sku.where(F.col("quantity") > 0).join(single_parent, "bundled_sku_id", "left_semi").select(
+        F.col("sku_id").alias("parent_sku_id"), F.col("bundled_sku_id").alias("sku_id"), "quantity")
+
+
+def parent_sales_from_shipments(daily_shipped: DataFrame, bundled_sku: DataFrame) -> DataFrame:
+    """Inferred parent sales from per-day completed shipment totals
+    (``dt, sku_id, out_complete_qty``): shipped units divided by units per
+    parent, rounded half to even, the largest across the parent's components."""
+    shipped = daily_shipped.select("dt", "sku_id", F.abs("out_complete_qty").alias("shipped"))
+    units = F.bround(F.col("shipped").cast("decimal(38,0)") / F.col("quantity").cast("decimal(38,0)"), 0)
+    return shipped.join(single_parent_edges(bundled_sku), "sku_id").groupBy("dt", "parent_sku_id").agg(
+        F.max(units).cast("bigint").alias("sales_qty"))
+
+
 def inferred_parent_sales(usage: DataFrame, bundled_sku: DataFrame, start: DayBound = None,
                           end: DayBound = None, tz: str = DEFAULT_TZ) -> DataFrame:
     """Daily parent sales implied by components that belong to exactly one
     parent: shipped component units divided by units per parent, rounded half
     to even, and the largest such figure across the parent's components."""
-    single_parent = bundled_sku.groupBy("bundled_sku_id").agg(F.count_distinct("sku_id").alias("n")).where(
-        F.col("n") == 1)
-    edges = bundled_sku.where(F.col("quantity") > 0).join(single_parent, "bundled_sku_id", "left_semi").select(
-        F.col("sku_id").alias("parent_sku_id"), F.col("bundled_sku_id").alias("sku_id"), "quantity")
     shipped = _completed_shipments(usage, start, end, tz).groupBy("dt", "sku_id").agg(
-        F.abs(F.sum("delta")).alias("shipped"))
-    units = F.bround(F.col("shipped").cast("decimal(38,0)") / F.col("quantity").cast("decimal(38,0)"), 0)
-    return shipped.join(edges, "sku_id").groupBy("dt", "parent_sku_id").agg(
-        F.max(units).cast("bigint").alias("sales_qty"))
+        F.sum("delta").alias("out_complete_qty"))
+    return parent_sales_from_shipments(shipped, bundled_sku)
 
 
 def bom_lookup(t: Tables, barcode: str, start: DayBound = None, end: DayBound = None,

@@ -22,12 +22,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.dates import DEFAULT_TZ, as_date
+from shopflow.functions.dates import DEFAULT_TZ, as_date, in_local_days, local_day
 from shopflow.operators.chain import chain_bounds_per_group
 from shopflow.operators.movements import MOVEMENT_TYPES, TYPE_COLUMNS, daily_type_sums, typed_delta
 from shopflow.operators.movements import dated_movements as movements
 from shopflow.operators.roles import COMPONENT, PARENT, SINGLE, components, edge_roles
-from shopflow.plans.bom import inferred_parent_sales
+from shopflow.plans.bom import parent_sales_from_shipments
 from shopflow.plans.catalog import live_sku_with_partner, sku_master
 from shopflow.plans.health import delivered_quantities
 from shopflow.functions.jsontext import parse_json_text, variant_string_member
@@ -169,10 +169,16 @@ def first_last_stock_ledger(t: Tables, start: DayBound = None, end: DayBound = N
     )
 
 
-def chain_bounds(usage: DataFrame, start: DayBound = None, end: DayBound = None, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Chain-rule opening and closing per day and SKU, summed over its stocks."""
-    moves = movements(usage, ["sku_id", "stock_id", "before_quantity", "after_quantity"], start, end, tz)
-    per_stock = chain_bounds_per_group(moves, ["dt", "sku_id", "stock_id"])
+def _dated_rows(usage: DataFrame, columns: list[str], start: DayBound, end: DayBound, tz: str) -> DataFrame:
+    """Movement rows with their day, replays included (for order-insensitive
+    set rules that copies cannot change)."""
+    if start is not None or end is not None:
+        usage = usage.where(in_local_days("updated_at", start, end, tz))
+    return usage.select(*columns, "updated_at", local_day("updated_at", tz).alias("dt"))
+
+
+def _bounds_per_sku(rows: DataFrame) -> DataFrame:
+    per_stock = chain_bounds_per_group(rows, ["dt", "sku_id", "stock_id"])
     return per_stock.groupBy("dt", "sku_id").agg(
         F.count(F.lit(1)).alias("stock_cnt"),
         F.sum("opening").alias("opening_stock"),
@@ -180,6 +186,12 @@ def chain_bounds(usage: DataFrame, start: DayBound = None, end: DayBound = None,
     )
 
 
+def chain_bounds(usage: DataFrame, start: DayBound = None, end: DayBound = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Chain-rule opening and closing per day and SKU, summed over its stocks."""
+    rows = _dated_rows(usage, ["id", "sku_id", "stock_id", "before_quantity", "after_quantity"], start, end, tz)
+    return _bounds_per_sku(rows)
+
+
 def fallback_sku_names(delivery_item: DataFrame) -> DataFrame:
     """A display name per SKU from shipped item snapshots: ``name [option]``
     or ``name``, from the lowest item id whose snapshot has a string name."""
@@ -203,20 +215,22 @@ def chain_stock_ledger(t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
     Movement rows carry the type totals, chain-rule bounds, names (with the
     shipped-item fallback), BOM role, delivered quantity and component demand.
     Inferred rows add parent sales implied by single-parent components.
+
+    The movement log is read twice: once de-duplicated for the sums, and once
+    as raw rows for the chain rule, which copies cannot change. Component
+    demand and inferred sales both come from the per-day sums.
     """
-    moves = movements(t.stock_usage, ["sku_id", "stock_id", "type", "delta", "before_quantity", "after_quantity"],
-                      None, None, tz)
-    daily = daily_type_sums(moves, ["dt", "sku_id"])
-    bounds = chain_bounds_per_group(moves, ["dt", "sku_id", "stock_id"]).groupBy("dt", "sku_id").agg(
-        F.sum("opening").alias("opening_stock"), F.sum("closing").alias("closing_stock"))
+    moves = movements(t.stock_usage, ["sku_id", "type", "delta"], None, None, tz)
+    shipped_rows = F.count_if(F.col("type") == F.lit("OUTGOING_COMPLETED")).alias("_shipped_rows")
+    daily = daily_type_sums(moves, ["dt", "sku_id"], extra=[shipped_rows])
+    rows = _dated_rows(t.stock_usage, ["id", "sku_id", "stock_id", "before_quantity", "after_quantity"],
+                       None, None, tz)
+    bounds = _bounds_per_sku(rows).drop("stock_cnt")
     skus = live_sku_with_partner(t.sku, t.sku_group).select(
         "sku_id", "sku_nm", "sku_code", "composition_type", "biz_partner_id", F.lit(True).alias("_live"))
     roles = edge_roles(t.bundled_sku)
-    demand = (
-        moves.where(F.col("type") == F.lit("OUTGOING_COMPLETED"))
-        .groupBy("sku_id").agg(F.abs(F.sum("delta")).alias("bom_req_qty"))
-        .join(components(t.bundled_sku), "sku_id", "left_semi")
-    )
+    demand = daily.groupBy("sku_id").agg(F.abs(F.sum("out_complete_qty")).alias("bom_req_qty")).join(
+        components(t.bundled_sku), "sku_id", "left_semi")
     delivered = delivered_quantities(t.delivery, t.delivery_item)
     names = fallback_sku_names(t.delivery_item)
     bom_type = F.when(F.col("_live"), F.coalesce("role", F.lit(SINGLE)))
@@ -239,8 +253,9 @@ def chain_stock_ledger(t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
     )
     zero = F.lit(0).cast("bigint")
     sold = -F.col("sales_qty")
+    shipped = daily.where(F.col("_shipped_rows") > 0).select("dt", "sku_id", "out_complete_qty")
     inferred = (
-        inferred_parent_sales(t.stock_usage, t.bundled_sku, tz=tz)
+        parent_sales_from_shipments(shipped, t.bundled_sku)
         .withColumnRenamed("parent_sku_id", "sku_id")
         .join(skus, "sku_id", "left")
         .select(
@@ -258,9 +273,10 @@ def _checked_rows(ledger: DataFrame) -> DataFrame:
     return ledger.where(~F.col("is_inferred") & (F.col("bom_type").isNull() | (F.col("bom_type") != F.lit(PARENT))))
 
 
-def daily_rollforward(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
+def daily_rollforward(ledger: DataFrame) -> DataFrame:
     """One row per ledger day, BOM parents excluded, with an opening carried
-    forward from the sum of each SKU's first chain-rule opening.
+    forward from the sum of each SKU's first chain-rule opening (every SKU of
+    the movement rows, BOM parents included).
 
     The carry is a running sum over one row per day, seeded by a single extra
     row that holds the initial stock; the window has no partition key, which is
@@ -271,7 +287,8 @@ def daily_rollforward(ledger: DataFrame, bounds: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c.replace("_qty", "_total")) for c in TYPE_COLUMNS],
         F.sum("net_delta").alias("net_delta_total"),
     )
-    initial = bounds.groupBy("sku_id").agg(F.min_by("opening_stock", F.col("dt")).alias("o")).agg(
+    moved = ledger.where(~F.col("is_inferred"))
+    initial = moved.groupBy("sku_id").agg(F.min_by("opening_stock", F.col("dt")).alias("o")).agg(
         F.sum("o").alias("_x"))
     seeded = per_day.withColumn("_x", F.col("net_delta_total")).unionByName(
         initial.select(F.lit(None).cast("date").alias("dt"), "_x"), allowMissingColumns=True)
@@ -319,8 +336,7 @@ def write_chain_ledger_report(t: Tables, out_dir: str, tz: str = DEFAULT_TZ) ->
     paths = {n: f"{out_dir}/{n}" for n in ("ledger", "daily_rollforward", "ledger_mismatches", "ledger_overview")}
     chain_stock_ledger(t, tz).write.mode("overwrite").parquet(paths["ledger"])
     ledger = spark.read.parquet(paths["ledger"])
-    bounds = chain_bounds(t.stock_usage, tz=tz)
-    daily_rollforward(ledger, bounds).write.mode("overwrite").parquet(paths["daily_rollforward"])
+    daily_rollforward(ledger).write.mode("overwrite").parquet(paths["daily_rollforward"])
     ledger_mismatches(ledger).write.mode("overwrite").parquet(paths["ledger_mismatches"])
     ledger_overview(ledger).write.mode("overwrite").parquet(paths["ledger_overview"])
     return {n: spark.read.parquet(p) for n, p in paths.items()}
@@ -411,8 +427,7 @@ def run_chain_stock_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_daily_rollforward(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return daily_rollforward(chain_stock_ledger(t), chain_bounds(t.stock_usage))
+    return daily_rollforward(chain_stock_ledger(Tables(spark, base_dir)))
 
 
 def run_ledger_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
