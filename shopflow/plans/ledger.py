@@ -392,9 +392,34 @@ def movement_journal(t: Tables, start: DayBound = None, end: DayBound = None,
     )
 
 
+def stock_snapshot_reconciliation(t: Tables) -> DataFrame:
+    """Per stock row: the snapshot's physical quantity against the
+    after-quantity of the stock's latest movement (by ``updated_at``, then
+    id), with their difference and a status: MATCH, DRIFT, or NO_MOVEMENT.
+
+    Stocks whose snapshot drifted from the log need a count before the
+    anchored ledger can be trusted for them. Latest rows are the same for
+    replayed copies, so the log is aggregated raw, partially per task.
+    """
+    latest = t.stock_usage.groupBy("stock_id").agg(
+        F.max_by("after_quantity", F.struct("updated_at", "id")).alias("last_after_quantity"),
+        F.max("updated_at").alias("last_movement_at"))
+    snap = t.stock.select(F.col("id").alias("stock_id"), "sku_id", "warehouse_id", "physical_quantity",
+                          "available_quantity")
+    diff = F.col("physical_quantity") - F.col("last_after_quantity")
+    status = F.when(F.col("last_after_quantity").isNull(), "NO_MOVEMENT").when(diff == 0, "MATCH").otherwise("DRIFT")
+    return snap.join(latest, "stock_id", "left").select(
+        "stock_id", "sku_id", "warehouse_id", "physical_quantity", "available_quantity", "last_after_quantity",
+        "last_movement_at", diff.alias("diff"), status.alias("status"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def run_stock_snapshot_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stock_snapshot_reconciliation(Tables(spark, base_dir))
+
+
 def run_daily_movements(spark: SparkSession, base_dir: str, start: DayBound = None, end: DayBound = None) -> DataFrame:
     return daily_movements(Tables(spark, base_dir).stock_usage, start, end)
 
@@ -762,3 +787,16 @@ SELECT dt, sku_id, stock_id, barcode, sku_nm, biz_partner_id, CAST(NULL AS VARCH
 FROM priced
 WHERE {partner_id} IS NULL OR biz_partner_id = {partner_id}
 """
+
+STOCK_SNAPSHOT_RECONCILIATION_SQL = """
+WITH latest AS (
+  SELECT stock_id, arg_max(after_quantity, (updated_at, id)) AS last_after_quantity,
+         MAX(updated_at) AS last_movement_at
+  FROM stock_usage GROUP BY stock_id
+)
+SELECT s.id AS stock_id, s.sku_id, s.warehouse_id, s.physical_quantity, s.available_quantity,
+  l.last_after_quantity, l.last_movement_at, s.physical_quantity - l.last_after_quantity AS diff,
+  CASE WHEN l.last_after_quantity IS NULL THEN 'NO_MOVEMENT'
+       WHEN s.physical_quantity = l.last_after_quantity THEN 'MATCH' ELSE 'DRIFT' END AS status
+FROM stock s LEFT JOIN latest l ON l.stock_id = s.id
+"""

@@ -33,6 +33,8 @@ CASES = [
     ("daily_rollforward", ledger.run_daily_rollforward, ledger.DAILY_ROLLFORWARD_SQL, {}),
     ("ledger_mismatches", ledger.run_ledger_mismatches, ledger.LEDGER_MISMATCHES_SQL, {}),
     ("ledger_overview", ledger.run_ledger_overview, ledger.LEDGER_OVERVIEW_SQL, {}),
+    ("stock_snapshot_reconciliation", ledger.run_stock_snapshot_reconciliation,
+     ledger.STOCK_SNAPSHOT_RECONCILIATION_SQL, {}),
     ("movement_journal", ledger.run_movement_journal, ledger.MOVEMENT_JOURNAL_SQL, {"partner_id": None}),
     ("movement_journal_feb_p3", ledger.run_movement_journal, ledger.MOVEMENT_JOURNAL_SQL, {**FEB, "partner_id": 3}),
     ("component_consumption", bom.run_component_consumption, bom.COMPONENT_CONSUMPTION_SQL, {}),
