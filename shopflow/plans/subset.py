@@ -54,11 +54,14 @@ class RangeExtract:
         return self.t.sku.join(keep, "id", "left_semi")
 
     def bundled_sku(self) -> DataFrame:
+        """Edges whose parent or component moved: two flag joins against the
+        distinct moved SKUs, so no edge is duplicated and none is shuffled
+        for de-duplication."""
         moved = self.moved_skus()
-        edges = self.t.bundled_sku
-        by_parent = edges.join(moved, "sku_id", "left_semi")
-        by_component = edges.join(moved.withColumnRenamed("sku_id", "bundled_sku_id"), "bundled_sku_id", "left_semi")
-        return by_parent.unionByName(by_component).dropDuplicates(["id"]).select(
+        parent_moved = moved.select("sku_id", F.lit(True).alias("_p"))
+        component_moved = moved.select(F.col("sku_id").alias("bundled_sku_id"), F.lit(True).alias("_c"))
+        edges = self.t.bundled_sku.join(parent_moved, "sku_id", "left").join(component_moved, "bundled_sku_id", "left")
+        return edges.where(F.col("_p").isNotNull() | F.col("_c").isNotNull()).select(
             "id", "sku_id", "bundled_sku_id", "quantity")
 
     def adjustments(self) -> DataFrame:

@@ -67,7 +67,7 @@ def weekly_product_export(t: Tables, as_of: date | str, tz: str = DEFAULT_TZ) ->
     done = t.order_header.where((F.col("status") == F.lit("COMPLETED")) & in_local_days("completed_at", lo, day, tz)
                                 ).select(F.col("id").alias("order_id"), "user_id")
     bundles = t.order_bundle.select(F.col("id").alias("order_bundle_id"), "order_id")
-    lines = t.order_line.dropDuplicates(["id"]).join(bundles, "order_bundle_id")
+    lines = t.order_line.join(bundles, "order_bundle_id")
     visitors = lines.join(started, "order_id").groupBy("sku_id").agg(F.count_distinct("user_id").alias("visitor_cnt"))
     bought = lines.where(F.col("deleted_at").isNull()).join(done, "order_id").groupBy("sku_id").agg(
         F.count_distinct("user_id").alias("buyer_cnt"), F.count_distinct("order_id").alias("order_cnt"),
