@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.dates import DEFAULT_TZ, as_date, in_local_days
+from shopflow.functions.dates import DEFAULT_TZ, in_local_days
 from shopflow.operators.dedup import distinct_ids
 from shopflow.operators.movements import dated_movements
 from shopflow.operators.roles import components

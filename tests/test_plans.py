@@ -6,7 +6,6 @@ from __future__ import annotations
 import pytest
 
 from shopflow.plans import bom, catalog, health, intake, ledger, profile, sales, subset, trend
-from shopflow.sources.tables import Tables
 
 MARCH = ("2026-03-01", "2026-03-31")
 
