@@ -342,7 +342,7 @@ def write_chain_ledger_report(t: Tables, out_dir: str, tz: str = DEFAULT_TZ) ->
     return {n: spark.read.parquet(p) for n, p in paths.items()}
 
 
-JOURNAL_TYPES = {  # completed type -> (move_type, detail1 label)
+JOURNAL_TYPES = {  # completed type -> (move type, first detail label; adjustments take their sign label)
     "INCOMING_COMPLETED": ("INBOUND", "PURCHASE_RECEIPT"),
     "OUTGOING_COMPLETED": ("OUTBOUND", "SALE_SHIPMENT"),
     "ADJUSTMENT_COMPLETED": ("ADJUSTMENT", None),
@@ -373,9 +373,12 @@ def movement_journal(t: Tables, start: DayBound = None, end: DayBound = None,
         j = j.where(F.col("biz_partner_id") == F.lit(partner_id))
     ty = F.col("type")
     adjust = F.when(F.col("qty") >= 0, F.lit("ADJUST_PLUS")).otherwise(F.lit("ADJUST_MINUS"))
-    move_type = F.when(ty == "INCOMING_COMPLETED", "INBOUND").when(ty == "OUTGOING_COMPLETED", "OUTBOUND").otherwise("ADJUSTMENT")
-    detail1 = F.when(ty == "INCOMING_COMPLETED", "PURCHASE_RECEIPT").when(ty == "OUTGOING_COMPLETED", "SALE_SHIPMENT").otherwise(adjust)
-    detail2 = F.when(ty == "ADJUSTMENT_COMPLETED", adjust).otherwise(F.lit("AVAILABLE"))
+    move_type, detail1 = F.lit(None).cast("string"), adjust
+    for event, (kind, label) in JOURNAL_TYPES.items():
+        move_type = F.when(ty == F.lit(event), F.lit(kind)).otherwise(move_type)
+        if label is not None:
+            detail1 = F.when(ty == F.lit(event), F.lit(label)).otherwise(detail1)
+    detail2 = F.when(ty == F.lit("ADJUSTMENT_COMPLETED"), adjust).otherwise(F.lit("AVAILABLE"))
     p = F.col("price_amount").cast("double")
     q = F.abs(F.col("qty")).cast("double")
     unit = p / F.lit(VAT_DIVISOR)
