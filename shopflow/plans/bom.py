@@ -227,7 +227,7 @@ def work_order_forms_table(forms: dict[str, DataFrame]) -> DataFrame:
 def write_work_order_forms(forms: dict[str, DataFrame], out_dir: str) -> None:
     """One folder per form under ``out_dir``."""
     for name, df in forms.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
 
 
 def default_lookup_barcode(t: Tables) -> str | None:

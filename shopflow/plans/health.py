@@ -190,15 +190,15 @@ def write_sku_health_dashboard(t: Tables, out_dir: str) -> dict[str, str]:
     pending quantity descending) and the count summary. The SKU table is written
     once and read back for the rest."""
     full = f"{out_dir}/skus"
-    sku_health_dashboard(t).write.mode("overwrite").parquet(full)
+    sku_health_dashboard(t).write.parquet(full)
     table = t.spark.read.parquet(full)
     paths = {"skus": full}
     order = [F.col("biz_partner_id").asc_nulls_last(), F.col("pending_qty").desc()]
     for view in VIEWS[1:]:
         paths[view.lower()] = f"{out_dir}/{view.lower()}"
-        table.where(_in_view(view)).orderBy(*order).write.mode("overwrite").parquet(paths[view.lower()])
+        table.where(_in_view(view)).orderBy(*order).write.parquet(paths[view.lower()])
     paths["counts"] = f"{out_dir}/counts"
-    sku_health_counts(table).write.mode("overwrite").parquet(paths["counts"])
+    sku_health_counts(table).write.parquet(paths["counts"])
     return paths
 
 

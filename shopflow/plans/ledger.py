@@ -334,11 +334,11 @@ def write_chain_ledger_report(t: Tables, out_dir: str, tz: str = DEFAULT_TZ) ->
     """
     spark = t.spark
     paths = {n: f"{out_dir}/{n}" for n in ("ledger", "daily_rollforward", "ledger_mismatches", "ledger_overview")}
-    chain_stock_ledger(t, tz).write.mode("overwrite").parquet(paths["ledger"])
+    chain_stock_ledger(t, tz).write.parquet(paths["ledger"])
     ledger = spark.read.parquet(paths["ledger"])
-    daily_rollforward(ledger).write.mode("overwrite").parquet(paths["daily_rollforward"])
-    ledger_mismatches(ledger).write.mode("overwrite").parquet(paths["ledger_mismatches"])
-    ledger_overview(ledger).write.mode("overwrite").parquet(paths["ledger_overview"])
+    daily_rollforward(ledger).write.parquet(paths["daily_rollforward"])
+    ledger_mismatches(ledger).write.parquet(paths["ledger_mismatches"])
+    ledger_overview(ledger).write.parquet(paths["ledger_overview"])
     return {n: spark.read.parquet(p) for n, p in paths.items()}
 
 

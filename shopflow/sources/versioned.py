@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,3 +38,28 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
 def compact(spark: SparkSession, path: str, keys: Sequence[str], out: str) -> None:
     """Write the current rows of a versioned table to ``out`` as one version."""
     write_version(current_rows(spark, path, keys), out, 0)
+
+
+LOAD_COLUMN = "load"
+
+
+def new_load_id() -> str:
+    """Increasing, unique id of one load: UTC time, then a random suffix."""
+    return datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def append_partitions(df: DataFrame, path: str, partition: str) -> str:
+    """Append ``df`` as a new load, partitioned by ``partition``. Earlier loads
+    stay untouched; ``latest_partitions`` shows each partition value's newest
+    load, so reloading a day replaces it for readers without deleting files."""
+    load_id = new_load_id()
+    df.write.partitionBy(partition).parquet(f"{path}/{LOAD_COLUMN}={load_id}")
+    return load_id
+
+
+def latest_partitions(spark: SparkSession, path: str, partition: str) -> DataFrame:
+    """Rows of the newest load of every partition value."""
+    loads = spark.read.option("basePath", path).parquet(path)
+    newest = loads.groupBy(partition).agg(F.max(LOAD_COLUMN).alias("_newest"))
+    keep = (loads[partition] == newest[partition]) & (loads[LOAD_COLUMN] == newest["_newest"])
+    return loads.join(newest, keep, "left_semi").drop(LOAD_COLUMN)

@@ -66,3 +66,45 @@ def test_exchange_rate_parsing(spark):
     df = spark.createDataFrame(rows, "c string, r string")
     got = [r[0] for r in df.select(sales.exchange_rate(F.col("c"), F.col("r"))).collect()]
     assert got == [905.12, None, 1377.40, 1.0, None, None]
+
+
+def test_project_contracts_unnest_and_look_up(spark):
+    # Made-up contract projects and contracts.
+    projects = spark.createDataFrame([
+        (1, "Tour", 3, ['{"contractId": 7}', '{"contractId": 8}', '{"contractId": 7}']),
+        (2, "Album", 4, []),
+        (3, "Goods", 4, ['{"contractId": "x"}', '{"other": 1}']),
+    ], "_id long, name string, bizpartnerid long, subprojects array<string>")
+    contracts = spark.createDataFrame([(7, "DP"), (8, "LI")], "_id long, businessmodeltype string")
+    got = sorted(tuple(r) for r in sales.project_contracts(projects, contracts).collect())
+    assert got == [(1, "Tour", 3, 7, "DP"), (1, "Tour", 3, 8, "LI"), (3, "Goods", 4, None, None)]
+
+
+def test_line_coupons_pick_the_language_entry(spark):
+    # Made-up coupon discounts with multilingual names.
+    i18n = ('{"results": [{"lang": [{"type": "EN", "text": "Spring"}, {"type": "KO", "text": "봄"}]}, '
+            '{"lang": [{"type": "KO", "text": "ignored"}]}]}')
+    rows = [(11, 100, "FIXED_AMOUNT_DISCOUNT", "PRODUCT_COUPON", 1500.5, 1500.5, None, None, 10000.0, i18n),
+            (12, 101, "FIXED_RATE_DISCOUNT", "CHECKOUT_COUPON", 2.5, None, 10.0, 5000.0, None, i18n),
+            (13, 102, "OTHER", "OTHER", 1.0, 1.0, 1.0, 1.0, 1.0, '{"results": []}')]
+    schema = ("coupon_policy_id long, order_line_id long, benefit_type string, coupon_type string, "
+              "base_currency_applied_discount_amount double, discount_amount double, discount_rate double, "
+              "max_discount_amount double, min_applicable_price double, i18n string")
+    got = sorted(tuple(r) for r in sales.line_coupons(spark.createDataFrame(rows, schema)).collect())
+    assert got == [(11, 100, "AMT", "PRODUCT", 1501.0, 1501.0, None, None, 10000.0, "봄"),
+                   (12, 101, "RATE", "CHECKOUT", 3.0, None, 10.0, 5000.0, None, "봄")]
+
+
+def test_mart_load_replaces_only_present_days(spark, sf_dir):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="mart-") + "/mart"
+    t = Tables(spark, sf_dir)
+    sales.load_sales_mart(sales.sales_mart(t, "2026-03-01", "2026-03-03"), path)
+    first = sales.read_sales_mart(spark, path).groupBy("completed_dt").count().collect()
+    sales.load_sales_mart(sales.sales_mart(t, "2026-03-03", "2026-03-04"), path)
+    mart = sales.read_sales_mart(spark, path)
+    after = {r.completed_dt: r["count"] for r in mart.groupBy("completed_dt").count().collect()}
+    assert mart.select("order_line_id").distinct().count() == mart.count()
+    assert set(after) == {r.completed_dt for r in first} | {date(2026, 3, 4)}
+    assert {d: n for d, n in after.items() if d < date(2026, 3, 3)} == {
+        r.completed_dt: r["count"] for r in first if r.completed_dt < date(2026, 3, 3)}
