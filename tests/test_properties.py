@@ -96,3 +96,15 @@ def test_daily_movements_range_is_union_of_days(spark, sf_dir):
     whole = ledger.daily_movements(usage, days[0], days[-1]).collect()
     parts = [r for d in days for r in ledger.daily_movements(usage, d, d).collect()]
     assert normalise(whole) == normalise(parts)
+
+
+def test_results_ignore_row_order(spark, sf_dir):
+    from shopflow.plans import sales
+
+    t = Tables(spark, sf_dir)
+    shuffled = t
+    for name in ("stock_usage", "order_line", "delivery_item", "outgoing_item"):
+        shuffled = shuffled.with_table(name, t[name].repartition(7, F.rand(seed=3)))
+    for build in (ledger.chain_stock_ledger, ledger.anchored_stock_ledger, ledger.first_last_stock_ledger,
+                  sales.product_dim):
+        assert normalise(build(t).collect()) == normalise(build(shuffled).collect()), build.__name__
