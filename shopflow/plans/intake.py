@@ -58,7 +58,7 @@ def active_sku_count_approx(t: Tables, start=None, end=None, tz: str = DEFAULT_T
 
 
 def run_movement_log_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    clean, _ = load_movement_log(spark, table_path(base_dir, "stock_usage"),
+    clean, _ = load_movement_log(spark, table_path(base_dir, "stock_usage", spark),
                                  out_dir or shared_folder(spark, "movement_log_load"))
     return clean
 

@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from shopflow.sources.schemas import SCHEMAS
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of one table: ``<base>/<name>.parquet`` or ``<base>/<name>``."""
-    single = os.path.join(base_dir, f"{name}.parquet")
-    if "://" in base_dir or os.path.exists(single):
-        return single
-    return os.path.join(base_dir, name)
+def _exists(spark: SparkSession | None, path: str) -> bool:
+    if spark is None:
+        return os.path.exists(path)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def table_path(base_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of one table: ``<base>/<name>.parquet`` when present, else the
+    folder ``<base>/<name>``. With a session the check goes through the
+    cluster's file system, so any storage scheme works."""
+    single = f"{base_dir.rstrip('/')}/{name}.parquet"
+    return single if _exists(spark, single) else f"{base_dir.rstrip('/')}/{name}"
 
 
 class Tables:
@@ -32,7 +40,7 @@ class Tables:
         reader = self.spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(table_path(self.base_dir, name))
+        return reader.parquet(table_path(self.base_dir, name, self.spark))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -14,8 +14,6 @@ appended to a versioned table; ``current_rows`` reads the latest per key.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +22,7 @@ from shopflow.functions.dates import DEFAULT_TZ, local_day
 from shopflow.operators.movements import TYPE_COLUMNS, type_sum_columns
 from shopflow.sources.schemas import SCHEMAS
 from shopflow.sources.sinks import shared_folder
+from shopflow.sources.tables import table_path
 from shopflow.sources.versioned import current_rows, write_version
 
 DAILY_KEYS = ("dt", "sku_id")
@@ -70,9 +69,11 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def _source(base_dir: str) -> str:
-    single = os.path.join(base_dir, "stock_usage.parquet")
-    return single + "*" if os.path.isfile(single) else os.path.join(base_dir, "stock_usage")
+def _source(spark: SparkSession, base_dir: str) -> str:
+    """The movement table as a stream source: a folder, or a glob matching a
+    single Parquet file (file streams list folders)."""
+    path = table_path(base_dir, "stock_usage", spark)
+    return path + "*" if path.endswith(".parquet") else path
 
 
 def maintain_daily_movements(spark: SparkSession, source: str, out_dir: str, tz: str = DEFAULT_TZ,
@@ -98,11 +99,11 @@ def maintain_stock_positions(spark: SparkSession, source: str, out_dir: str, fil
 
 
 def run_movement_stream_daily(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    return maintain_daily_movements(spark, _source(base_dir), out_dir or shared_folder(spark, "movement_stream_daily"))
+    return maintain_daily_movements(spark, _source(spark, base_dir), out_dir or shared_folder(spark, "movement_stream_daily"))
 
 
 def run_stock_net_change_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    return maintain_stock_positions(spark, _source(base_dir), out_dir or shared_folder(spark, "stock_net_change"))
+    return maintain_stock_positions(spark, _source(spark, base_dir), out_dir or shared_folder(spark, "stock_net_change"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
