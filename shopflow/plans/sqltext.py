@@ -8,7 +8,7 @@ OPEN_END = "2999-12-31"
 
 # Parameters placed into the SQL text as they are (dates inside DATE '...',
 # column names); every other text parameter becomes a quoted SQL literal.
-RAW_PARAMS = ("start", "end", "as_of", "date_col", "tz_hours", "table", "column")
+RAW_PARAMS = ("start", "end", "sku_start", "as_of", "date_col", "tz_hours", "table", "column")
 
 
 def _literal(value) -> str:
@@ -20,10 +20,11 @@ def _literal(value) -> str:
 
 
 def render_sql(sql: str, **params) -> str:
-    """Fill ``{name}`` placeholders. ``start``/``end`` of ``None`` become open
-    bounds, the business-day offset defaults to Seoul's nine hours, other
+    """Fill ``{name}`` placeholders. ``start``/``end``/``sku_start`` of ``None``
+    become open bounds, the business-day offset defaults to Seoul's nine hours, other
     ``None`` values become SQL ``NULL`` and text values quoted literals."""
-    values = {"tz_hours": "9", "start": OPEN_START, "end": OPEN_END, "date_col": "started_at"}
+    values = {"tz_hours": "9", "start": OPEN_START, "end": OPEN_END, "sku_start": OPEN_START,
+              "date_col": "started_at"}
     for key, value in params.items():
         if key in RAW_PARAMS:
             if value is not None:

@@ -301,3 +301,31 @@ SUBSET_ADJUSTMENTS_SQL = ("SELECT * FROM stock_usage WHERE type = 'ADJUSTMENT_CO
                           + _in_range("created_at") + " AND " + _in_range("updated_at"))
 SUBSET_INBOUND_ITEMS_SQL = ("SELECT * FROM stock_usage WHERE type = 'INCOMING_COMPLETED' AND "
                             + _in_range("created_at") + " AND " + _in_range("updated_at"))
+
+_EXTRACT_COUNTS = (
+    ("stock_usage", SUBSET_STOCK_USAGE_SQL), ("stock", SUBSET_STOCK_SQL), ("outgoing", SUBSET_OUTGOING_SQL),
+    ("outgoing_item", SUBSET_OUTGOING_ITEMS_SQL), ("delivery", SUBSET_DELIVERIES_SQL),
+    ("delivery_item", SUBSET_DELIVERY_ITEMS_SQL), ("order_bundle", SUBSET_ORDER_BUNDLES_SQL),
+    ("order_header", SUBSET_ORDER_HEADERS_SQL), ("order_line", SUBSET_ORDER_LINES_SQL),
+)
+
+
+def _count_rows(pairs) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, CAST(NULL AS VARCHAR) AS error "
+        f"FROM ({sql})" for name, sql in pairs)
+
+
+_STRICT_SKUS = (
+    "SELECT * FROM sku WHERE deleted_at IS NULL AND " + _in_range("created_at").replace("{start}", "{sku_start}")
+    + " AND id IN (" + _MOVED + ")")
+
+STOCK_SAMPLE_EXTRACT_SQL = _count_rows(_EXTRACT_COUNTS + (
+    ("sku", SUBSET_SKUS_SQL), ("sku_group", "SELECT * FROM sku_group"), ("bundled_sku", BOM_EXTRACT_REFRESH_SQL)))
+
+SUBSET_ROW_COUNTS_SQL = _count_rows(_EXTRACT_COUNTS + (
+    ("sku", _STRICT_SKUS),
+    ("sku_group", "SELECT * FROM sku_group WHERE deleted_at IS NULL AND "
+     + _in_range("created_at").replace("{start}", "{sku_start}")
+     + " AND id IN (SELECT sku_group_id FROM (" + _STRICT_SKUS + "))"),
+    ("bundled_sku", BOM_EXTRACT_REFRESH_SQL)))

@@ -74,3 +74,17 @@ def test_row_counts_use_the_stricter_sku_rule_and_isolate_failures(spark, sf_dir
     missing = RangeExtract(Tables(spark, os.path.join(sf_dir, "no-such-folder")), *WEEK)
     bad = {r.table_name: (r.row_count, r.error) for r in subset_row_counts(missing).collect()}
     assert len(bad) == 12 and all(c is None and e for c, e in bad.values())
+
+
+def test_manifests_match_sql(spark, duck_cache, sf_dir):
+    from shopflow.plans import subset
+    from shopflow.plans.sqltext import render_sql
+    from tests.rows import assert_same_rows
+
+    week = {"start": WEEK[0], "end": WEEK[1]}
+    ex = RangeExtract(Tables(spark, sf_dir), *WEEK)
+    rel = duck_cache(sf_dir).execute(render_sql(subset.STOCK_SAMPLE_EXTRACT_SQL, **week))
+    assert_same_rows(stock_sample_extract(ex, tempfile.mkdtemp(prefix="extract-")), rel.fetchall(),
+                     [d[0] for d in rel.description])
+    rel = duck_cache(sf_dir).execute(render_sql(subset.SUBSET_ROW_COUNTS_SQL, sku_start="2025-12-01", **week))
+    assert_same_rows(subset_row_counts(ex, "2025-12-01"), rel.fetchall(), [d[0] for d in rel.description])

@@ -17,6 +17,10 @@ CASES = [
     ("order_fx_rates_feb", lambda s, d, **p: sales.run_order_fx_rates(s, d, **p), sales.ORDER_FX_RATES_SQL,
      {"start": "2026-02-01", "end": "2026-02-28"}),
     ("order_lines_daily", lambda s, d, **p: sales.run_order_lines_daily(s, d, **p), sales.ORDER_LINES_DAILY_SQL, {}),
+    ("settled_payments", lambda s, d, **p: sales.run_settled_payments(s, d, **p), sales.SETTLED_PAYMENTS_SQL, {}),
+    ("settled_payments_feb", lambda s, d, **p: sales.run_settled_payments(s, d, **p), sales.SETTLED_PAYMENTS_SQL,
+     {"start": "2026-02-01", "end": "2026-02-28"}),
+    ("artist_partners", lambda s, d, **p: sales.run_artist_partners(s, d), sales.ARTIST_PARTNERS_SQL, {}),
     ("order_lines_daily_day", lambda s, d, **p: sales.run_order_lines_daily(s, d, **p), sales.ORDER_LINES_DAILY_SQL,
      {"start": "2026-03-01", "end": "2026-03-01"}),
 ]
