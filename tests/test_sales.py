@@ -21,6 +21,10 @@ CASES = [
     ("settled_payments_feb", lambda s, d, **p: sales.run_settled_payments(s, d, **p), sales.SETTLED_PAYMENTS_SQL,
      {"start": "2026-02-01", "end": "2026-02-28"}),
     ("artist_partners", lambda s, d, **p: sales.run_artist_partners(s, d), sales.ARTIST_PARTNERS_SQL, {}),
+    ("sales_mart", lambda s, d, **p: sales.run_sales_mart(s, d, **p), sales.SALES_MART_SQL, {}),
+    ("daily_sales_summary", lambda s, d, **p: sales.run_daily_sales_summary(s, d), sales.DAILY_SALES_SUMMARY_SQL, {}),
+    ("daily_sales_summary_by_partner", lambda s, d, **p: sales.run_daily_sales_summary_by_partner(s, d),
+     sales.DAILY_SALES_SUMMARY_BY_PARTNER_SQL, {"exclude_partner": 6}),
     ("order_lines_daily_day", lambda s, d, **p: sales.run_order_lines_daily(s, d, **p), sales.ORDER_LINES_DAILY_SQL,
      {"start": "2026-03-01", "end": "2026-03-01"}),
 ]
