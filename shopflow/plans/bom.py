@@ -406,3 +406,14 @@ FROM per_sku p JOIN live_sku s ON s.id = p.sku_id WHERE s.composition_type = 'BO
 STOCK_ADJUSTMENT_FORM_SQL = "SELECT *, 'M' AS direction, 'ETC' AS reason FROM (" + COMPONENT_REQUIREMENTS_SQL + ")"
 WAREHOUSE_INBOUND_REQUEST_SQL = "SELECT *, 'G' AS type FROM (" + OUTBOUND_QUANTITIES_SQL + ")"
 PRODUCTION_INBOUND_REQUEST_SQL = "SELECT *, 'P' AS type FROM (" + PRODUCTION_REQUIREMENTS_SQL + ")"
+
+WORK_ORDER_FORMS_SQL = (
+    "SELECT *, 'outbound_quantities' AS form, CAST(NULL AS VARCHAR) AS direction, CAST(NULL AS VARCHAR) AS reason, "
+    "CAST(NULL AS VARCHAR) AS type FROM (" + OUTBOUND_QUANTITIES_SQL + ")"
+    "\nUNION ALL BY NAME\n"
+    "SELECT *, 'stock_adjustment_form' AS form FROM (" + STOCK_ADJUSTMENT_FORM_SQL + ")"
+    "\nUNION ALL BY NAME\n"
+    "SELECT *, 'warehouse_inbound_request' AS form FROM (" + WAREHOUSE_INBOUND_REQUEST_SQL + ")"
+    "\nUNION ALL BY NAME\n"
+    "SELECT *, 'production_inbound_request' AS form FROM (" + PRODUCTION_INBOUND_REQUEST_SQL + ")"
+)

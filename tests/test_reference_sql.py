@@ -53,6 +53,7 @@ CASES = [
     ("stock_adjustment_form", bom.run_stock_adjustment_form, bom.STOCK_ADJUSTMENT_FORM_SQL, {"partner_id": None}),
     ("warehouse_inbound_request", bom.run_warehouse_inbound_request, bom.WAREHOUSE_INBOUND_REQUEST_SQL,
      {"partner_id": None}),
+    ("work_order_forms", bom.run_work_order_forms, bom.WORK_ORDER_FORMS_SQL, {"partner_id": 3}),
     ("production_inbound_request", bom.run_production_inbound_request, bom.PRODUCTION_INBOUND_REQUEST_SQL,
      {"partner_id": 4}),
     ("stock_availability", health.run_stock_availability, health.STOCK_AVAILABILITY_SQL, {}),

@@ -22,6 +22,11 @@ CASES = [
      {"start": "2026-02-01", "end": "2026-02-28"}),
     ("artist_partners", lambda s, d, **p: sales.run_artist_partners(s, d), sales.ARTIST_PARTNERS_SQL, {}),
     ("sales_mart", lambda s, d, **p: sales.run_sales_mart(s, d, **p), sales.SALES_MART_SQL, {}),
+    ("line_claims", lambda s, d, **p: sales.run_line_claims(s, d), sales.LINE_CLAIMS_SQL, {}),
+    ("refunds_in_krw", lambda s, d, **p: sales.run_refunds_in_krw(s, d), sales.REFUNDS_IN_KRW_SQL, {}),
+    ("product_dim", lambda s, d, **p: sales.run_product_dim(s, d, **p), sales.PRODUCT_DIM_SQL, {}),
+    ("product_dim_feb", lambda s, d, **p: sales.run_product_dim(s, d, **p), sales.PRODUCT_DIM_SQL,
+     {"start": "2026-02-01", "end": "2026-02-28"}),
     ("daily_sales_summary", lambda s, d, **p: sales.run_daily_sales_summary(s, d), sales.DAILY_SALES_SUMMARY_SQL, {}),
     ("daily_sales_summary_by_partner", lambda s, d, **p: sales.run_daily_sales_summary_by_partner(s, d),
      sales.DAILY_SALES_SUMMARY_BY_PARTNER_SQL, {"exclude_partner": 6}),
