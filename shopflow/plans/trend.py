@@ -92,7 +92,9 @@ def top_products_weighted(products: DataFrame, n: int = TOP_N, visitor_weight: f
         strip_text(F.col("product_name")).alias("product_name"), strip_text(F.col("artist_name")).alias("artist_name"),
         "visitor_cnt", "buyer_cnt", "order_cnt", F.col("gmv").cast("double").cast("bigint").alias("gmv"),
         score.alias("score"))
-    rank = F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("product_name").asc()))
+    # Ties go to the lower name, then the other shown columns, so equal rows are interchangeable.
+    order = [F.col("score").desc(), *[F.col(c).asc_nulls_last() for c in named.columns if c != "score"]]
+    rank = F.row_number().over(Window.orderBy(*order))
     return named.withColumn("rank", rank).where(F.col("rank") <= n).select("rank", *named.columns)
 
 
@@ -271,3 +273,64 @@ SELECT id AS sku_id, name,
        THEN array_to_string(regexp_split_to_array(s, 'WS+')[1:3], ' ') ELSE s END AS keyword
 FROM s2
 """.replace("WS", _WS.replace("{", "{{").replace("}", "}}"))
+
+_WEEKLY_EXPORT = """
+as_of AS (SELECT MAX(CAST(created_at + INTERVAL {tz_hours} HOUR AS DATE)) AS d FROM order_header),
+started AS (
+  SELECT id AS order_id, user_id FROM order_header
+  WHERE CAST(created_at + INTERVAL {tz_hours} HOUR AS DATE)
+        BETWEEN (SELECT d FROM as_of) - INTERVAL 6 DAY AND (SELECT d FROM as_of)
+),
+done AS (
+  SELECT id AS order_id, user_id FROM order_header
+  WHERE status = 'COMPLETED' AND CAST(completed_at + INTERVAL {tz_hours} HOUR AS DATE)
+        BETWEEN (SELECT d FROM as_of) - INTERVAL 6 DAY AND (SELECT d FROM as_of)
+),
+lines AS (SELECT l.*, b.order_id FROM order_line l JOIN order_bundle b ON b.id = l.order_bundle_id),
+visitors AS (
+  SELECT l.sku_id, COUNT(DISTINCT s.user_id) AS visitor_cnt FROM lines l JOIN started s ON s.order_id = l.order_id
+  GROUP BY l.sku_id
+),
+bought AS (
+  SELECT l.sku_id, COUNT(DISTINCT d.user_id) AS buyer_cnt, COUNT(DISTINCT d.order_id) AS order_cnt,
+    SUM(COALESCE(l.base_currency_amount, 0)) AS gmv
+  FROM lines l JOIN done d ON d.order_id = l.order_id WHERE l.deleted_at IS NULL GROUP BY l.sku_id
+),
+names AS (
+  SELECT s.id AS sku_id, s.name AS product_name, COALESCE(g.code_name, g.code) AS artist_name
+  FROM sku s LEFT JOIN sku_group g ON g.id = s.sku_group_id
+),
+export AS (
+  SELECT n.sku_id, n.product_name, n.artist_name, COALESCE(v.visitor_cnt, 0) AS visitor_cnt,
+    COALESCE(b.buyer_cnt, 0) AS buyer_cnt, COALESCE(b.order_cnt, 0) AS order_cnt, COALESCE(b.gmv, 0) AS gmv
+  FROM visitors v FULL OUTER JOIN bought b ON b.sku_id = v.sku_id
+  JOIN names n ON n.sku_id = COALESCE(v.sku_id, b.sku_id)
+)"""
+
+# Percent to one decimal, half to even, in exact integer arithmetic.
+PRODUCT_KPIS_SQL = "WITH" + _WEEKLY_EXPORT + """,
+tenths AS (SELECT *, (buyer_cnt * 1000) // NULLIF(visitor_cnt, 0) AS q, (buyer_cnt * 1000) % NULLIF(visitor_cnt, 0) AS r
+           FROM export)
+SELECT sku_id, product_name, artist_name, visitor_cnt, buyer_cnt, order_cnt, gmv,
+  CASE WHEN visitor_cnt > 0
+       THEN (q + CASE WHEN 2 * r > visitor_cnt THEN 1 WHEN 2 * r = visitor_cnt THEN q % 2 ELSE 0 END) / 10.0
+       ELSE 0.0 END AS conversion_pct,
+  CAST(floor(gmv / 10000) AS BIGINT) AS gmv_10k
+FROM tenths
+"""
+
+TOP_PRODUCTS_WEIGHTED_SQL = ("WITH" + _WEEKLY_EXPORT + """,
+named AS (
+  SELECT regexp_replace(product_name, '^WS+|WS+$', '', 'g') AS product_name,
+    regexp_replace(artist_name, '^WS+|WS+$', '', 'g') AS artist_name, visitor_cnt, buyer_cnt, order_cnt,
+    CAST(trunc(CAST(gmv AS DOUBLE)) AS BIGINT) AS gmv,
+    CAST(0.4 AS DOUBLE) * visitor_cnt + CAST(0.6 AS DOUBLE) * buyer_cnt AS score
+  FROM export
+),
+ranked AS (
+  SELECT row_number() OVER (ORDER BY score DESC, product_name, artist_name, visitor_cnt, buyer_cnt, order_cnt, gmv)
+    AS rank, *
+  FROM named
+)
+SELECT rank, product_name, artist_name, visitor_cnt, buyer_cnt, order_cnt, gmv, score FROM ranked WHERE rank <= {n}
+""").replace("WS", _WS.replace("{", "{{").replace("}", "}}"))

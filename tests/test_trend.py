@@ -141,3 +141,13 @@ def test_core_keyword_examples(spark):
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r[0] for r in df.select(trend.core_keyword(df.name)).collect()]
     assert got == ["Spring Album", "Albumion 2", "Light Blue Set", "One Two Three", "Tee"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weekly_export_queries_match_sql(spark, duck_cache, sf_dir, odd_dir, folder):
+    base = sf_dir if folder == "sf0.01" else odd_dir
+    con = duck_cache(base)
+    rel = con.execute(render_sql(trend.PRODUCT_KPIS_SQL))
+    assert_same_rows(trend.run_product_kpis(spark, base), rel.fetchall(), [d[0] for d in rel.description])
+    rel = con.execute(render_sql(trend.TOP_PRODUCTS_WEIGHTED_SQL, n=5))
+    assert_same_rows(trend.run_top_products_weighted(spark, base), rel.fetchall(), [d[0] for d in rel.description])
