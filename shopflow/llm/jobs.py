@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.llm.language_id import held_out_languages
 from shopflow.llm.near_copies import near_copy_components
+from shopflow.llm.personal_data import personal_data_spans
 from shopflow.sources.tables import table_path
 
 
@@ -12,6 +14,16 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name, spark))
 
 
+def run_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document, a third of them held out from training."""
+    return held_out_languages(_table(spark, base_dir, "documents"))
+
+
+def run_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts, spans and a digest of the strict ones."""
+    return personal_data_spans(_table(spark, base_dir, "documents"))
+
+
 def run_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of near-duplicate documents, and which document of each stays."""
     return near_copy_components(_table(spark, base_dir, "documents"))
