@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.llm.language_id import held_out_languages
 from shopflow.llm.near_copies import near_copy_components
+from shopflow.llm.packing import packed
 from shopflow.llm.personal_data import personal_data_spans
+from shopflow.llm.shards import document_shards
 from shopflow.sources.tables import table_path
 
 
@@ -14,11 +16,21 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name, spark))
 
 
+def run_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The batch and slot of every piece of every document."""
+    return packed(_table(spark, base_dir, "documents"))
+
+
 def run_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document, a third of them held out from training."""
     return held_out_languages(_table(spark, base_dir, "documents"))
 
 
+def run_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard and slot of every document."""
+    return document_shards(_table(spark, base_dir, "documents"))
+
+
 def run_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts, spans and a digest of the strict ones."""
     return personal_data_spans(_table(spark, base_dir, "documents"))

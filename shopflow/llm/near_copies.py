@@ -208,3 +208,11 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with the document of the smallest id left of each component."""
+    found = stored(near_copy_components(docs))
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    kept = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return kept.distinct() if repeated.take(1) else kept

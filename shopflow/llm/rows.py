@@ -13,12 +13,13 @@ def with_computed(df: DataFrame, columns: dict[str, T.DataType],
                   compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
     """``df`` with ``columns`` added by ``compute``, which returns one array for
     each; columns of ``df`` with these names are replaced."""
-    df = df.drop(*[c for c in df.columns if c.lower() in {n.lower() for n in columns}])
-    names = [*df.columns, *columns]
+    replaced = {name.lower() for name in columns}
+    passed = [f for f in df.schema if f.name.lower() not in replaced]
+    names = [*(f.name for f in passed), *columns]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], names)
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in passed), *compute(batch)], names)
 
-    fields = [T.StructField(f.name, f.dataType) for f in df.schema] + [T.StructField(n, t) for n, t in columns.items()]
+    fields = [T.StructField(f.name, f.dataType) for f in passed] + [T.StructField(n, t) for n, t in columns.items()]
     return df.mapInArrow(add, T.StructType(fields))
