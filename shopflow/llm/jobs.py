@@ -9,6 +9,7 @@ from shopflow.llm.near_copies import near_copy_components
 from shopflow.llm.packing import packed
 from shopflow.llm.personal_data import personal_data_spans
 from shopflow.llm.shards import document_shards
+from shopflow.llm.text_likelihood import held_out_likelihoods
 from shopflow.sources.tables import table_path
 
 
@@ -39,3 +40,8 @@ def run_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of near-duplicate documents, and which document of each stays."""
     return near_copy_components(_table(spark, base_dir, "documents"))
+
+
+def run_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likelihood of every document, a tenth of them held out from training."""
+    return held_out_likelihoods(_table(spark, base_dir, "documents"))
