@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.llm.block_search import top_matches
 from shopflow.llm.language_id import held_out_languages
 from shopflow.llm.near_copies import near_copy_components
 from shopflow.llm.packing import packed
 from shopflow.llm.personal_data import personal_data_spans
 from shopflow.llm.shards import document_shards
 from shopflow.llm.text_likelihood import held_out_likelihoods
+from shopflow.llm.vector_tree import nearest_vectors
 from shopflow.sources.tables import table_path
 
 
@@ -45,3 +47,13 @@ def run_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Likelihood of every document, a tenth of them held out from training."""
     return held_out_likelihoods(_table(spark, base_dir, "documents"))
+
+
+def run_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest vectors found for every twentieth one."""
+    return nearest_vectors(_table(spark, base_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def run_top_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exact best matches of every fiftieth vector."""
+    return top_matches(_table(spark, base_dir, "embeddings"), "vec_id % 50 = 0")
