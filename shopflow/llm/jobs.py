@@ -9,6 +9,7 @@ from shopflow.llm.language_id import held_out_languages
 from shopflow.llm.near_copies import near_copy_components
 from shopflow.llm.packing import packed
 from shopflow.llm.personal_data import personal_data_spans
+from shopflow.llm.pieces import encoding_digests, read_model
 from shopflow.llm.shards import document_shards
 from shopflow.llm.text_likelihood import held_out_likelihoods
 from shopflow.llm.vector_tree import nearest_vectors
@@ -29,6 +30,11 @@ def run_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return held_out_languages(_table(spark, base_dir, "documents"))
 
 
+def run_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and hash of every document's tokens, with both checks of the tokenizer."""
+    return encoding_digests(_table(spark, base_dir, "documents"), read_model())
+
+
 def run_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shard and slot of every document."""
     return document_shards(_table(spark, base_dir, "documents"))
