@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.llm.block_search import top_matches
+from shopflow.llm.chat_repair import repaired_chats
 from shopflow.llm.language_id import held_out_languages
 from shopflow.llm.near_copies import near_copy_components
 from shopflow.llm.packing import packed
@@ -25,6 +26,11 @@ def run_packing(spark: SparkSession, base_dir: str) -> DataFrame:
     return packed(_table(spark, base_dir, "documents"))
 
 
+def run_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every chat turn with its repaired role, rendered."""
+    return repaired_chats(_table(spark, base_dir, "conversations"))
+
+
 def run_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document, a third of them held out from training."""
     return held_out_languages(_table(spark, base_dir, "documents"))
