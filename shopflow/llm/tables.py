@@ -27,7 +27,7 @@ class Tally:
     """Counts of keys that arrive in pieces, in bounded memory: when more than
     ``limit`` keys are held, their sums so far are handed out."""
 
-    def __init__(self, limit: int = 4_000_000):
+    def __init__(self, limit: int = 2_000_000):
         self.limit, self.held, self.size = limit, [], 0
 
     def add(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
