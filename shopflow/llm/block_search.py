@@ -6,8 +6,8 @@ smallest value in the block. A query adds up these maxima to a bound on any scor
 a block, visits blocks from the highest bound down, and stops when the bound falls
 below its k-th score so far.
 
-Queries meet all rows in units: a range of rows with a chunk of queries, so no task
-holds more than one of each.
+Queries meet all rows in units: a part of the rows with a part of the queries, so no
+task holds more than one of each.
 """
 
 from __future__ import annotations
@@ -19,15 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.stores import stored
-from shopflow.llm.vectors import lists, matrix, ranked_matches, units, usable
+from shopflow.llm.vectors import dealt, met, ranked_matches, units, usable
 
 BEST = 5
 SCALE = 256
 BLOCK = 64
-#: Rows of a range and queries of a chunk.
-RANGE_ROWS = 4096
-CHUNK_QUERIES = 1024
+#: Rows and queries of a unit.
+UNIT_ROWS = 4096
+UNIT_QUERIES = 1024
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
@@ -70,39 +69,15 @@ def top_matches(vectors: DataFrame, query: str, k: int = BEST) -> DataFrame:
     hold null or non-finite components take no part. Scores are exact below 2^53.
     """
     rows = usable(vectors, zero=True).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * SCALE).cast("double")))
-    count = rows.count()
-
-    def packed(size: int, names: list[str]):
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, size):
-                    part = batch.slice(start, size)
-                    values = matrix(part.column("embedding"), part.num_rows)
-                    yield pa.RecordBatch.from_arrays([part.column("part")[:1], lists(part.column("vec_id").to_numpy()[None, :]),
-                                                      lists(values.reshape(1, -1))], names)
-        return pack
-
-    def dealt(df: DataFrame, parts: int, size: int, name: str) -> DataFrame:
-        ranged = df.repartitionByRange(parts, "vec_id").sortWithinPartitions("vec_id")
-        names = [f"{name}_part", f"{name}_ids", name]
-        return stored(ranged.withColumn("part", F.spark_partition_id()).mapInArrow(
-            packed(size, names), f"{names[0]} int, {names[1]} array<long>, {name} array<double>"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for queries, query_ids, values, ids in units(batches):
-            top, top_ids = search(queries, query_ids, values, ids, k)
+        for unit in units(batches):
+            top, top_ids = search(unit.queries_embedding, unit.queries_vec_id, unit.rows_embedding, unit.rows_vec_id, k)
             who, at = np.nonzero(top > -np.inf)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(query_ids[who]), pa.array(top_ids[who, at]), pa.array(top[who, at].astype(np.int64))],
+                [pa.array(unit.queries_vec_id[who]), pa.array(top_ids[who, at]), pa.array(top[who, at].astype(np.int64))],
                 ["query_id", "vec_id", "score"])
 
-    ranges = dealt(rows, -(-max(count, 1) // RANGE_ROWS), RANGE_ROWS, "rows")
-    asked = rows.where(query).dropDuplicates(["vec_id"])
-    chunks = dealt(asked, -(-max(asked.count(), 1) // CHUNK_QUERIES), CHUNK_QUERIES, "queries")
-    last_range = ranges.agg(F.max("rows_part")).first()[0] or 0
-    last_chunk = chunks.agg(F.max("queries_part")).first()[0] or 0
-    met = (ranges.withColumn("queries_part", F.explode(F.sequence(F.lit(0), F.lit(last_chunk))))
-           .join(chunks.withColumn("rows_part", F.explode(F.sequence(F.lit(0), F.lit(last_range)))),
-                 ["rows_part", "queries_part"]))
-    found = met.drop("rows_part", "queries_part").mapInArrow(scored, "query_id long, vec_id long, score long")
+    queries = dealt(rows.where(query).dropDuplicates(["vec_id"]), UNIT_QUERIES, "queries")
+    found = met(dealt(rows, UNIT_ROWS, "rows"), queries).mapInArrow(scored, "query_id long, vec_id long, score long")
     return ranked_matches(found, k, F.col("score"))

@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shopflow.llm.vectors import best, lists, matrix, ranked_matches, units, usable
+from shopflow.llm.rows import with_computed
+from shopflow.llm.vectors import best, dealt, matrix, met, ranked_matches, units, usable
 
 NEIGHBOURS = 20
 RECALL = 0.95
@@ -27,6 +29,9 @@ DEPTH = 2
 #: About how many vectors the tree is fitted on, and how many of them calibrate the visits.
 SAMPLE = 20_000
 TRIALS = 500
+#: Rows and queries of a unit.
+UNIT_ROWS = 8192
+UNIT_QUERIES = 512
 
 
 @dataclass
@@ -120,49 +125,29 @@ def nearest_vectors(vectors: DataFrame, query: str, k: int = NEIGHBOURS, recall:
     wide = np.stack(sample["embedding"]).astype(float) if len(sample) else np.zeros((0, 1))
     shared = vectors.sparkSession.sparkContext.broadcast(fit_tree(wide, k, recall))
 
-    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each leaf among the vectors of a batch."""
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, values = batch.column("vec_id").to_numpy(), matrix(batch.column("embedding"), batch.num_rows)
-            leaf = shared.value.leaves(values)
-            for number in np.unique(leaf):
-                own = np.flatnonzero(leaf == number)
-                own = own[np.argsort(ids[own], kind="stable")]
-                yield _packed(number, ids[own], values[own], "rows")
+    def indexed(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array(shared.value.leaves(matrix(batch.column("embedding"), batch.num_rows)), pa.int64())]
 
-    def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each leaf that queries of a batch visit, with those queries."""
+    def visited(batch: pa.RecordBatch) -> list[pa.Array]:
         tree = shared.value
-        for batch in batches:
-            ids = batch.column("vec_id").to_numpy()
-            for start in range(0, len(ids), 512):
-                part = batch.slice(start, 512)
-                values = matrix(part.column("embedding"), part.num_rows)
-                visits = [[leaf for leaf, _ in zip(tree.walk(q), range(tree.visits))] for q in values]
-                leaf, who = np.concatenate(visits), np.repeat(np.arange(len(visits)), [len(v) for v in visits])
-                for number in np.unique(leaf):
-                    own = who[leaf == number]
-                    yield _packed(number, ids[start:start + 512][own], values[own], "queries")
+        return [pa.array([[leaf for leaf, _ in zip(tree.walk(q), range(tree.visits))]
+                          for q in matrix(batch.column("embedding"), batch.num_rows)], pa.list_(pa.int64()))]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for queries, query_ids, values, ids in units(batches):
-            # Not a matrix product: equal vectors must get equal scores wherever they stand.
-            scores = np.einsum("qd,rd->qr", queries, values)
-            found = np.where(query_ids[:, None] == ids[None, :], -np.inf, scores)
-            columns = [c[found[i, c] > -np.inf] for i, c in enumerate(best(found, ids, k))]
-            which = np.repeat(np.arange(len(queries)), [len(c) for c in columns])
-            flat = np.concatenate(columns)
-            yield pa.RecordBatch.from_arrays([pa.array(query_ids[which]), pa.array(ids[flat]), pa.array(scores[which, flat])],
+        for unit in units(batches):
+            queries, ids, leaf = unit.queries_vec_id, unit.rows_vec_id, unit.rows_leaf[:, 0]
+            scores = np.full((len(queries), len(ids)), -np.inf)
+            for number in np.unique(leaf):
+                rows, who = np.flatnonzero(leaf == number), np.flatnonzero((unit.queries_visits == number).any(axis=1))
+                # Not a matrix product: equal vectors must get equal scores wherever they stand.
+                scores[np.ix_(who, rows)] = np.einsum("qd,rd->qr", unit.queries_embedding[who], unit.rows_embedding[rows])
+            scores[queries[:, None] == ids[None, :]] = -np.inf
+            columns = [c[scores[i, c] > -np.inf] for i, c in enumerate(best(scores, ids, k))]
+            which, flat = np.repeat(np.arange(len(queries)), [len(c) for c in columns]), np.concatenate(columns)
+            yield pa.RecordBatch.from_arrays([pa.array(queries[which]), pa.array(ids[flat]), pa.array(scores[which, flat])],
                                              ["query_id", "vec_id", "score"])
 
-    index = rows.mapInArrow(indexed, "leaf long, rows_ids array<long>, rows array<double>")
-    asked = rows.where(query).dropDuplicates(["vec_id"]).mapInArrow(visited, "leaf long, queries_ids array<long>, queries array<double>")
-    found = index.join(asked, "leaf").mapInArrow(scored, "query_id long, vec_id long, score double")
-    return ranked_matches(found, k, F.col("score"))
-
-
-def _packed(leaf: int, ids: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([leaf], pa.int64()), lists(ids[None, :]), lists(values.reshape(1, -1))],
-                                      ["leaf", f"{name}_ids", name])
+    asked = with_computed(rows.where(query).dropDuplicates(["vec_id"]), {"visits": T.ArrayType(T.LongType())}, visited)
+    index = with_computed(rows, {"leaf": T.LongType()}, indexed)
+    found = met(dealt(index, UNIT_ROWS, "rows"), dealt(asked, UNIT_QUERIES, "queries"))
+    return ranked_matches(found.mapInArrow(scored, "query_id long, vec_id long, score double"), k, F.col("score"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shopflow.llm.stores import stored
 
 
 def usable(vectors: DataFrame, zero: bool) -> DataFrame:
@@ -27,26 +31,50 @@ def usable(vectors: DataFrame, zero: bool) -> DataFrame:
     return rows.where(F.size("embedding") == F.lit(most["n"] if most else 0))
 
 
-def matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
+def matrix(column: pa.Array, rows: int) -> np.ndarray:
     """A list column of equal lengths as a matrix."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(rows, len(flat) // max(rows, 1))
+
+
+def dealt(df: DataFrame, size: int, name: str) -> DataFrame:
+    """``df`` in even parts of about ``size`` rows, each packed into one row.
+
+    A part is sorted by ``vec_id``. Returns ``{name}_part`` (from 0) and for each column
+    of ``df`` an array ``{name}_{column}`` with all its values, lists end to end.
+    """
+    parts = -(-max(df.count(), 1) // size)
+    kinds = {f.name: f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType for f in df.schema}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, size):
+                part = batch.slice(start, size)
+                flat = [part.column(c).flatten() if pa.types.is_list(part.column(c).type) else part.column(c) for c in kinds]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("part")[:1], *(pa.ListArray.from_arrays(pa.array([0, len(f)], pa.int32()), f) for f in flat)],
+                    [f"{name}_part", *(f"{name}_{c}" for c in kinds)])
+
+    types = ", ".join(f"{name}_{c} array<{kind.simpleString()}>" for c, kind in kinds.items())
+    even = df.repartition(parts).sortWithinPartitions("vec_id").withColumn("part", F.spark_partition_id())
+    return stored(even.mapInArrow(pack, f"{name}_part int, {types}"))
 
 
-def lists(values: np.ndarray) -> pa.Array:
-    """A matrix as a list column."""
-    starts = np.arange(len(values) + 1, dtype=np.int32) * (values.shape[1] if len(values) else 0)
-    return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.ascontiguousarray(values).ravel()))
+def met(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """Units in which every part of ``queries`` meets every part of ``rows``."""
+    last_rows, last_queries = (df.agg(F.max(df.columns[0])).first()[0] or 0 for df in (rows, queries))
+    return (rows.withColumn("queries_part", F.explode(F.sequence(F.lit(0), F.lit(last_queries))))
+            .join(queries.withColumn("rows_part", F.explode(F.sequence(F.lit(0), F.lit(last_rows)))),
+                  ["rows_part", "queries_part"]).drop("rows_part", "queries_part"))
 
 
-def units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Of each row that joins packed queries with packed rows: the queries, their ids, the rows and theirs."""
+def units(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
+    """The arrays of each unit by name; embeddings and other lists have a row for each id."""
     for batch in batches:
         for i in range(batch.num_rows):
-            query_ids, queries, ids, rows = (batch.column(name)[i].values.to_numpy(zero_copy_only=False)
-                                             for name in ("queries_ids", "queries", "rows_ids", "rows"))
-            yield queries.reshape(len(query_ids), -1), query_ids, rows.reshape(len(ids), -1), ids
+            flat = {c: batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in batch.schema.names}
+            yield SimpleNamespace(**{c: v if c.endswith("_vec_id") else v.reshape(len(flat[c.split("_")[0] + "_vec_id"]), -1)
+                                     for c, v in flat.items()})
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> Iterator[np.ndarray]:
