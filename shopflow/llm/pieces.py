@@ -12,18 +12,17 @@ from __future__ import annotations
 import os
 import re
 import struct
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
@@ -31,6 +30,8 @@ from shopflow.llm.rows import with_computed
 from shopflow.llm.words import slices
 
 MODEL_FILE = "piece_bpe_32k.model"
+#: Segments that a task remembers, and how much text and how many ids it handles at once.
+KNOWN_SEGMENTS, SLICE_TEXT, SLICE_IDS = 200_000, 1 << 21, 1 << 18
 MARKER = "▁"
 _SEGMENT = f"{MARKER}*[^{MARKER}]+|{MARKER}+"
 _UNIGRAM, _BPE = 1, 2
@@ -105,67 +106,78 @@ def rebuild(model: bytes) -> tuple[Tokenizer, bool, bool]:
     return tokenizer, cut, plain
 
 
-@dataclass
-class Codec:
-    """A rebuilt tokenizer beside the original, with what both directions need."""
-    tokenizer: Tokenizer
-    original: sentencepiece.SentencePieceProcessor
-    segment: re.Pattern
-    plain: bool
-    texts: np.ndarray
-    ends: np.ndarray
-
-    def normalised(self, text: str) -> str:
-        return (" " + text).replace(" ", MARKER) if self.plain and text else self.tokenizer.normalizer.normalize_str(text)
-
-
-@lru_cache(maxsize=2)
-def codec(model: bytes) -> Codec:
-    tokenizer, cut, plain = rebuild(model)
-    original = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = [bytes([int(p[3:5], 16)]) if original.is_byte(i) else p.replace(MARKER, " ").encode()
-              for i, p in enumerate(map(original.id_to_piece, range(original.get_piece_size())))]
-    return Codec(tokenizer, original, re.compile(_SEGMENT if cut else r"(?s).+"), plain,
-                 np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)]))
-
-
 def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs of ``values`` one after the other, and where each starts and the last ends."""
     bounds = np.append(0, np.cumsum(sizes))
     return values[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds
 
 
-def encode(model: bytes, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
-    """Ids of each text, and whether the rebuilt tokenizer agreed on all its segments."""
-    own = codec(model)
-    parts = [own.segment.findall(own.normalised(text)) for text in texts]
-    place: defaultdict[str, int] = defaultdict()
-    place.default_factory = place.__len__
-    order = np.fromiter(map(place.__getitem__, chain.from_iterable(parts)), np.int64)
-    distinct = list(place)
-    ours = Tokenizer(own.tokenizer.model).encode_batch_fast(distinct, add_special_tokens=False)
-    # The original puts the first marker there itself, but not before nothing.
-    added = MARKER if own.tokenizer.normalizer.normalize_str("x")[0] == MARKER else ""
-    theirs = own.original.encode([d.removeprefix(added).replace(MARKER, " ") for d in distinct], num_threads=1)
-    if added in place:
-        theirs[place[added]] = [own.original.piece_to_id(added)]
-    wrong = {d for d, a, b in zip(distinct, ours, theirs) if a.ids != b}
-    sizes = np.fromiter(map(len, theirs), np.int64)
-    flat = np.fromiter(chain.from_iterable(theirs), np.int32)
-    ids, bounds = _gathered(flat, (np.cumsum(sizes) - sizes)[order], sizes[order])
-    bounds = bounds[np.cumsum([0, *map(len, parts)])]
-    return (pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)),
-            [not wrong or wrong.isdisjoint(part) for part in parts])
-
-
-def decode(model: bytes, ids: pa.ListArray) -> list[str]:
-    """The text of each list of ids; bytes that are no UTF-8 show as replacement characters."""
-    own, flat = codec(model), ids.flatten().to_numpy(zero_copy_only=False)
-    data, bounds = _gathered(own.texts, own.ends[flat], np.diff(own.ends)[flat])
-    rows = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)))
-    prefix = " " if own.tokenizer.normalizer.normalize_str("x")[0] == MARKER else ""
-    data, at = data.tobytes(), bounds[rows].tolist()
-    return [data[a:b].decode("utf-8", "replace").removeprefix(prefix) for a, b in zip(at, at[1:])]
+class Codec:
+    """A rebuilt tokenizer beside the original, and the segments met so far."""
+
+    def __init__(self, model: bytes):
+        self.tokenizer, cut, self.plain = rebuild(model)
+        self.bare = Tokenizer(self.tokenizer.model)
+        self.original = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.segment = re.compile(_SEGMENT if cut else r"(?s).+")
+        #: The marker that the original puts before a text by itself, if it does.
+        self.added = MARKER if self.tokenizer.normalizer.normalize_str("x")[0] == MARKER else ""
+        pieces = map(self.original.id_to_piece, range(self.original.get_piece_size()))
+        texts = [bytes([int(p[3:5], 16)]) if self.original.is_byte(i) else p.replace(MARKER, " ").encode()
+                 for i, p in enumerate(pieces)]
+        self.bytes, self.ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: defaultdict[str, int] = defaultdict()
+        self.place.default_factory = self.place.__len__
+        self.ids, self.bounds, self.wrong = np.zeros(0, np.int32), np.zeros(1, np.int64), set()
+
+    def learn(self, segments: list[str]) -> None:
+        """Encode new segments both ways, a bounded number at a time."""
+        ids, sizes = [self.ids], [np.zeros(0, np.int64)]
+        for start in range(0, len(segments), 10_000):
+            new = segments[start:start + 10_000]
+            theirs = self.original.encode([s.removeprefix(self.added).replace(MARKER, " ") for s in new], num_threads=1)
+            if self.added in new:  # the original puts none before nothing
+                theirs[new.index(self.added)] = [self.original.piece_to_id(self.added)]
+            ours = self.bare.encode_batch_fast(new, add_special_tokens=False)
+            self.wrong.update(s for s, a, b in zip(new, ours, theirs) if a.ids != b)
+            ids.append(np.fromiter(chain.from_iterable(theirs), np.int32))
+            sizes.append(np.fromiter(map(len, theirs), np.int64))
+        self.ids = np.concatenate(ids)
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes)))
+
+    def encode(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
+        """Ids of each text, and whether the rebuilt tokenizer agreed on all its segments."""
+        if len(self.place) > KNOWN_SEGMENTS:
+            self.forget()
+        write = (lambda t: t and (" " + t).replace(" ", MARKER)) if self.plain else self.tokenizer.normalizer.normalize_str
+        parts, known = [self.segment.findall(write(text)) for text in texts], len(self.place)
+        order = np.fromiter(map(self.place.__getitem__, chain.from_iterable(parts)), np.int64)
+        self.learn(list(islice(self.place, known, None)))
+        ids, bounds = _gathered(self.ids, self.bounds[order], np.diff(self.bounds)[order])
+        bounds = bounds[np.cumsum([0, *map(len, parts)])]
+        return (pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)),
+                [not self.wrong or self.wrong.isdisjoint(part) for part in parts])
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids; bytes that are no UTF-8 show as replacement characters."""
+        rows = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)))
+        flat, texts, start = ids.flatten().to_numpy(zero_copy_only=False), [], 0
+        while start < len(ids):
+            end = max(start + 1, int(np.searchsorted(rows, rows[start] + SLICE_IDS, "right")) - 1)
+            own = flat[rows[start]:rows[end]]
+            data, bounds = _gathered(self.bytes, self.ends[own], np.diff(self.ends)[own])
+            data, at = data.tobytes(), bounds[rows[start:end + 1] - rows[start]].tolist()
+            texts += [data[a:b].decode("utf-8", "replace").removeprefix(" " if self.added else "") for a, b in zip(at, at[1:])]
+            start = end
+        return texts
+
+
+@lru_cache(maxsize=2)
+def codec(model: bytes) -> Codec:
+    return Codec(model)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -182,8 +194,8 @@ def encoded(docs: DataFrame, model: bytes) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         column, ids, same = batch.column("text"), [pa.array([], pa.list_(pa.int32()))], []
-        for start, end, _, _ in slices(column, 1 << 23):
-            found, agree = encode(shared.value, column.slice(start, end - start).fill_null("").to_pylist())
+        for start, end, _, _ in slices(column, SLICE_TEXT):
+            found, agree = codec(shared.value).encode(column.slice(start, end - start).fill_null("").to_pylist())
             ids.append(found)
             same += agree
         return [pc.if_else(column.is_valid(), pa.concat_arrays(ids), None), pa.array(same, pa.bool_())]
@@ -197,15 +209,29 @@ def decoded(docs: DataFrame, model: bytes) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         ids = batch.column("token_ids")
-        return [pc.if_else(ids.is_valid(), pa.array(decode(shared.value, ids), pa.string()), None)]
+        return [pc.if_else(ids.is_valid(), pa.array(codec(shared.value).decode(ids), pa.string()), None)]
 
     return with_computed(docs, {"decoded": T.StringType()}, compute)
 
 
 def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
-    """Per document the number of tokens, a hash of their ids, whether the rebuilt
-    tokenizer agreed with the original, and whether decoding returns the text."""
-    both = decoded(encoded(docs.select("doc_id", "text"), model), model)
-    return both.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-                       F.xxhash64("token_ids").alias("ids_hash"), "parity",
-                       F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+    """Per document the number of tokens, the CRC-32 of their ids as 32-bit numbers,
+    whether the rebuilt tokenizer agreed with the original, and whether decoding
+    returns the text. Encodes and decodes in one pass; a null text has no tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        own, columns = codec(shared.value), ([], [], [], [])
+        for start, end, _, _ in slices(batch.column("text"), SLICE_TEXT):
+            texts = batch.column("text").slice(start, end - start).fill_null("").to_pylist()
+            ids, same = own.encode(texts)
+            bounds, flat = ids.offsets.to_pylist(), ids.values.to_numpy(zero_copy_only=False)
+            for column, values in zip(columns, (
+                    np.diff(bounds).tolist(), [zlib.crc32(flat[a:b]) for a, b in zip(bounds, bounds[1:])], same,
+                    [a == b for a, b in zip(texts, own.decode(ids))])):
+                column += values
+        return [pa.array(values, kind) for values, kind in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.bool_()))]
+
+    found = with_computed(docs.select("doc_id", "text"), {
+        "n_tokens": T.LongType(), "ids_crc32": T.LongType(), "parity": T.BooleanType(), "round_trip": T.BooleanType()}, compute)
+    return found.drop("text")
