@@ -8,7 +8,6 @@ from shopflow.functions.dates import (
     utc_start_of,
     yyyymmdd,
 )
-from shopflow.functions.numbers import round_half_even, round_half_up
 from shopflow.functions.jsontext import json_string_member, json_scalar_text, json_top_keys
 
 __all__ = [
@@ -18,8 +17,6 @@ __all__ = [
     "local_day",
     "utc_start_of",
     "yyyymmdd",
-    "round_half_even",
-    "round_half_up",
     "json_string_member",
     "json_scalar_text",
     "json_top_keys",

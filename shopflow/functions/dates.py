@@ -66,11 +66,6 @@ def in_local_days(
     return cond
 
 
-def after_local_day(ts: Column | str, day: date | str, tz: str = DEFAULT_TZ) -> Column:
-    """True when the local day of ``ts`` is later than ``day``."""
-    return _col(ts) >= ntz_literal(utc_start_of(as_date(day) + timedelta(days=1), tz))
-
-
 def yyyymmdd(day: date | str) -> str:
     """``log_date`` partition text of a day."""
     return as_date(day).strftime("%Y%m%d")

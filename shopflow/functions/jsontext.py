@@ -8,6 +8,8 @@ mistaken for a string that happens to start with a brace.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def parse_json_text(text: Column | str) -> Column:
 
 
 def _member(parsed: Column, key: str) -> tuple[Column, Column]:
-    member = F.try_variant_get(parsed, f"$.{key}", "variant")
+    member = F.try_variant_get(parsed, f"$['{key}']", "variant")
     return member, F.schema_of_variant(member)
 
 
@@ -32,22 +34,25 @@ def variant_string_member(parsed: Column, key: str) -> Column:
     return F.when(kind == F.lit("STRING"), F.try_variant_get(member, "$", "string"))
 
 
-def variant_scalar_text(parsed: Column, key: str) -> Column:
-    """The member as text when it is a scalar: strings unquoted, numbers and
-    booleans as JSON text. Null for missing, JSON null, objects and arrays."""
-    member, kind = _member(parsed, key)
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(kind.isNotNull() & (kind != F.lit("VOID")) & ~nested, F.try_variant_get(member, "$", "string"))
-
-
 def json_string_member(text: Column | str, key: str) -> Column:
     """``variant_string_member`` on JSON text."""
     return variant_string_member(parse_json_text(text), key)
 
 
 def json_scalar_text(text: Column | str, key: str) -> Column:
-    """``variant_scalar_text`` on JSON text; invalid JSON gives null."""
-    return variant_scalar_text(parse_json_text(text), key)
+    """The member as text when it is a scalar: strings unquoted, numbers and
+    booleans exactly as they are written. Null for missing members, JSON null,
+    objects, arrays and invalid JSON."""
+    member, kind = _member(parse_json_text(text), key)
+    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    # A parsed number has lost its spelling, so it is looked up in the text: the
+    # key can also occur in nested objects, but there with another value.
+    written = F.regexp_extract_all(_col(text), F.lit(f'"{re.escape(key)}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    number = F.try_variant_get(member, "$", "double")
+    spelled = F.get(F.filter(written, lambda token: token.try_cast("double") == number), F.lit(0))
+    plain = F.try_variant_get(member, "$", "string")
+    is_number = ~kind.isin("STRING", "BOOLEAN", "VOID")
+    return F.when(kind.isNotNull() & ~nested, F.when(is_number, F.coalesce(spelled, plain)).otherwise(plain))
 
 
 def json_top_keys(text: Column | str) -> Column:

@@ -25,8 +25,3 @@ def edge_roles(bundled_sku: DataFrame) -> DataFrame:
 def components(bundled_sku: DataFrame) -> DataFrame:
     """Distinct component SKU ids, as ``sku_id``."""
     return bundled_sku.select(F.col("bundled_sku_id").alias("sku_id")).distinct()
-
-
-def parents(bundled_sku: DataFrame) -> DataFrame:
-    """Distinct parent SKU ids, as ``sku_id``."""
-    return bundled_sku.select("sku_id").distinct()

@@ -41,8 +41,3 @@ def build_session(app: str = "shopflow", master: str | None = None, shuffle_part
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

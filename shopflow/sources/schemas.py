@@ -64,3 +64,12 @@ SCHEMAS: dict[str, str] = dict(_DDL)
 
 # Tables whose rows may repeat: rows equal in id are copies of one record.
 REPLAYED_TABLES = ("stock_usage", "delivery_item")
+
+# Record tables hold the rows of several sources, told apart by ``kind``.
+RECORD_TABLES = {kind: table for table, kinds in {
+    "sales_record": ("payment", "claim", "claim_line", "claim_delivery_fee", "order_coupon_discount"),
+    "shop_record": ("order_product", "artist", "mall", "contract", "contract_project"),
+    "office_record": ("users", "incoming", "incoming_item", "adjustment"),
+    "landed_record": ("weekly_product", "search_trend", "news", "posts", "search_response", "adjustment_export",
+                      "country", "schema_catalog"),
+}.items() for kind in kinds}

@@ -1,9 +1,11 @@
 """Writing named sets of tables.
 
-A table is published by writing it to a staging folder and renaming that
-folder to its final name once Spark has committed it, so a folder under its
-final name is always complete. Nothing is ever deleted: a replaced table is
-moved aside, and staging folders of an interrupted run stay where they are.
+A table is published by writing it to a staging folder, renaming that folder to
+its final name once Spark has committed it, and then writing a completion marker
+beside the tables. Where a rename copies file by file, as on object stores, a
+publish that is cut short leaves no marker, and the next run writes the table
+anew. Nothing is ever deleted: a replaced or partly copied table is moved aside,
+and staging folders of an interrupted run stay where they are.
 """
 
 from __future__ import annotations
@@ -47,11 +49,12 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
 
 def publish_table(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet") -> str:
     """Write ``df`` as ``out_dir/name`` through a staging folder."""
-    spark = df.sparkSession
-    staging = f"{out_dir}/_staging/{name}-{uuid.uuid4().hex}"
-    df.write.format(fmt).save(staging)
-    rename_path(spark, staging, f"{out_dir}/{name}")
-    return f"{out_dir}/{name}"
+    return replace_table(df, out_dir, name, fmt)
+
+
+def is_complete(spark: SparkSession, out_dir: str, name: str) -> bool:
+    """Whether the table was published to its end."""
+    return path_exists(spark, f"{out_dir}/_complete/{name}")
 
 
 def replace_table(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -68,6 +71,8 @@ def replace_table(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet")
     if path_exists(spark, final):
         rename_path(spark, final, f"{out_dir}/_replaced/{name}-{run}")
     rename_path(spark, staging, final)
+    fs, marker = _fs(spark, f"{out_dir}/_complete/{name}")
+    fs.create(marker, True).close()
     return final
 
 
@@ -75,8 +80,7 @@ def write_table_set(spark: SparkSession, tables: dict[str, Callable[[], DataFram
                     fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """Write each named table to ``out_dir/<name>`` and return a manifest.
 
-    Tables already present under their final name are complete and skipped,
-    so a rerun after a stop resumes where it left off. A failing table gets a
+    Tables with a completion marker are skipped, so a rerun after a stop resumes where it left off. A failing table gets a
     null count and its error message; the others still run. Tables are written
     by concurrent Spark jobs.
     """
@@ -84,11 +88,11 @@ def write_table_set(spark: SparkSession, tables: dict[str, Callable[[], DataFram
     def one(name: str):
         final = f"{out_dir}/{name}"
         try:
-            if not path_exists(spark, final):
+            if not is_complete(spark, out_dir, name):
                 publish_table(tables[name](), out_dir, name, fmt)
             return (name, spark.read.format(fmt).load(final).count(), None)
         except Exception as exc:  # reported per table in the manifest
-            return (name, None, f"{type(exc).__name__}: {exc}".splitlines()[0][:1000])
+            return (name, None, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(one, list(tables)))

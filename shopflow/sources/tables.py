@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopflow.sources.schemas import SCHEMAS
+from shopflow.sources.schemas import RECORD_TABLES, SCHEMAS
 
 
 def _exists(spark: SparkSession | None, path: str) -> bool:
@@ -47,6 +48,10 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def records(self, kind: str) -> DataFrame:
+        """The rows of one source in the record table that holds it."""
+        return self[RECORD_TABLES[kind]].where(F.col("kind") == kind)
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of this set with one table replaced."""
         return Tables(self.spark, self.base_dir, {**self._overrides, name: df})

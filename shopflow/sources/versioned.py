@@ -4,14 +4,13 @@ Each micro-batch appends the rows whose totals changed, tagged with the batch
 id, to a fresh folder of its own. The current table is, per key, the row of the
 highest batch id: replaying a batch after a restart writes rows equal to the
 first attempt's, so readers see the same state, and no file is ever deleted.
-``compact`` writes the current state to a new folder when versions pile up.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +34,6 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     return latest.select(*keys, "_v.*")
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], out: str) -> None:
-    """Write the current rows of a versioned table to ``out`` as one version."""
-    write_version(current_rows(spark, path, keys), out, 0)
-
-
 LOAD_COLUMN = "load"
 
 
@@ -48,18 +42,28 @@ def new_load_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def append_partitions(df: DataFrame, path: str, partition: str) -> str:
-    """Append ``df`` as a new load, partitioned by ``partition``. Earlier loads
-    stay untouched; ``latest_partitions`` shows each partition value's newest
-    load, so reloading a day replaces it for readers without deleting files."""
-    load_id = new_load_id()
-    df.write.partitionBy(partition).parquet(f"{path}/{LOAD_COLUMN}={load_id}")
+def append_partitions(df: DataFrame, path: str, partition: str, first: date | None = None,
+                      last: date | None = None) -> str:
+    """Append ``df`` as a new load, partitioned by the date column ``partition``.
+
+    The load covers the days from ``first`` to ``last`` (open where None). Earlier
+    loads stay untouched; ``latest_partitions`` shows each day's newest covering
+    load, so a reload replaces its days for readers, emptied ones too. The record
+    of the load is written last: a load that was cut short does not show.
+    """
+    spark, load_id = df.sparkSession, new_load_id()
+    df.write.partitionBy(partition).parquet(f"{path}/rows/{LOAD_COLUMN}={load_id}")
+    spark.createDataFrame([(load_id, first, last)], f"{LOAD_COLUMN} string, first date, last date").coalesce(1).write.mode(
+        "append").parquet(f"{path}/loads")
     return load_id
 
 
 def latest_partitions(spark: SparkSession, path: str, partition: str) -> DataFrame:
-    """Rows of the newest load of every partition value."""
-    loads = spark.read.option("basePath", path).parquet(path)
-    newest = loads.groupBy(partition).agg(F.max(LOAD_COLUMN).alias("_newest"))
-    keep = (loads[partition] == newest[partition]) & (loads[LOAD_COLUMN] == newest["_newest"])
-    return loads.join(newest, keep, "left_semi").drop(LOAD_COLUMN)
+    """Rows of the newest complete load that covers each day."""
+    rows = spark.read.option("basePath", f"{path}/rows").parquet(f"{path}/rows")
+    loads = spark.read.parquet(f"{path}/loads").withColumnRenamed(LOAD_COLUMN, "_newest")
+    covers = (F.coalesce(F.col("first") <= F.col(partition), F.lit(True))
+              & F.coalesce(F.col("last") >= F.col(partition), F.lit(True)))
+    newest = rows.select(partition).distinct().join(loads, covers).groupBy(partition).agg(F.max("_newest").alias("_newest"))
+    keep = (rows[partition] == newest[partition]) & (rows[LOAD_COLUMN] == newest["_newest"])
+    return rows.join(newest, keep, "left_semi").drop(LOAD_COLUMN)
