@@ -12,14 +12,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shopflow.plans import bom, catalog, health, intake, ledger, profile, sales, subset, trend
+from shopflow.plans import bom, catalog, fulfilment, health, intake, ledger, profile, sales, sellers, subset, trend
 from shopflow.session import build_session
 from shopflow.streaming import movements
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (catalog, ledger, bom, health, subset, profile, sales, intake, trend, movements):
+    for module in (catalog, ledger, bom, health, subset, profile, sales, sellers, fulfilment, intake, trend, movements):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("run_") and fn.__module__ == module.__name__:
                 jobs[name[4:]] = fn

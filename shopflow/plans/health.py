@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.dedup import distinct_ids
 from shopflow.operators.roles import SINGLE, components, edge_roles
 from shopflow.plans.catalog import live
+from shopflow.sources.sinks import shared_folder
 from shopflow.sources.tables import Tables
 
 SHORTAGE, PENDING, FULFILLED = "SHORTAGE", "PENDING", "FULFILLED"
@@ -92,13 +93,6 @@ def period_movements(usage: DataFrame) -> DataFrame:
         *[F.sum(F.when(F.col("type") == t, F.col("delta")).otherwise(0)).alias(c) for t, c in PERIOD_TYPES])
 
 
-def component_demand(usage: DataFrame, bundled_sku: DataFrame) -> DataFrame:
-    """``|Σ delta|`` of completed shipments per component SKU, whole input."""
-    rows = distinct_ids(usage.where(F.col("type") == F.lit("OUTGOING_COMPLETED")), ["sku_id", "delta"])
-    per_sku = rows.groupBy("sku_id").agg(F.abs(F.sum("delta")).alias("bom_req_qty"))
-    return per_sku.join(components(bundled_sku), "sku_id", "left_semi")
-
-
 def _status(available, instructed, pending):
     return (
         F.when((pending > 0) & (available < pending), F.lit(SHORTAGE))
@@ -173,12 +167,14 @@ def sku_health_dashboard(t: Tables) -> DataFrame:
         period_movements(t.stock_usage),
         sku_orders(t.order_line),
         delivered_quantities(t.delivery, t.delivery_item),
-        component_demand(t.stock_usage, t.bundled_sku),
+        components(t.bundled_sku).withColumn("_component", F.lit(True)),
     ]
     df = _live_skus(t).select("sku_id", F.col("name").alias("sku_nm"), "sku_code", "biz_partner_id",
                               "composition_type", "bom_type")
     for part in parts:
         df = df.join(part, "sku_id", "left")
+    # What BOM shipments draw from a component is what the component itself shipped.
+    df = df.withColumn("bom_req_qty", F.when(F.col("_component"), F.abs("period_out_complete")))
     fills = {c: 0 for c in DASHBOARD_COLUMNS[7:] if c not in ("fulfilment_pct", "pending_reason")}
     df = df.fillna(fills).fillna({"fulfilment_pct": 0.0, "pending_reason": ""})
     return df.withColumn("status", _status(F.col("available_qty"), F.col("instructed_qty"),
@@ -186,14 +182,14 @@ def sku_health_dashboard(t: Tables) -> DataFrame:
 
 
 def write_sku_health_dashboard(t: Tables, out_dir: str) -> dict[str, str]:
-    """Write the full SKU table, the three worklists (sorted by partner, then
-    pending quantity descending) and the count summary. The SKU table is written
-    once and read back for the rest."""
+    """Write the full SKU table and the three worklists, each sorted by partner
+    and then by pending quantity descending, and the count summary. The SKU table
+    is written once and read back for the rest."""
     full = f"{out_dir}/skus"
-    sku_health_dashboard(t).write.parquet(full)
+    order = [F.col("biz_partner_id").asc_nulls_last(), F.col("pending_qty").desc()]
+    sku_health_dashboard(t).orderBy(*order).write.parquet(full)
     table = t.spark.read.parquet(full)
     paths = {"skus": full}
-    order = [F.col("biz_partner_id").asc_nulls_last(), F.col("pending_qty").desc()]
     for view in VIEWS[1:]:
         paths[view.lower()] = f"{out_dir}/{view.lower()}"
         table.where(_in_view(view)).orderBy(*order).write.parquet(paths[view.lower()])
@@ -239,8 +235,11 @@ def run_sku_health_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return sku_health_counts(sku_health_status(Tables(spark, base_dir)))
 
 
-def run_sku_health_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sku_health_dashboard(Tables(spark, base_dir))
+def run_sku_health_dashboard(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the SKU table, worklists and counts to ``out_dir`` (a new shared folder
+    by default) and return the written SKU table."""
+    out_dir = out_dir or shared_folder(spark, "sku_health")
+    return spark.read.parquet(write_sku_health_dashboard(Tables(spark, base_dir), out_dir)["skus"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -31,6 +31,7 @@ from shopflow.plans.bom import parent_sales_from_shipments
 from shopflow.plans.catalog import live_sku_with_partner, sku_master
 from shopflow.plans.health import delivered_quantities
 from shopflow.functions.jsontext import parse_json_text, variant_string_member
+from shopflow.sources.sinks import shared_folder
 from shopflow.sources.tables import Tables
 
 DayBound = date | str | None
@@ -65,7 +66,12 @@ def anchored_stock_ledger(t: Tables, start: DayBound = None, end: DayBound = Non
     the net of earlier days in range and closing adds the day's net. Only days
     with movements appear, and only SKUs that have a stock row.
     """
-    moves = movements(t.stock_usage, ["sku_id", "type", "delta"], start, None, tz, sku_id)
+    master = sku_master(t.sku, t.sku_group).select("sku_id", "sku_nm", "sku_code", "biz_partner_id", "composition_type")
+    usage = t.stock_usage
+    if partner_id is not None:
+        master = master.where(F.col("biz_partner_id") == F.lit(partner_id))
+        usage = usage.join(master.select("sku_id"), "sku_id", "left_semi")
+    moves = movements(usage, ["sku_id", "type", "delta"], start, None, tz, sku_id)
     daily = daily_type_sums(
         moves, ["sku_id", "dt"],
         extra=[F.sum(typed_delta("OUTGOING_COMPLETED", F.abs("delta"))).alias("_out_abs")],
@@ -73,7 +79,6 @@ def anchored_stock_ledger(t: Tables, start: DayBound = None, end: DayBound = Non
     stock = t.stock if sku_id is None else t.stock.where(F.col("sku_id") == F.lit(sku_id))
     physical = stock.groupBy("sku_id").agg(F.sum("physical_quantity").alias("_physical"))
     closing, in_range, whole = _balance_columns("sku_id", end, "_physical")
-    master = sku_master(t.sku, t.sku_group).select("sku_id", "sku_nm", "sku_code", "biz_partner_id", "composition_type")
     is_component = components(t.bundled_sku).withColumn("_component", F.lit(True))
     ledger = (
         daily.join(physical, "sku_id")
@@ -84,8 +89,6 @@ def anchored_stock_ledger(t: Tables, start: DayBound = None, end: DayBound = Non
         .join(edge_roles(t.bundled_sku), "sku_id", "left")
         .join(is_component, "sku_id", "left")
     )
-    if partner_id is not None:
-        ledger = ledger.where(F.col("biz_partner_id") == F.lit(partner_id))
     return ledger.select(
         "dt", "sku_id", "sku_nm", "sku_code", "biz_partner_id", "composition_type",
         F.coalesce("role", F.lit(SINGLE)).alias("bom_type"),
@@ -450,8 +453,11 @@ def run_chain_bounds(spark: SparkSession, base_dir: str, start: DayBound = None,
     return chain_bounds(Tables(spark, base_dir).stock_usage, start, end)
 
 
-def run_chain_stock_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return chain_stock_ledger(Tables(spark, base_dir))
+def run_chain_stock_ledger(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ledger, roll-forward, mismatches and overview to ``out_dir`` (a new
+    shared folder by default) and return the written ledger."""
+    out_dir = out_dir or shared_folder(spark, "chain_stock_ledger")
+    return write_chain_ledger_report(Tables(spark, base_dir), out_dir)["ledger"]
 
 
 def run_daily_rollforward(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -719,8 +725,6 @@ FROM inferred i LEFT JOIN live_sku l ON l.sku_id = i.sku_id
 """
 
 # The chain ledger's own reference SQL runs over the whole input.
-_WHOLE = {"start": None, "end": None}
-
 DAILY_ROLLFORWARD_SQL = "WITH ledger AS (" + CHAIN_STOCK_LEDGER_SQL + "),\n" + """
 bounds_all AS (""" + CHAIN_BOUNDS_SQL + """),
 initial AS (

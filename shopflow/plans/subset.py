@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.dates import DEFAULT_TZ, in_local_days, log_date_window
-from shopflow.functions.jsontext import parse_json_text, variant_scalar_text
+from shopflow.functions.jsontext import json_scalar_text
 from shopflow.plans.catalog import live
 from shopflow.sources.sinks import MANIFEST_SCHEMA, replace_table, shared_folder, write_table_set
 from shopflow.sources.tables import Tables
@@ -65,12 +65,21 @@ class RangeExtract:
             "id", "sku_id", "bundled_sku_id", "quantity")
 
     def adjustments(self) -> DataFrame:
-        return self.t.stock_usage.where(
-            (F.col("type") == F.lit("ADJUSTMENT_COMPLETED")) & self.in_range("created_at") & self.in_range("updated_at"))
+        """Completed stock adjustments, created and last updated in range."""
+        return self.t.records("adjustment").where(
+            (F.col("status") == F.lit("COMPLETED")) & self.in_range("created_at") & self.in_range("updated_at")
+        ).select("id", "warehouse_id", "sku_id", "type", "reason", "adjusted_quantity", "adjusting_quantity",
+                 "created_at", "updated_at")
 
     def inbound_items(self) -> DataFrame:
-        return self.t.stock_usage.where(
-            (F.col("type") == F.lit("INCOMING_COMPLETED")) & self.in_range("created_at") & self.in_range("updated_at"))
+        """Items of receipts created and completed in range, with the receipt's warehouse."""
+        receipts = self.t.records("incoming").where(
+            (F.col("status") == F.lit("COMPLETED")) & self.in_range("created_at") & self.in_range("completed_at")
+        ).select(F.col("id").alias("incoming_id"), "warehouse_id", "completed_at")
+        items = self.t.records("incoming_item").where(self.in_range("created_at"))
+        return items.drop("warehouse_id", "completed_at").join(receipts, "incoming_id").select(
+            "id", "incoming_id", "warehouse_id", "completed_at", "sku_id", "requested_quantity", "incoming_quantity",
+            "damaged_quantity", "missing_quantity", "sale_type", "created_at", "updated_at")
 
     # outbound ---------------------------------------------------------
     def outgoing(self) -> DataFrame:
@@ -89,11 +98,10 @@ class RangeExtract:
     def delivery_items(self) -> DataFrame:
         ids = self.deliveries().select(F.col("id").alias("delivery_id"))
         items = self.t.delivery_item.where(self.in_range("created_at")).join(ids, "delivery_id", "left_semi")
-        parsed = parse_json_text("item_info")
         return items.select(
             *self.t.delivery_item.columns,
-            variant_scalar_text(parsed, "name").alias("item_name"),
-            variant_scalar_text(parsed, "optionName").alias("option_name"),
+            json_scalar_text("item_info", "name").alias("item_name"),
+            json_scalar_text("item_info", "optionName").alias("option_name"),
         )
 
     # orders -----------------------------------------------------------
@@ -159,7 +167,7 @@ def subset_row_counts(extract: RangeExtract, sku_start: DayBound = None, paralle
         try:
             return (name, builders[name]().count(), None)
         except Exception as exc:  # reported per table
-            return (name, None, f"{type(exc).__name__}: {exc}".splitlines()[0][:1000])
+            return (name, None, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(one, list(builders)))
@@ -174,13 +182,10 @@ def stock_sample_extract(extract: RangeExtract, out_dir: str) -> DataFrame:
     return write_table_set(extract.t.spark, extract.tables(), out_dir)
 
 
-def bom_extract_refresh(extract: RangeExtract, out_dir: str | None = None) -> DataFrame:
-    """Recompute the BOM edges of a range extract; when ``out_dir`` is given,
-    replace only its ``bundled_sku`` table."""
-    edges = extract.bundled_sku()
-    if out_dir is None:
-        return edges
-    replace_table(edges, out_dir, "bundled_sku")
+def bom_extract_refresh(extract: RangeExtract, out_dir: str) -> DataFrame:
+    """Recompute the BOM edges of the range extract in ``out_dir``, replace only
+    its ``bundled_sku`` table and return it."""
+    replace_table(extract.bundled_sku(), out_dir, "bundled_sku")
     return extract.t.spark.read.parquet(f"{out_dir}/bundled_sku")
 
 
@@ -239,8 +244,10 @@ def run_subset_inbound_items(spark, base_dir, start=None, end=None):
     return _extract(spark, base_dir, start, end).inbound_items()
 
 
-def run_bom_extract_refresh(spark, base_dir, start=None, end=None):
-    return bom_extract_refresh(_extract(spark, base_dir, start, end))
+def run_bom_extract_refresh(spark, base_dir, start=None, end=None, out_dir=None):
+    """Refresh the extract in ``out_dir``; by default a new one that holds nothing else."""
+    out_dir = out_dir or shared_folder(spark, "bom_extract_refresh")
+    return bom_extract_refresh(_extract(spark, base_dir, start, end), out_dir)
 
 
 def run_subset_row_counts(spark, base_dir, start=None, end=None, sku_start=None):
@@ -297,10 +304,17 @@ SUBSET_ORDER_LINES_SQL = (
 BOM_EXTRACT_REFRESH_SQL = (
     "SELECT id, sku_id, bundled_sku_id, quantity FROM bundled_sku WHERE sku_id IN (" + _MOVED
     + ") OR bundled_sku_id IN (" + _MOVED + ")")
-SUBSET_ADJUSTMENTS_SQL = ("SELECT * FROM stock_usage WHERE type = 'ADJUSTMENT_COMPLETED' AND "
-                          + _in_range("created_at") + " AND " + _in_range("updated_at"))
-SUBSET_INBOUND_ITEMS_SQL = ("SELECT * FROM stock_usage WHERE type = 'INCOMING_COMPLETED' AND "
-                            + _in_range("created_at") + " AND " + _in_range("updated_at"))
+SUBSET_ADJUSTMENTS_SQL = (
+    "SELECT id, warehouse_id, sku_id, type, reason, adjusted_quantity, adjusting_quantity, created_at, updated_at "
+    "FROM office_record WHERE kind = 'adjustment' AND status = 'COMPLETED' AND "
+    + _in_range("created_at") + " AND " + _in_range("updated_at"))
+
+SUBSET_INBOUND_ITEMS_SQL = (
+    "SELECT i.id, i.incoming_id, r.warehouse_id, r.completed_at, i.sku_id, i.requested_quantity, i.incoming_quantity, "
+    "i.damaged_quantity, i.missing_quantity, i.sale_type, i.created_at, i.updated_at FROM office_record i JOIN "
+    "(SELECT id, warehouse_id, completed_at FROM office_record WHERE kind = 'incoming' AND status = 'COMPLETED' AND "
+    + _in_range("created_at") + " AND " + _in_range("completed_at") + ") r ON r.id = i.incoming_id "
+    "WHERE i.kind = 'incoming_item' AND " + _in_range("i.created_at"))
 
 _EXTRACT_COUNTS = (
     ("stock_usage", SUBSET_STOCK_USAGE_SQL), ("stock", SUBSET_STOCK_SQL), ("outgoing", SUBSET_OUTGOING_SQL),

@@ -1,10 +1,8 @@
 """Weekly product trends: top products, KPIs, search-interest trends, recent
 news and community posts, brought together in one brief per product.
 
-Search interest, news and posts are landed tables (``keyword, period, ratio``;
-``keyword, position, title, description, originallink, link, pubDate``;
-``keyword, position, title, link, cafename, postdate``), so per-product lookups
-become joins and per-keyword window ranks instead of one call per product.
+The weekly product export, search interest, news and posts are landed tables, so
+per-product lookups are joins and per-keyword ranks.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.dates import DEFAULT_TZ, as_date, in_local_days, local_day
+from shopflow.functions.dates import as_date
 from shopflow.sources.tables import Tables
 
 # Weights of the weekly score: visitors and buyers.
@@ -22,7 +20,6 @@ VISITOR_WEIGHT, BUYER_WEIGHT = 0.4, 0.6
 TOP_N = 5
 GMV_UNIT = 10_000  # GMV is reported in units of ten thousand won
 TREND_THRESHOLD = 5.0  # percent change beyond which a trend is UP or DOWN
-NEWS_FETCHED = 20  # articles looked at per keyword, newest first
 
 # Search-keyword clean-up of a product name, applied in order (case-insensitive,
 # Unicode white space): a one-letter version marker such as " A ver.", then a
@@ -56,38 +53,11 @@ def core_keywords(sku: DataFrame) -> DataFrame:
     return sku.select(F.col("id").alias("sku_id"), "name", core_keyword(F.col("name")).alias("keyword"))
 
 
-def weekly_product_export(t: Tables, as_of: date | str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Per SKU over the seven days to ``as_of``: visitors (users who started an
-    order with it, any status), buyers and orders (completed in the week), and
-    GMV of the completed, live lines, with the SKU name and its group's name."""
-    day = as_date(as_of)
-    lo = day - timedelta(days=6)
-    started = t.order_header.where(in_local_days("created_at", lo, day, tz)).select(
-        F.col("id").alias("order_id"), "user_id")
-    done = t.order_header.where((F.col("status") == F.lit("COMPLETED")) & in_local_days("completed_at", lo, day, tz)
-                                ).select(F.col("id").alias("order_id"), "user_id")
-    bundles = t.order_bundle.select(F.col("id").alias("order_bundle_id"), "order_id")
-    lines = t.order_line.join(bundles, "order_bundle_id")
-    visitors = lines.join(started, "order_id").groupBy("sku_id").agg(F.count_distinct("user_id").alias("visitor_cnt"))
-    bought = lines.where(F.col("deleted_at").isNull()).join(done, "order_id").groupBy("sku_id").agg(
-        F.count_distinct("user_id").alias("buyer_cnt"), F.count_distinct("order_id").alias("order_cnt"),
-        F.sum(F.coalesce("base_currency_amount", F.lit(0))).alias("gmv"))
-    groups = t.sku_group.select(F.col("id").alias("sku_group_id"),
-                                F.coalesce("code_name", "code").alias("artist_name"))
-    names = t.sku.select(F.col("id").alias("sku_id"), F.col("name").alias("product_name"), "sku_group_id").join(
-        groups, "sku_group_id", "left")
-    z = F.lit(0)
-    return visitors.join(bought, "sku_id", "full_outer").join(names, "sku_id").select(
-        "sku_id", "product_name", "artist_name", F.coalesce("visitor_cnt", z).alias("visitor_cnt"),
-        F.coalesce("buyer_cnt", z).alias("buyer_cnt"), F.coalesce("order_cnt", z).alias("order_cnt"),
-        F.coalesce("gmv", z).alias("gmv"))
-
-
 def top_products_weighted(products: DataFrame, n: int = TOP_N, visitor_weight: float = VISITOR_WEIGHT,
                           buyer_weight: float = BUYER_WEIGHT) -> DataFrame:
     """Top ``n`` by ``visitor_weight·visitors + buyer_weight·buyers``, names
     trimmed and GMV truncated; ties go to the lower product name."""
-    score = F.lit(visitor_weight) * F.col("visitor_cnt") + F.lit(buyer_weight) * F.col("buyer_cnt")
+    score = F.lit(visitor_weight) * F.coalesce("visitor_cnt", F.lit(0)) + F.lit(buyer_weight) * F.col("buyer_cnt")
     named = products.select(
         strip_text(F.col("product_name")).alias("product_name"), strip_text(F.col("artist_name")).alias("artist_name"),
         "visitor_cnt", "buyer_cnt", "order_cnt", F.col("gmv").cast("double").cast("bigint").alias("gmv"),
@@ -109,7 +79,7 @@ def product_kpis(products: DataFrame) -> DataFrame:
 
 
 def _window_avg(start: date, end: date) -> Column:
-    inside = F.col("period").between(F.lit(start), F.lit(end))
+    inside = F.col("day").between(F.lit(start), F.lit(end))
     return F.coalesce(F.bround(F.avg(F.when(inside, F.col("ratio"))), 1), F.lit(0.0))
 
 
@@ -129,17 +99,13 @@ def week_over_week(trend: DataFrame, start: date | str, end: date | str) -> Data
 
 def dual_trend(products: DataFrame, trend: DataFrame, start: date | str, end: date | str) -> DataFrame:
     """Week-over-week interest for each product's core keyword and its artist."""
-    wow = week_over_week(trend, start, end)
-
-    def side(prefix: str) -> DataFrame:
-        return wow.select(F.col("keyword").alias(f"_{prefix}_kw"),
-                          *[F.col(c).alias(f"{prefix}_{c}") for c in ("this_avg", "prev_avg", "change_pct",
-                                                                       "direction")])
-
-    keyed = products.withColumn("kw_product", core_keyword(F.col("product_name")))
-    prod, art = side("product"), side("artist")
-    return (keyed.join(prod, keyed.kw_product == prod._product_kw, "left")
-            .join(art, keyed.artist_name == art._artist_kw, "left").drop("_product_kw", "_artist_kw"))
+    measures = ("this_avg", "prev_avg", "change_pct", "direction")
+    found = week_over_week(trend, start, end)
+    keyed = products.withColumn("keyword", core_keyword(F.col("product_name")))
+    for key, prefix in (("keyword", "product"), ("artist_name", "artist")):
+        side = found.select(F.col("keyword").alias(key), *[F.col(m).alias(f"{prefix}_{m}") for m in measures])
+        keyed = keyed.join(side, key, "left")
+    return keyed.select(*products.columns, "keyword", *[f"{p}_{m}" for p in ("product", "artist") for m in measures])
 
 
 def clean_text(c: Column) -> Column:
@@ -154,104 +120,132 @@ def mail_date(text: Column) -> Column:
     return F.to_date(F.try_to_timestamp(F.substring(text, 6, 11), F.lit("dd MMM yyyy")))
 
 
-def clean_articles(items: DataFrame) -> DataFrame:
+def clean_articles(news: DataFrame) -> DataFrame:
     """News search results with markup removed, the original link preferred
     and a parsed publication day."""
-    return items.select(
-        "keyword", "position", clean_text(F.coalesce("title", F.lit(""))).alias("title"),
+    return news.select(
+        "id", "keyword", clean_text(F.coalesce("title", F.lit(""))).alias("title"),
         clean_text(F.coalesce("description", F.lit(""))).alias("description"),
         F.coalesce(F.nullif("originallink", F.lit("")), F.coalesce("link", F.lit(""))).alias("link"),
-        mail_date(F.col("pubDate")).alias("pub_date"))
+        mail_date(F.col("pub_date")).alias("pub_date"))
 
 
 def recent_news(articles: DataFrame, start: date | str, end: date | str, n: int = TOP_N) -> DataFrame:
-    """Of each keyword's newest twenty cleaned articles, the first ``n`` in
-    range; only when none is in range, the newest ``n``."""
-    newest = Window.partitionBy("keyword").orderBy(F.col("pub_date").desc_nulls_last(), F.col("position"))
-    top = articles.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= NEWS_FETCHED)
-    inside = F.col("pub_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
-    top = top.withColumn("_in", F.coalesce(inside, F.lit(False)))
-    top = top.withColumn("_any", F.max(F.col("_in").cast("int")).over(Window.partitionBy("keyword")) == 1)
-    kept = top.where(F.col("_in") | ~F.col("_any"))
-    ordered = Window.partitionBy("keyword").orderBy("_rn")
-    return kept.withColumn("rank", F.row_number().over(ordered)).where(F.col("rank") <= n).select(
-        "keyword", "rank", "title", "description", "link", "pub_date", F.col("_in").alias("in_range"))
+    """Each keyword's newest ``n`` articles in range; if it has none there, its
+    newest ``n`` of all. Equal days go by id. One rank serves both cases: articles
+    in range come first, and others only count where no such article leads."""
+    inside = F.coalesce(F.col("pub_date").between(F.lit(as_date(start)), F.lit(as_date(end))), F.lit(False))
+    newest = Window.partitionBy("keyword").orderBy(F.desc("in_range"), F.desc_nulls_last("pub_date"), "id")
+    top = articles.withColumn("in_range", inside).withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= n)
+    leading = F.max("in_range").over(Window.partitionBy("keyword"))
+    return top.withColumn("leading", leading).where("in_range or not leading").select(
+        "keyword", "rank", "title", "description", "link", "pub_date", "in_range")
 
 
 def recent_posts(posts: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Newest ``n`` community posts per keyword, titles cleaned; the date is
-    parsed when it can be, else its first eight characters, else blank."""
-    fallback = F.col("pubDate") if "pubDate" in posts.columns else F.lit(None).cast("string")
-    stamp = F.coalesce(F.nullif("postdate", F.lit("")), fallback, F.lit(""))
-    parsed = mail_date(stamp)
-    shown = F.when(parsed.isNotNull(), F.date_format(parsed, "yyyy-MM-dd")).when(
-        F.length(stamp) >= 8, F.substring(stamp, 1, 8)).otherwise(F.lit(""))
-    ordered = Window.partitionBy("keyword").orderBy("position")
-    return posts.withColumn("rank", F.row_number().over(ordered)).where(F.col("rank") <= n).select(
-        "keyword", "rank", clean_text(F.coalesce("title", F.lit(""))).alias("title"),
-        F.coalesce("link", F.lit("")).alias("link"), F.coalesce("cafename", F.lit("")).alias("cafe"),
-        shown.alias("date"))
+    """Each keyword's newest ``n`` community posts, titles cleaned. Days are read
+    from ``20260103`` and mail-style stamps; posts with other stamps come last and
+    show the stamp's first eight characters, or nothing if it is shorter."""
+    stamp = F.coalesce("post_date", F.lit(""))
+    day = F.coalesce(F.try_to_date(stamp, "yyyyMMdd"), mail_date(stamp))
+    shown = F.coalesce(F.date_format(day, "yyyy-MM-dd"), F.when(F.length(stamp) >= 8, F.substring(stamp, 1, 8)), F.lit(""))
+    newest = Window.partitionBy("keyword").orderBy(F.desc_nulls_last("day"), "id")
+    return posts.withColumn("day", day).withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= n).select(
+        "keyword", "rank", clean_text(F.coalesce("title", F.lit(""))).alias("title"), F.coalesce("link", F.lit("")).alias("link"),
+        F.coalesce("club_name", F.lit("")).alias("club"), shown.alias("date"))
 
 
 def normalised_series(trend: DataFrame, start: date | str, end: date | str) -> DataFrame:
     """Per keyword, the in-range series scaled to unit width and height:
     ``x = index / max(count - 1, 1)``, ``y`` min-max scaled (range 1 when flat)."""
-    inside = trend.where(F.col("period").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    inside = trend.where(F.col("day").between(F.lit(as_date(start)), F.lit(as_date(end))))
     by_kw = Window.partitionBy("keyword")
-    idx = F.row_number().over(by_kw.orderBy("period")) - 1
+    idx = F.row_number().over(by_kw.orderBy("day")) - 1
     lo, hi = F.min("ratio").over(by_kw), F.max("ratio").over(by_kw)
     span = F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo)
     width = F.greatest(F.count(F.lit(1)).over(by_kw) - 1, F.lit(1))
-    return inside.select("keyword", "period", "ratio", (idx / width).alias("x"),
+    return inside.select("keyword", "day", "ratio", (idx / width).alias("x"),
                          ((F.col("ratio") - lo) / span).alias("y"))
 
 
-def trend_payload_rows(payloads: DataFrame, column: str = "payload") -> DataFrame:
-    """Landed search-trend responses (``{"results": [{"title", "keywords",
-    "data": [{"period", "ratio"}]}]}``) as ``keyword, period, ratio`` rows; the
-    keyword is the group title."""
-    schema = ("struct<results: array<struct<title: string, keywords: array<string>, "
-              "data: array<struct<period: string, ratio: double>>>>>")
-    parsed = payloads.select(F.from_json(F.col(column), schema).alias("p"))
-    groups = parsed.select(F.explode("p.results").alias("r"))
-    points = groups.select(F.col("r.title").alias("keyword"), F.explode("r.data").alias("d"))
-    return points.select("keyword", F.to_date("d.period").alias("period"), F.col("d.ratio").alias("ratio"))
-
-
 def weekly_brief(top: DataFrame, trend: DataFrame, articles: DataFrame, posts: DataFrame,
                  start: date | str, end: date | str, n: int = TOP_N) -> DataFrame:
     """One ranked row per top product: KPIs, product and artist trends, and
-    the product's recent news and posts as ordered arrays."""
-    kpis = product_kpis(top)
-    trends = dual_trend(kpis, trend, start, end)
-    news = recent_news(articles, start, end, n).groupBy("keyword").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "title", "description", "link", "pub_date"))).alias("news"))
-    cafe = recent_posts(posts, n).groupBy("keyword").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "title", "link", "cafe", "date"))).alias("posts"))
-    return (trends.join(news.withColumnRenamed("keyword", "kw_product"), "kw_product", "left")
-            .join(cafe.withColumnRenamed("keyword", "kw_product"), "kw_product", "left").orderBy("rank"))
+    the product's recent news and posts as ordered arrays, empty if there are none."""
+    brief = dual_trend(product_kpis(top), trend, start, end)
+    wanted = brief.select("keyword").distinct()
+    found = {"news": recent_news(articles.join(wanted, "keyword", "left_semi"), start, end, n),
+             "posts": recent_posts(posts.join(wanted, "keyword", "left_semi"), n)}
+    for name, rows in found.items():
+        listed = F.array_sort(F.collect_list(F.struct(*[c for c in rows.columns if c != "keyword"])))
+        brief = brief.join(rows.groupBy("keyword").agg(listed.alias(name)), "keyword", "left")
+        brief = brief.withColumn(name, F.coalesce(name, F.array().cast(brief.schema[name].dataType)))
+    return brief.orderBy("rank")
+
+
+def newest_export(t: Tables) -> tuple[DataFrame, date]:
+    """The newest weekly product export and the Monday its week starts on."""
+    exports = t.records("weekly_product")
+    week = exports.agg(F.max("week_start")).first()[0]
+    return exports.where(F.col("week_start") == F.lit(week)).select(
+        "product_name", "artist_name", "visitor_cnt", "buyer_cnt", "order_cnt", "gmv"), week
 
 
-def latest_order_day(order_header: DataFrame, tz: str = DEFAULT_TZ) -> date | None:
-    """Newest business day with an order."""
-    return order_header.agg(F.max(local_day("created_at", tz))).first()[0]
+# ---------------------------------------------------------------- jobs
 
 
-# ---------------------------------------------------------------- jobs
+def _week(t: Tables) -> tuple[date, date]:
+    """First and last day of the newest exported week."""
+    start = newest_export(t)[1]
+    return start, start + timedelta(days=6)
 
 
 def run_core_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return core_keywords(Tables(spark, base_dir).sku)
 
 
-def run_top_products_weighted(spark: SparkSession, base_dir: str, as_of=None, n: int = TOP_N) -> DataFrame:
+def run_top_products_weighted(spark: SparkSession, base_dir: str, n: int = TOP_N) -> DataFrame:
+    return top_products_weighted(newest_export(Tables(spark, base_dir))[0], int(n))
+
+
+def run_product_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPIs of every product in every weekly export."""
+    return product_kpis(Tables(spark, base_dir).records("weekly_product").select(
+        "week_start", "product_name", "artist_name", "visitor_cnt", "buyer_cnt", "order_cnt", "gmv"))
+
+
+def run_week_over_week(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return top_products_weighted(weekly_product_export(t, as_of or latest_order_day(t.order_header)), n)
+    return week_over_week(t.records("search_trend"), *_week(t))
 
 
-def run_product_kpis(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def run_dual_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return product_kpis(weekly_product_export(t, as_of or latest_order_day(t.order_header)))
+    return dual_trend(top_products_weighted(newest_export(t)[0]), t.records("search_trend"), *_week(t))
+
+
+def run_clean_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clean_articles(Tables(spark, base_dir).records("news"))
+
+
+def run_recent_news(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return recent_news(clean_articles(t.records("news")), *_week(t))
+
+
+def run_recent_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recent_posts(Tables(spark, base_dir).records("posts"))
+
+
+def run_normalised_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return normalised_series(t.records("search_trend"), *_week(t))
+
+
+def run_weekly_product_brief(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return weekly_brief(top_products_weighted(newest_export(t)[0]), t.records("search_trend"),
+                        clean_articles(t.records("news")), t.records("posts"), *_week(t))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -273,64 +267,3 @@ SELECT id AS sku_id, name,
        THEN array_to_string(regexp_split_to_array(s, 'WS+')[1:3], ' ') ELSE s END AS keyword
 FROM s2
 """.replace("WS", _WS.replace("{", "{{").replace("}", "}}"))
-
-_WEEKLY_EXPORT = """
-as_of AS (SELECT MAX(CAST(created_at + INTERVAL {tz_hours} HOUR AS DATE)) AS d FROM order_header),
-started AS (
-  SELECT id AS order_id, user_id FROM order_header
-  WHERE CAST(created_at + INTERVAL {tz_hours} HOUR AS DATE)
-        BETWEEN (SELECT d FROM as_of) - INTERVAL 6 DAY AND (SELECT d FROM as_of)
-),
-done AS (
-  SELECT id AS order_id, user_id FROM order_header
-  WHERE status = 'COMPLETED' AND CAST(completed_at + INTERVAL {tz_hours} HOUR AS DATE)
-        BETWEEN (SELECT d FROM as_of) - INTERVAL 6 DAY AND (SELECT d FROM as_of)
-),
-lines AS (SELECT l.*, b.order_id FROM order_line l JOIN order_bundle b ON b.id = l.order_bundle_id),
-visitors AS (
-  SELECT l.sku_id, COUNT(DISTINCT s.user_id) AS visitor_cnt FROM lines l JOIN started s ON s.order_id = l.order_id
-  GROUP BY l.sku_id
-),
-bought AS (
-  SELECT l.sku_id, COUNT(DISTINCT d.user_id) AS buyer_cnt, COUNT(DISTINCT d.order_id) AS order_cnt,
-    SUM(COALESCE(l.base_currency_amount, 0)) AS gmv
-  FROM lines l JOIN done d ON d.order_id = l.order_id WHERE l.deleted_at IS NULL GROUP BY l.sku_id
-),
-names AS (
-  SELECT s.id AS sku_id, s.name AS product_name, COALESCE(g.code_name, g.code) AS artist_name
-  FROM sku s LEFT JOIN sku_group g ON g.id = s.sku_group_id
-),
-export AS (
-  SELECT n.sku_id, n.product_name, n.artist_name, COALESCE(v.visitor_cnt, 0) AS visitor_cnt,
-    COALESCE(b.buyer_cnt, 0) AS buyer_cnt, COALESCE(b.order_cnt, 0) AS order_cnt, COALESCE(b.gmv, 0) AS gmv
-  FROM visitors v FULL OUTER JOIN bought b ON b.sku_id = v.sku_id
-  JOIN names n ON n.sku_id = COALESCE(v.sku_id, b.sku_id)
-)"""
-
-# Percent to one decimal, half to even, in exact integer arithmetic.
-PRODUCT_KPIS_SQL = "WITH" + _WEEKLY_EXPORT + """,
-tenths AS (SELECT *, (buyer_cnt * 1000) // NULLIF(visitor_cnt, 0) AS q, (buyer_cnt * 1000) % NULLIF(visitor_cnt, 0) AS r
-           FROM export)
-SELECT sku_id, product_name, artist_name, visitor_cnt, buyer_cnt, order_cnt, gmv,
-  CASE WHEN visitor_cnt > 0
-       THEN (q + CASE WHEN 2 * r > visitor_cnt THEN 1 WHEN 2 * r = visitor_cnt THEN q % 2 ELSE 0 END) / 10.0
-       ELSE 0.0 END AS conversion_pct,
-  CAST(floor(gmv / 10000) AS BIGINT) AS gmv_10k
-FROM tenths
-"""
-
-TOP_PRODUCTS_WEIGHTED_SQL = ("WITH" + _WEEKLY_EXPORT + """,
-named AS (
-  SELECT regexp_replace(product_name, '^WS+|WS+$', '', 'g') AS product_name,
-    regexp_replace(artist_name, '^WS+|WS+$', '', 'g') AS artist_name, visitor_cnt, buyer_cnt, order_cnt,
-    CAST(trunc(CAST(gmv AS DOUBLE)) AS BIGINT) AS gmv,
-    CAST(0.4 AS DOUBLE) * visitor_cnt + CAST(0.6 AS DOUBLE) * buyer_cnt AS score
-  FROM export
-),
-ranked AS (
-  SELECT row_number() OVER (ORDER BY score DESC, product_name, artist_name, visitor_cnt, buyer_cnt, order_cnt, gmv)
-    AS rank, *
-  FROM named
-)
-SELECT rank, product_name, artist_name, visitor_cnt, buyer_cnt, order_cnt, gmv, score FROM ranked WHERE rank <= {n}
-""").replace("WS", _WS.replace("{", "{{").replace("}", "}}"))

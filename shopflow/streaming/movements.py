@@ -29,10 +29,13 @@ DAILY_KEYS = ("dt", "sku_id")
 STOCK_KEYS = ("stock_id",)
 
 
-def movement_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The movement log as a stream of Parquet files with the declared schema."""
-    return (spark.readStream.schema(SCHEMAS["stock_usage"]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def movement_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The movement log as a stream of Parquet files with the declared schema. A
+    batch takes all files that have landed, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(SCHEMAS["stock_usage"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def daily_movement_rollup(stream: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -77,7 +80,7 @@ def _source(spark: SparkSession, base_dir: str) -> str:
 
 
 def maintain_daily_movements(spark: SparkSession, source: str, out_dir: str, tz: str = DEFAULT_TZ,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Process the movement files available under ``source`` into
     ``out_dir/daily`` (state in ``out_dir/checkpoint``) and return the table."""
     _prefer_rocksdb(spark)
@@ -86,7 +89,7 @@ def maintain_daily_movements(spark: SparkSession, source: str, out_dir: str, tz:
     return current_rows(spark, f"{out_dir}/daily", DAILY_KEYS).select(*DAILY_KEYS, *TYPE_COLUMNS, "net_delta")
 
 
-def maintain_stock_positions(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def maintain_stock_positions(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Process the movement files under ``source`` into ``out_dir/stocks``."""
     _prefer_rocksdb(spark)
     rollup = stock_position_rollup(movement_stream(spark, source, files_per_batch))

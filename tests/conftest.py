@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "sku_group", "sku", "bundled_sku", "stock", "stock_usage", "order_header", "order_bundle",
     "order_line", "outgoing", "outgoing_item", "delivery", "delivery_item",
+    "sales_record", "shop_record", "office_record", "landed_record",
 )
 
 

@@ -66,6 +66,14 @@ def test_refresh_replaces_only_the_bom_table(spark, sf_dir):
     assert before == {n: _listing(os.path.join(out, n)) for n in before}
 
 
+def test_a_partly_copied_table_is_written_anew(spark, sf_dir):
+    ex = RangeExtract(Tables(spark, sf_dir), *WEEK)
+    out = tempfile.mkdtemp(prefix="extract-")
+    ex.deliveries().limit(1).write.parquet(f"{out}/delivery")  # under its final name, but without a completion marker
+    manifest = {r.table_name: r.row_count for r in stock_sample_extract(ex, out).collect()}
+    assert manifest["delivery"] == ex.deliveries().count() == spark.read.parquet(f"{out}/delivery").count() > 1
+
+
 def test_row_counts_use_the_stricter_sku_rule_and_isolate_failures(spark, sf_dir):
     ex = RangeExtract(Tables(spark, sf_dir), *WEEK)
     counts = {r.table_name: (r.row_count, r.error) for r in subset_row_counts(ex, "2025-01-01").collect()}

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopflow.operators.chain import chain_bounds_per_group
-from shopflow.plans import ledger
+from shopflow.plans import ledger, sales
 from shopflow.sources.tables import Tables
 from tests.rows import normalise
 
@@ -99,12 +99,10 @@ def test_daily_movements_range_is_union_of_days(spark, sf_dir):
 
 
 def test_results_ignore_row_order(spark, sf_dir):
-    from shopflow.plans import sales
-
     t = Tables(spark, sf_dir)
     shuffled = t
     for name in ("stock_usage", "order_line", "delivery_item", "outgoing_item"):
         shuffled = shuffled.with_table(name, t[name].repartition(7, F.rand(seed=3)))
     for build in (ledger.chain_stock_ledger, ledger.anchored_stock_ledger, ledger.first_last_stock_ledger,
-                  sales.product_dim):
+                  sales.sales_mart):
         assert normalise(build(t).collect()) == normalise(build(shuffled).collect()), build.__name__

@@ -1,37 +1,31 @@
-"""Sales pipelines: reference SQL, the union-of-days law, and mart markers."""
+"""Sales pipelines: reference SQL, the union-of-days law, and a mart, its gaps and
+its summaries worked out by hand."""
 
 from __future__ import annotations
 
+import tempfile
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.plans import sales
+from shopflow.plans import fulfilment, sales, sellers
 from shopflow.plans.sqltext import render_sql
 from shopflow.sources.tables import Tables
+from shopflow.sources.versioned import append_partitions, latest_partitions
+from tests.made import at, made_tables
 from tests.rows import assert_same_rows, normalise
 
 CASES = [
-    ("order_fx_rates", lambda s, d, **p: sales.run_order_fx_rates(s, d, **p), sales.ORDER_FX_RATES_SQL, {}),
-    ("order_fx_rates_feb", lambda s, d, **p: sales.run_order_fx_rates(s, d, **p), sales.ORDER_FX_RATES_SQL,
-     {"start": "2026-02-01", "end": "2026-02-28"}),
-    ("order_lines_daily", lambda s, d, **p: sales.run_order_lines_daily(s, d, **p), sales.ORDER_LINES_DAILY_SQL, {}),
-    ("settled_payments", lambda s, d, **p: sales.run_settled_payments(s, d, **p), sales.SETTLED_PAYMENTS_SQL, {}),
-    ("settled_payments_feb", lambda s, d, **p: sales.run_settled_payments(s, d, **p), sales.SETTLED_PAYMENTS_SQL,
-     {"start": "2026-02-01", "end": "2026-02-28"}),
-    ("artist_partners", lambda s, d, **p: sales.run_artist_partners(s, d), sales.ARTIST_PARTNERS_SQL, {}),
-    ("sales_mart", lambda s, d, **p: sales.run_sales_mart(s, d, **p), sales.SALES_MART_SQL, {}),
-    ("line_claims", lambda s, d, **p: sales.run_line_claims(s, d), sales.LINE_CLAIMS_SQL, {}),
-    ("refunds_in_krw", lambda s, d, **p: sales.run_refunds_in_krw(s, d), sales.REFUNDS_IN_KRW_SQL, {}),
-    ("product_dim", lambda s, d, **p: sales.run_product_dim(s, d, **p), sales.PRODUCT_DIM_SQL, {}),
-    ("product_dim_feb", lambda s, d, **p: sales.run_product_dim(s, d, **p), sales.PRODUCT_DIM_SQL,
-     {"start": "2026-02-01", "end": "2026-02-28"}),
-    ("daily_sales_summary", lambda s, d, **p: sales.run_daily_sales_summary(s, d), sales.DAILY_SALES_SUMMARY_SQL, {}),
-    ("daily_sales_summary_by_partner", lambda s, d, **p: sales.run_daily_sales_summary_by_partner(s, d),
-     sales.DAILY_SALES_SUMMARY_BY_PARTNER_SQL, {"exclude_partner": 6}),
-    ("order_lines_daily_day", lambda s, d, **p: sales.run_order_lines_daily(s, d, **p), sales.ORDER_LINES_DAILY_SQL,
+    ("order_fx_rates", sales.run_order_fx_rates, sales.ORDER_FX_RATES_SQL, {}),
+    ("order_fx_rates_feb", sales.run_order_fx_rates, sales.ORDER_FX_RATES_SQL, {"start": "2026-02-01", "end": "2026-02-28"}),
+    ("order_lines_daily", sales.run_order_lines_daily, sales.ORDER_LINES_DAILY_SQL, {}),
+    ("order_lines_daily_day", sales.run_order_lines_daily, sales.ORDER_LINES_DAILY_SQL,
      {"start": "2026-03-01", "end": "2026-03-01"}),
+    ("order_fulfilment_trace", fulfilment.run_order_fulfilment_trace, fulfilment.ORDER_FULFILMENT_TRACE_SQL, {}),
+    ("order_fulfilment_trace_feb", fulfilment.run_order_fulfilment_trace, fulfilment.ORDER_FULFILMENT_TRACE_SQL,
+     {"start": "2026-02-01", "end": "2026-02-28"}),
 ]
 
 
@@ -50,26 +44,12 @@ def test_top_products_matches_sql(spark, duck_cache, sf_dir, as_of, n):
     assert_same_rows(got, rel.fetchall(), [d[0] for d in rel.description])
 
 
-def test_order_lines_range_is_union_of_days(spark, sf_dir):
+@pytest.mark.parametrize("pipeline", [sales.order_lines_daily, sales.settled_payments, sales.sales_mart, sales.sales_mart_gaps])
+def test_a_range_is_the_union_of_its_days(spark, sf_dir, pipeline):
     t = Tables(spark, sf_dir)
-    start = date(2026, 2, 10)
-    days = [start + timedelta(days=i) for i in range(4)]
-    whole = sales.order_lines_daily(t, days[0], days[-1]).collect()
-    parts = [r for d in days for r in sales.order_lines_daily(t, d, d).collect()]
-    assert normalise(whole) == normalise(parts)
-
-
-def test_mart_markers_count_each_order_and_bundle_once(spark, sf_dir):
-    mart = sales.sales_mart(Tables(spark, sf_dir))
-    per_order = mart.groupBy("order_id").agg(F.sum((F.col("amt_rk") == 1).cast("int")).alias("a"))
-    per_bundle = mart.groupBy("order_bundle_id").agg(F.sum((F.col("delivery_rk") == 1).cast("int")).alias("b"))
-    assert per_order.where("a != 1").count() == 0
-    assert per_bundle.where("b != 1").count() == 0
-    summary = sales.daily_sales_summary(mart).collect()
-    gross = sum(r.tot_pay_amt for r in summary)
-    orders = sales.order_fx_rates(Tables(spark, sf_dir).order_header)
-    in_mart = orders.join(mart.select("order_id").distinct(), "order_id", "left_semi")
-    assert gross == in_mart.agg(F.sum("krw_amount")).first()[0]
+    days = [date(2026, 2, 10) + timedelta(days=i) for i in range(3)]
+    whole = pipeline(t, days[0], days[-1]).collect()
+    assert whole and normalise(whole) == normalise([r for d in days for r in pipeline(t, d, d).collect()])
 
 
 def test_exchange_rate_parsing(spark):
@@ -81,43 +61,113 @@ def test_exchange_rate_parsing(spark):
     assert got == [905.12, None, 1377.40, 1.0, None, None]
 
 
-def test_project_contracts_unnest_and_look_up(spark):
-    # Made-up contract projects and contracts.
-    projects = spark.createDataFrame([
-        (1, "Tour", 3, ['{"contractId": 7}', '{"contractId": 8}', '{"contractId": 7}']),
-        (2, "Album", 4, []),
-        (3, "Goods", 4, ['{"contractId": "x"}', '{"other": 1}']),
-    ], "_id long, name string, bizpartnerid long, subprojects array<string>")
-    contracts = spark.createDataFrame([(7, "DP"), (8, "LI")], "_id long, businessmodeltype string")
-    got = sorted(tuple(r) for r in sales.project_contracts(projects, contracts).collect())
-    assert got == [(1, "Tour", 3, 7, "DP"), (1, "Tour", 3, 8, "LI"), (3, "Goods", 4, None, None)]
-
-
-def test_line_coupons_pick_the_language_entry(spark):
-    # Made-up coupon discounts with multilingual names.
-    i18n = ('{"results": [{"lang": [{"type": "EN", "text": "Spring"}, {"type": "KO", "text": "봄"}]}, '
-            '{"lang": [{"type": "KO", "text": "ignored"}]}]}')
-    rows = [(11, 100, "FIXED_AMOUNT_DISCOUNT", "PRODUCT_COUPON", 1500.5, 1500.5, None, None, 10000.0, i18n),
-            (12, 101, "FIXED_RATE_DISCOUNT", "CHECKOUT_COUPON", 2.5, None, 10.0, 5000.0, None, i18n),
-            (13, 102, "OTHER", "OTHER", 1.0, 1.0, 1.0, 1.0, 1.0, '{"results": []}')]
-    schema = ("coupon_policy_id long, order_line_id long, benefit_type string, coupon_type string, "
-              "base_currency_applied_discount_amount double, discount_amount double, discount_rate double, "
-              "max_discount_amount double, min_applicable_price double, i18n string")
-    got = sorted(tuple(r) for r in sales.line_coupons(spark.createDataFrame(rows, schema)).collect())
-    assert got == [(11, 100, "AMT", "PRODUCT", 1501.0, 1501.0, None, None, 10000.0, "봄"),
-                   (12, 101, "RATE", "CHECKOUT", 3.0, None, 10.0, 5000.0, None, "봄")]
-
-
-def test_mart_load_replaces_only_present_days(spark, sf_dir):
-    import tempfile
-    path = tempfile.mkdtemp(prefix="mart-") + "/mart"
-    t = Tables(spark, sf_dir)
-    sales.load_sales_mart(sales.sales_mart(t, "2026-03-01", "2026-03-03"), path)
-    first = sales.read_sales_mart(spark, path).groupBy("completed_dt").count().collect()
-    sales.load_sales_mart(sales.sales_mart(t, "2026-03-03", "2026-03-04"), path)
-    mart = sales.read_sales_mart(spark, path)
-    after = {r.completed_dt: r["count"] for r in mart.groupBy("completed_dt").count().collect()}
-    assert mart.select("order_line_id").distinct().count() == mart.count()
-    assert set(after) == {r.completed_dt for r in first} | {date(2026, 3, 4)}
-    assert {d: n for d, n in after.items() if d < date(2026, 3, 3)} == {
-        r.completed_dt: r["count"] for r in first if r.completed_dt < date(2026, 3, 3)}
+@pytest.fixture(scope="module")
+def shop(spark, sf_dir):
+    """Made-up orders of 1 February: 1 is shared by partners 5 and 6 and loses its
+    second line to a claim, 2 is paid in yen, 3 was placed the day before, 4 holds a
+    test mall's product, and payment 105 has no order."""
+    noon, log = at("02-01 03:00"), "20260201"
+    money = lambda x: Decimal(x)
+
+    def order(i, user, krw, currency="KRW", placed=noon):
+        return {"id": i, "user_id": user, "status": "COMPLETED", "payment_amount": money(krw), "payment_currency": currency,
+                "base_currency_payment_amount": money(krw), "base_currency": "KRW", "log_date": log, "created_at": placed,
+                "exchange_rates": "100JPY/KRW=900;KRW/KRW=1.0", "completed_at": noon}
+
+    bundle = lambda i, o, fee, placed=noon: {"id": i, "order_id": o, "base_currency_delivery_fee": money(fee), "created_at": placed,
+                                             "log_date": log, "receiver_country": "JP"}
+    line = lambda i, b, product, n, krw, placed=noon: {
+        "id": i, "order_bundle_id": b, "order_product_id": product, "sku_id": 1, "quantity": n, "amount": money(krw),
+        "base_currency_amount": money(krw), "created_at": placed, "log_date": log, "status": "COMPLETED"}
+    product = lambda i, partner, mall="Mall": {"id": i, "biz_partner_id": partner, "mall_name": mall, "artist_name": "Ann",
+                                               "product_type": "general", "created_at": noon, "log_date": log}
+    pay = lambda i, o, status="COMPLETED": {"id": i, "ref_id": o, "user_id": 10, "status": status, "completed_at": noon,
+                                            "log_date": log}
+    late = at("01-31 14:59")
+    return made_tables(
+        spark, sf_dir,
+        order_header=[order(1, 10, 30000), order(2, 10, 9000, "JPY"), order(3, 11, 500, placed=late), order(4, 12, 700)],
+        order_bundle=[bundle(11, 1, 3000), bundle(12, 1, 0), bundle(13, 2, 500), bundle(14, 3, 0, late), bundle(15, 4, 0)],
+        order_line=[line(21, 11, 31, 2, 18000), line(22, 12, 32, 1, 9000), line(23, 13, 33, 1, 8500),
+                    line(24, 14, 31, 1, 500, late), line(25, 15, 34, 1, 700)],
+        order_product=[product(31, 5), product(32, 6), product(33, 5), product(34, 5, "My TEST mall")],
+        payment=[pay(101, 1), pay(102, 2), pay(103, 3), pay(104, 4), pay(105, 99), pay(106, 4, "REQUESTED")],
+        claim=[{"id": 41, "order_id": 1, "refund_amount": money(9000), "refund_currency": "KRW", "created_at": noon}],
+        claim_line=[{"id": 42, "claim_id": 41, "order_bundle_id": 12, "order_line_id": 22, "quantity": 1, "type": "PURCHASED"},
+                    {"id": 43, "claim_id": 41, "order_bundle_id": 12, "order_line_id": 21, "quantity": 1, "type": "REWARD"}],
+        claim_delivery_fee=[{"id": 44, "claim_id": 41, "order_bundle_id": 12, "refunded_delivery_fee": money(-2000),
+                             "return_delivery_fee": money(1000), "currency": "KRW"}],
+        order_coupon_discount=[{"id": 21, "base_currency_applied_discount_amount": money("999.50"), "benefit_type":
+                                "FIXED_RATE_DISCOUNT", "coupon_type": "GIFT", "i18n": '{"results":[{"lang":[{"type":"EN","text":"Hi"}]}]}'}],
+        country=[{"id": 1, "iso_code2": "JP", "country_nm": "Japan"}], users=[{"id": 10, "country": "JP", "member_key": "m"}])
+
+
+def test_mart_by_hand(shop):
+    mart = {r.order_line_id: r for r in sales.sales_mart(shop, "2026-02-01", "2026-02-01").collect()}
+    assert set(mart) == {21, 22, 23}
+    first, claimed = mart[21], mart[22]
+    assert (first.payment_id, first.unit_price, first.discount_krw_amount, first.cancelled, first.first_of_order) == (101, 9000, 1000, False, True)
+    assert (first.buyer_country_name, first.receiver_country_name, first.coupon_name) == ("Japan", "Japan", None)
+    assert (claimed.cancelled, claimed.claim_quantity, claimed.refund_krw_amount, claimed.claim_fee_krw_amount) == (True, 1, 9000, 3000)
+    assert (claimed.first_of_order, claimed.first_of_bundle, claimed.order_refund_krw_amount) == (False, True, 9000)
+
+
+def test_gaps_by_hand(shop):
+    got = {r.payment_id: (r.krw_amount, r.line_cnt, r.mart_line_cnt, r.reason) for r in sales.sales_mart_gaps(shop).collect()}
+    assert got == {101: (30000, 2, 2, None), 102: (9000, 1, 1, None), 103: (500, 1, 0, "DAY"), 104: (700, 1, 0, "PRODUCT"),
+                   105: (None, 0, 0, "ORDER")}
+
+
+def test_summary_by_hand(shop):
+    mart = sales.sales_mart(shop)
+    row = sales.daily_sales_summary(mart).first()
+    assert (row.buyers, row.orders, row.lines, row.quantity, row.revenue, row.delivery_fees, row.discounts) == (1, 2, 3, 4, 39000, 3500, 1000)
+    assert (row.fee_share, row.discount_share, row.orders_per_buyer, row.lines_per_order, row.revenue_per_order,
+            row.revenue_per_buyer) == ("9.0%", "2.6%", "2.0", "1.50", "19500", "39000")
+    assert (row.net_orders, row.net_lines, row.net_quantity, row.net_revenue, row.net_delivery_fees) == (2, 2, 3, 30000, 3500)
+    # Without partner 6, the shared order counts with what was paid for partner 5's line.
+    row = sales.daily_sales_summary_by_partner(mart).first()
+    assert (row.orders, row.lines, row.revenue, row.net_revenue) == (2, 2, 18000 + 3000 - 1000 + 8500 + 500, 29000)
+
+
+def test_a_month_prunes_the_scans(spark, sf_dir, capsys):
+    assert sales.month_days("2026-02") == (date(2026, 2, 1), date(2026, 2, 28))
+    sales.run_daily_sales_summary(spark, sf_dir, "2026-02").explain("formatted")
+    filters = [part for part in capsys.readouterr().out.split("PushedFilters: ")[1:]]
+    assert sum("GreaterThanOrEqual(log_date,202601" in f.split("\n")[0] for f in filters) >= 5
+
+
+def test_load_covers_its_days(spark, shop):
+    folder = tempfile.mkdtemp(prefix="mart-")
+    sales.load_sales_mart(shop, folder)
+    assert sales.read_sales_mart(spark, folder).count() == 3
+    kept = sales.sales_mart(shop).where("order_id = 2")
+    append_partitions(kept, folder, "completed_dt", date(2026, 2, 1), date(2026, 2, 1))
+    assert [r.order_id for r in latest_partitions(spark, folder, "completed_dt").collect()] == [2]
+    append_partitions(kept.where("false"), folder, "completed_dt", date(2026, 2, 1), date(2026, 2, 3))
+    assert latest_partitions(spark, folder, "completed_dt").count() == 0  # the day is empty now
+
+
+def test_refunds_use_the_order_rate(spark, sf_dir):
+    # Made-up claims: won, yen, and yen of an order that never completed.
+    order = lambda i, status: {"id": i, "status": status, "exchange_rates": "100JPY/KRW=900;KRW/KRW=1.0"}
+    claim = lambda i, o, c: {"id": i, "order_id": o, "refund_amount": Decimal(1000), "refund_currency": c}
+    t = made_tables(spark, sf_dir, order_header=[order(1, "COMPLETED"), order(2, "FAILED")],
+                    claim=[claim(1, 1, "KRW"), claim(2, 1, "JPY"), claim(3, 2, "JPY"), {"id": 4, "order_id": 1}])
+    assert {r.claim_id: r.refund_krw_amount for r in sales.refunds_in_krw(t).collect()} == {1: 1000.0, 2: 9000.0, 3: None}
+
+
+def test_sellers_by_hand(spark, sf_dir):
+    # Made-up malls, artists and projects.
+    mall = lambda i, partner, name, **more: {"id": i, "biz_partner_id": partner, "profile": "prod",
+                                             "i18n": [f'{{"type":"EN","text":"{name}"}}'], **more}
+    t = made_tables(
+        spark, sf_dir, mall=[mall(2, 1, "Newer"), mall(1, 1, "Older"), mall(3, 2, "Trial", profile="cbt"),
+                             mall(4, 3, "Gone", deleted_at=at("01-01 00:00"))],
+        artist=[{"id": 1, "biz_partner_id": 1, "artist_name": "A"}, {"id": 2, "biz_partner_id": 1, "artist_name": "A"},
+                {"id": 3, "biz_partner_id": 2, "artist_name": "B"}, {"id": 4, "artist_name": "C", "deleted_at": at("01-01 00:00")}],
+        contract_project=[{"id": 7, "name": "Tour", "biz_partner_id": 1, "subprojects": [
+            '{"contractId": 9}', '{"contractId": 8}', '{"contractId": 8}', '{"contractId": null}']},
+            {"id": 8, "name": "Bare", "subprojects": []}], contract=[{"id": 8, "business_model_type": "LI"}])
+    assert sorted(tuple(r) for r in sellers.artist_partners(t).collect()) == [("A", 1, "Older"), ("B", 2, None)]
+    assert sorted(tuple(r) for r in sellers.project_contracts(t).collect()) == [(7, "Tour", 1, 8, "LI"), (7, "Tour", 1, 9, None)]

@@ -3,7 +3,6 @@ plus keyword extraction against its SQL statement."""
 
 from __future__ import annotations
 
-import json
 from datetime import date, timedelta
 
 import pytest
@@ -11,7 +10,7 @@ import pytest
 from shopflow.plans import trend
 from shopflow.plans.sqltext import render_sql
 from shopflow.sources.tables import Tables
-from tests.rows import assert_same_rows, normalise
+from tests.rows import assert_same_rows
 
 D0 = date(2026, 3, 1)
 
@@ -25,7 +24,7 @@ def _series(spark):
         if i % 3 == 0:
             rows.append(("gappy", D0 + timedelta(days=i), float(i % 7)))
     rows.append(("late", D0 + timedelta(days=20), 5.0))
-    return rows, spark.createDataFrame(rows, "keyword string, period date, ratio double")
+    return rows, spark.createDataFrame(rows, "keyword string, day date, ratio double")
 
 
 def _py_wow(rows, start, end):
@@ -52,7 +51,7 @@ def test_week_over_week_matches_brute_force(spark, start):
 def test_normalised_series(spark):
     rows, df = _series(spark)
     start, end = D0 + timedelta(days=3), D0 + timedelta(days=12)
-    got = {(r.keyword, r.period): (round(r.x, 9), round(r.y, 9))
+    got = {(r.keyword, r.day): (round(r.x, 9), round(r.y, 9))
            for r in trend.normalised_series(df, start, end).collect()}
     want = {}
     for kw in {r[0] for r in rows}:
@@ -66,67 +65,72 @@ def test_normalised_series(spark):
     assert got == want
 
 
-def test_payload_round_trip(spark):
-    rows, _ = _series(spark)
-    by_kw = {}
-    for kw, p, v in rows:
-        by_kw.setdefault(kw, []).append({"period": p.isoformat(), "ratio": v})
-    payloads = [(json.dumps({"results": [{"title": kw, "keywords": [kw], "data": pts}]}),)
-                for kw, pts in by_kw.items()]
-    got = trend.trend_payload_rows(spark.createDataFrame(payloads, "payload string")).collect()
-    assert normalise(got) == normalise(rows)
-
-
-def _articles(spark):
-    # Made-up news search results with markup, entities and broken dates.
-    rows = [
-        ("a", 1, "<b>New</b> &quot;album&quot; &amp; tour ", "d1", "https://o.example/1", "https://l.example/1",
-         "Tue, 10 Mar 2026 10:00:00 +0900"),
-        ("a", 2, "Second", "d2", "", "https://l.example/2", "Sun, 01 Mar 2026 08:00:00 +0900"),
-        ("a", 3, "Third", "d3", None, "https://l.example/3", "not a date"),
-        ("b", 1, "Old one", "x", None, "https://l.example/4", "Mon, 02 Feb 2026 09:00:00 +0900"),
-        ("b", 2, "Older", "y", None, "https://l.example/5", "Sun, 01 Feb 2026 09:00:00 +0900"),
-    ]
-    schema = ("keyword string, position int, title string, description string, originallink string, "
-              "link string, pubDate string")
+def _articles(spark, rows):
+    schema = "id long, keyword string, title string, description string, originallink string, link string, pub_date string"
     return trend.clean_articles(spark.createDataFrame(rows, schema))
 
 
+def _stamp(day):
+    return day.strftime("%a, %d %b %Y 10:00:00 +0900")
+
+
 def test_clean_articles(spark):
-    got = {(r.keyword, r.position): (r.title, r.link, r.pub_date) for r in _articles(spark).collect()}
-    assert got[("a", 1)] == ('New "album" & tour', "https://o.example/1", date(2026, 3, 10))
-    assert got[("a", 2)][1] == "https://l.example/2"
-    assert got[("a", 3)][2] is None
+    # Made-up news search results with markup, entities and a broken date.
+    got = {r.id: r for r in _articles(spark, [
+        (1, "a", "<b>New</b> &quot;album&quot; &amp; tour ", "d1", "https://o.example/1", "https://l.example/1", _stamp(D0)),
+        (2, "a", None, None, "", "https://l.example/2", "not a date")]).collect()}
+    assert (got[1].title, got[1].link, got[1].pub_date) == ('New "album" & tour', "https://o.example/1", D0)
+    assert (got[2].title, got[2].description, got[2].link, got[2].pub_date) == ("", "", "https://l.example/2", None)
 
 
-def test_recent_news_prefers_range_then_falls_back(spark):
-    got = trend.recent_news(_articles(spark), "2026-03-05", "2026-03-11", n=5).collect()
-    by_kw = {}
-    for r in got:
-        by_kw.setdefault(r.keyword, []).append((r.rank, r.title, r.in_range))
-    assert by_kw["a"] == [(1, 'New "album" & tour', True)]
-    assert by_kw["b"] == [(1, "Old one", False), (2, "Older", False)]
+def test_recent_news_finds_the_range_behind_many_newer_articles(spark):
+    # Made-up daily articles: 40 are newer than the range, "old" has none in it.
+    rows = [(i, "busy", f"t{i}", "", None, "l", _stamp(D0 + timedelta(days=i))) for i in range(50)]
+    rows += [(100 + i, "old", f"o{i}", "", None, "l", _stamp(D0 - timedelta(days=9 + i))) for i in range(4)]
+    got = {}
+    for r in sorted(trend.recent_news(_articles(spark, rows), D0, D0 + timedelta(days=6), n=3).collect(), key=lambda r: r.rank):
+        got.setdefault((r.keyword, r.in_range), []).append(r.title)
+    assert got == {("busy", True): ["t6", "t5", "t4"], ("old", False): ["o0", "o1", "o2"]}
 
 
-def test_recent_posts_dates(spark):
+def test_recent_posts_are_the_newest_by_date(spark):
     # Made-up community posts with an 8-character date, a mail stamp and junk.
-    rows = [("k", 1, "<i>t1</i>", "l1", "cafe", "20260301"), ("k", 2, "t2", "l2", "cafe", "Mon, 02 Mar 2026"),
-            ("k", 3, "t3", "l3", "cafe", "abc"), ("k", 4, "t4", "l4", None, None)]
-    df = spark.createDataFrame(rows, "keyword string, position int, title string, link string, cafename string, "
-                                     "postdate string")
-    got = [(r.rank, r.title, r.date) for r in trend.recent_posts(df, n=3).collect()]
-    assert sorted(got) == [(1, "t1", "20260301"), (2, "t2", "2026-03-02"), (3, "t3", "")]
+    rows = [(1, "k", "<i>t1</i>", "l1", "club", "20260301"), (2, "k", "t2", "l2", "club", "Mon, 30 Mar 2026"),
+            (3, "k", "t3", "l3", None, "yesterday"), (4, "k", "t4", None, "club", None)]
+    df = spark.createDataFrame(rows, "id long, keyword string, title string, link string, club_name string, post_date string")
+    got = [(r.rank, r.title, r.date) for r in trend.recent_posts(df, n=4).collect()]
+    assert sorted(got) == [(1, "t2", "2026-03-30"), (2, "t1", "2026-03-01"), (3, "t3", "yesterda"), (4, "t4", "")]
+
+
+PRODUCTS = "product_name string, artist_name string, visitor_cnt long, buyer_cnt long, order_cnt long, gmv double"
 
 
 def test_top_products_weighted_breaks_ties_by_name(spark):
     # Made-up weekly product export rows.
-    rows = [("  B item ", "x", 10, 0, 0, 1.9), ("A item", "y", 10, 0, 0, 2.5), ("C", "z", 0, 10, 1, 100.7)]
-    df = spark.createDataFrame(rows, "product_name string, artist_name string, visitor_cnt long, buyer_cnt long, "
-                                     "order_cnt long, gmv double")
-    got = [(r.rank, r.product_name, r.gmv) for r in trend.top_products_weighted(df, n=2).collect()]
+    rows = [("  B item ", "x", 10, 0, 0, 1.9), ("A item", "y", 10, 0, 0, 2.5), ("C", "z", None, 10, 1, 100.7)]
+    got = [(r.rank, r.product_name, r.gmv) for r in trend.top_products_weighted(spark.createDataFrame(rows, PRODUCTS), n=2).collect()]
     assert got == [(1, "C", 100), (2, "A item", 2)]
 
 
+def test_weekly_brief_by_hand(spark):
+    # Made-up week: the product's interest doubles, its artist's falls; one product has nothing landed.
+    week = D0 + timedelta(days=7)
+    top = trend.top_products_weighted(spark.createDataFrame(
+        [("Star Album A ver.", "Ann", 200, 15, 20, 123456.0), ("Mug", "Bob", 10, 1, 1, 9000.0)], PRODUCTS))
+    series = [("Star Album", D0, 20.0), ("Star Album", week, 40.0), ("Ann", D0, 50.0), ("Ann", week, 40.0)]
+    interest = spark.createDataFrame(series, "keyword string, day date, ratio double")
+    news = _articles(spark, [(1, "Star Album", "older", "", None, "l", _stamp(week)),
+                             (2, "Star Album", "newer", "", None, "l", _stamp(week + timedelta(days=1)))])
+    posts = spark.createDataFrame([(1, "Star Album", "post", "l", "club", "20260309")],
+                                  "id long, keyword string, title string, link string, club_name string, post_date string")
+    star, mug = trend.weekly_brief(top, interest, news, posts, week, week + timedelta(days=6)).collect()
+    assert (star.rank, star.keyword, star.conversion_pct, star.gmv_10k) == (1, "Star Album", 7.5, 12)
+    assert (star.product_this_avg, star.product_prev_avg, star.product_change_pct, star.product_direction) == (40.0, 20.0, 100.0, "UP")
+    assert (star.artist_change_pct, star.artist_direction) == (-20.0, "DOWN")
+    assert [n.title for n in star.news] == ["newer", "older"] and [p.title for p in star.posts] == ["post"]
+    assert (mug.rank, mug.product_direction, mug.news, mug.posts) == (2, None, [], [])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_core_keywords_match_sql(spark, duck_cache, sf_dir, odd_dir, folder):
     base = sf_dir if folder == "sf0.01" else odd_dir
@@ -141,13 +145,3 @@ def test_core_keyword_examples(spark):
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r[0] for r in df.select(trend.core_keyword(df.name)).collect()]
     assert got == ["Spring Album", "Albumion 2", "Light Blue Set", "One Two Three", "Tee"]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_weekly_export_queries_match_sql(spark, duck_cache, sf_dir, odd_dir, folder):
-    base = sf_dir if folder == "sf0.01" else odd_dir
-    con = duck_cache(base)
-    rel = con.execute(render_sql(trend.PRODUCT_KPIS_SQL))
-    assert_same_rows(trend.run_product_kpis(spark, base), rel.fetchall(), [d[0] for d in rel.description])
-    rel = con.execute(render_sql(trend.TOP_PRODUCTS_WEIGHTED_SQL, n=5))
-    assert_same_rows(trend.run_top_products_weighted(spark, base), rel.fetchall(), [d[0] for d in rel.description])

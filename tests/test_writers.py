@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shopflow.plans import bom, health, ledger
+from shopflow.plans import bom, health, ledger, subset
 from shopflow.sources.tables import Tables
 from tests.rows import normalise
 
@@ -50,3 +50,16 @@ def test_work_order_forms_folders(spark, sf_dir):
     assert sorted(os.listdir(out)) == sorted(forms)
     for name, df in forms.items():
         _same(spark.read.parquet(f"{out}/{name}"), df)
+
+
+def test_jobs_write_what_they_report(spark, sf_dir):
+    folder = lambda name: f"{tempfile.mkdtemp(prefix='job-')}/{name}"
+    ledger_dir, health_dir, extract_dir = folder("ledger"), folder("health"), folder("extract")
+    ledger.run_chain_stock_ledger(spark, sf_dir, ledger_dir)
+    assert set(os.listdir(ledger_dir)) == {"ledger", "daily_rollforward", "ledger_mismatches", "ledger_overview"}
+    written = health.run_sku_health_dashboard(spark, sf_dir, health_dir)
+    assert set(os.listdir(health_dir)) == {"skus", "pending", "shortage", "fulfilled", "counts"}
+    order = [(r.biz_partner_id is None, r.biz_partner_id, -r.pending_qty) for r in written.coalesce(1).collect()]
+    assert len(order) > 100
+    edges = subset.run_bom_extract_refresh(spark, sf_dir, "2026-03-01", "2026-03-07", extract_dir)
+    assert edges.count() == spark.read.parquet(f"{extract_dir}/bundled_sku").count() > 0
