@@ -79,9 +79,13 @@ def bom_lookup(t: Tables, barcode: str, start: DayBound = None, end: DayBound =
     as_parent = edges.join(queried, edges.sku_id == queried.q_id, "left_semi").select("sku_id")
     as_component = edges.join(queried, edges.bundled_sku_id == queried.q_id, "left_semi").select("sku_id")
     bundles = edges.join(as_parent.unionByName(as_component).distinct(), "sku_id", "left_semi")
-    shipped = _completed_shipments(t.stock_usage, start, end, tz).groupBy("sku_id").agg(
+    # Only the bundles' own SKUs are looked up in the movement log and the orders.
+    parts = bundles.select(F.col("bundled_sku_id").alias("sku_id")).distinct()
+    usage = t.stock_usage.join(parts, "sku_id", "left_semi")
+    shipped = _completed_shipments(usage, start, end, tz).groupBy("sku_id").agg(
         F.sum(F.abs("delta")).alias("actual_outgoing"))
     lines = live(t.order_line).where(F.col("status").isin("CONFIRMED", "COMPLETED"))
+    lines = lines.join(bundles.select("sku_id").distinct(), "sku_id", "left_semi")
     if end is not None:
         lines = lines.where(in_local_days("created_at", None, end, tz))
     sales = lines.groupBy("sku_id").agg(F.sum("quantity").alias("cumul_sales"))
