@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.llm.language_id import in_known_language
 from shopflow.llm.near_copies import without_near_copies
-from shopflow.llm.packing import packed
+from shopflow.llm.packing import packed_texts
 from shopflow.llm.personal_data import without_personal_data
 from shopflow.llm.stores import stored
 from shopflow.sources.tables import table_path
@@ -33,7 +33,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The texts as pieces with their places in training batches."""
-    return packed(docs, payload=True)
+    return packed_texts(docs)
 
 
 STAGES = [

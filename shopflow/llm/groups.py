@@ -58,18 +58,17 @@ def ranked(df: DataFrame, group: list[str], position: Column, order: list[Column
     to ``blocks`` ranges of it, numbered inside their range, and moved up by the
     counts of the ranges before. ``df`` is read twice.
     """
-    cut = df.withColumn("_b", F.least(F.floor(position * blocks), F.lit(blocks - 1)).cast("int"))
-    counts = cut.groupBy(*group, "_b").agg(F.count("*").alias("_c"))
-    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group)], F.col("_b").alias("_s"),
-                           F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"))
-    same = F.col("_b") == F.col("_s")
-    for i, c in enumerate(group):
-        same = same & F.col(c).eqNullSafe(F.col(f"_g{i}"))
-    inside = F.row_number().over(Window.partitionBy(*group, "_b").orderBy(*order))
-    return (cut.withColumn("_r", inside).join(starts, same)
+    # A struct equals another with nulls in the same places, and as the key of both
+    # the window and the join it needs one shuffle for the two.
+    cut = (df.withColumn("_b", F.least(F.floor(position * blocks), F.lit(blocks - 1)).cast("int"))
+           .withColumn("_g", F.struct(F.lit(0).alias("_"), *group)))
+    before = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy("_g", "_b").agg(F.count("*").alias("_c")).select(
+        "_g", "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_g", "_b").orderBy(*order))
+    return (cut.withColumn("_r", inside).join(starts, ["_g", "_b"])
             .withColumn(name, (F.col("_r") - 1 + F.col("_before")).cast("long"))
-            .drop("_b", "_r", "_s", "_before", *[f"_g{i}" for i in range(len(group))]))
+            .drop("_b", "_g", "_r", "_before"))
 
 
 def connected(edges: DataFrame) -> DataFrame:

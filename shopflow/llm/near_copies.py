@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.groups import by_unit, connected, pair_units, unit_tables
-from shopflow.llm.stores import stored
+from shopflow.llm.stores import passing_tables, stored
 from shopflow.llm.words import hashed_words, mixed, slices
 
 SHINGLE_WORDS = 5
@@ -212,7 +212,8 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with the document of the smallest id left of each component."""
-    found = stored(near_copy_components(docs))
+    with passing_tables(docs.sparkSession):
+        found = stored(near_copy_components(docs).select("doc_id", "kept"), lasting=True)
     repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     kept = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
     return kept.distinct() if repeated.take(1) else kept

@@ -45,26 +45,23 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
     return out[::-1]
 
 
-def packed(docs: DataFrame, max_length: int = MAX_LENGTH, budget: int = BUDGET, buckets: int = BUCKETS,
-           payload: bool = False) -> DataFrame:
+def packed(docs: DataFrame, max_length: int = MAX_LENGTH, budget: int = BUDGET, buckets: int = BUCKETS) -> DataFrame:
     """Every piece of every document with its place in a batch.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Returns ``doc_id``,
-    ``piece`` (from 0), ``start`` (bytes before it), ``length`` (tokens, the end
-    mark included), ``bucket``, ``padded_length``, ``batch_id`` (gapless from 0) and
-    ``slot``; with ``payload`` also ``content``, the bytes of the piece. A null text
-    counts as empty and is a piece of one end mark. No batch exceeds ``budget``.
+    ``text_length`` (of the whole text), ``piece`` (from 0), ``start`` (bytes before it),
+    ``length`` (tokens; the last piece has the end mark), ``bucket``, ``padded_length``,
+    ``batch_id`` (gapless from 0) and ``slot``. A null text counts as empty and is a
+    piece of one end mark. No batch exceeds ``budget``.
     """
     if budget < max_length:
         raise ValueError("a batch must hold a piece of the greatest length")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    cut = (docs.select("doc_id", text.cast("binary").alias("_text"), (F.octet_length(text) + 1).cast("long").alias("_all"))
-           .select("*", F.explode(F.expr(f"sequence(0L, (_all - 1) div {max_length})")).alias("piece"))
-           .withColumn("start", F.col("piece") * max_length)
-           .withColumn("length", F.least(F.col("_all") - F.col("start"), F.lit(max_length)))
-           .withColumn("_at", unit_interval(F.xxhash64("doc_id", "piece", "length"))))
-    content = [F.expr("substring(_text, cast(start + 1 as int), cast(length as int))").alias("content")] if payload else []
-    pieces = stored(cut.select("doc_id", "piece", "start", "length", "_at", *content))
+    pieces = stored(
+        docs.select("doc_id", (F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 1).cast("long").alias("text_length"))
+        .select("*", F.explode(F.expr(f"sequence(0L, (text_length - 1) div {max_length})")).alias("piece"))
+        .withColumn("start", F.col("piece") * max_length)
+        .withColumn("length", F.least(F.col("text_length") - F.col("start"), F.lit(max_length)))
+        .withColumn("_at", unit_interval(F.xxhash64("doc_id", "piece", "length"))))
 
     histogram = pieces.groupBy("length").agg(F.count("*").alias("n")).orderBy("length").toPandas()
     lengths, counts = histogram["length"].to_numpy(), histogram["n"].to_numpy()
@@ -81,3 +78,13 @@ def packed(docs: DataFrame, max_length: int = MAX_LENGTH, budget: int = BUDGET,
     return (placed.withColumn("padded_length", pick(bounds)).withColumn("_rows", pick(rows))
             .withColumn("batch_id", (pick(firsts[:-1]) + F.expr("_place div _rows")).cast("long"))
             .withColumn("slot", F.expr("_place % _rows").cast("int")).drop("_at", "_place", "_rows"))
+
+
+def packed_texts(docs: DataFrame, **limits: int) -> DataFrame:
+    """``packed`` pieces with their ``content``, the bytes of each. Documents need ids
+    of their own; two texts may share one if they differ in length."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(F.col("doc_id").alias("_id"), text.cast("binary").alias("_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.octet_length("_text") + 1 == F.col("text_length"))
+    return (packed(docs, **limits).join(texts, same)
+            .withColumn("content", F.expr("substring(_text, cast(start + 1 as int), cast(length as int))")).drop("_id", "_text"))

@@ -16,7 +16,7 @@ from shopflow.llm.stores import stored
 
 SHARDS = 40
 #: About how many rows one task numbers at a time.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 20_000
 
 
 def unit_interval(hashed: Column) -> Column:

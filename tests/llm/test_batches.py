@@ -27,7 +27,7 @@ def test_batches_keep_the_budget_and_every_byte(spark, monkeypatch):
     rng = random.Random(3)
     texts = {i: "é" * rng.choice([0, 3, 30, 200]) + "x" * rng.randrange(90) for i in range(400)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    rows = packing.packed(docs, max_length=128, budget=512, buckets=4, payload=True).collect()
+    rows = packing.packed_texts(docs, max_length=128, budget=512, buckets=4).collect()
     joined, batches = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         joined[r.doc_id] = joined.get(r.doc_id, b"") + bytes(r.content)
