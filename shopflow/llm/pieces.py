@@ -16,7 +16,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from shopflow.llm.words import slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segments that a task remembers, and how much text and how many ids it handles at once.
-KNOWN_SEGMENTS, SLICE_TEXT, SLICE_IDS = 200_000, 1 << 21, 1 << 18
+KNOWN_SEGMENTS, SLICE_TEXT, SLICE_IDS = 300_000, 1 << 21, 1 << 18
 MARKER = "▁"
 _SEGMENT = f"{MARKER}*[^{MARKER}]+|{MARKER}+"
 _UNIGRAM, _BPE = 1, 2
@@ -126,12 +126,21 @@ class Codec:
         texts = [bytes([int(p[3:5], 16)]) if self.original.is_byte(i) else p.replace(MARKER, " ").encode()
                  for i, p in enumerate(pieces)]
         self.bytes, self.ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-        self.forget()
+        self.ids, self.bounds, self.uses, self.wrong = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64), set()
+        self.remember([])
 
-    def forget(self) -> None:
-        self.place: defaultdict[str, int] = defaultdict()
+    def remember(self, segments: list[str]) -> None:
+        self.place: defaultdict[str, int] = defaultdict(None, zip(segments, range(len(segments))))
         self.place.default_factory = self.place.__len__
-        self.ids, self.bounds, self.wrong = np.zeros(0, np.int32), np.zeros(1, np.int64), set()
+
+    def forget(self) -> None:
+        """Keep only segments that came more than once, or none if those are too many."""
+        keep = np.flatnonzero(self.uses > 1)
+        keep = keep[:0] if len(keep) > KNOWN_SEGMENTS // 2 else keep
+        self.ids, self.bounds = _gathered(self.ids, self.bounds[keep], np.diff(self.bounds)[keep])
+        self.uses, kept = self.uses[keep], np.isin(np.arange(len(self.place)), keep)
+        self.remember(list(compress(self.place, kept.tolist())))
+        self.wrong.intersection_update(self.place)
 
     def learn(self, segments: list[str]) -> None:
         """Encode new segments both ways, a bounded number at a time."""
@@ -156,6 +165,7 @@ class Codec:
         parts, known = [self.segment.findall(write(text)) for text in texts], len(self.place)
         order = np.fromiter(map(self.place.__getitem__, chain.from_iterable(parts)), np.int64)
         self.learn(list(islice(self.place, known, None)))
+        self.uses = np.pad(self.uses, (0, len(self.place) - known)) + np.bincount(order, minlength=len(self.place))
         ids, bounds = _gathered(self.ids, self.bounds[order], np.diff(self.bounds)[order])
         bounds = bounds[np.cumsum([0, *map(len, parts)])]
         return (pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)),
