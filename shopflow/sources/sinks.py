@@ -68,8 +68,9 @@ def replace_table(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet")
     staging = f"{out_dir}/_staging/{name}-{run}"
     df.write.format(fmt).save(staging)
     final = f"{out_dir}/{name}"
-    if path_exists(spark, final):
-        rename_path(spark, final, f"{out_dir}/_replaced/{name}-{run}")
+    for old in (f"{out_dir}/_complete/{name}", final):  # the marker goes first and comes last
+        if path_exists(spark, old):
+            rename_path(spark, old, f"{out_dir}/_replaced/{run}/{old.removeprefix(out_dir).strip('/')}")
     rename_path(spark, staging, final)
     fs, marker = _fs(spark, f"{out_dir}/_complete/{name}")
     fs.create(marker, True).close()
@@ -80,9 +81,9 @@ def write_table_set(spark: SparkSession, tables: dict[str, Callable[[], DataFram
                     fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """Write each named table to ``out_dir/<name>`` and return a manifest.
 
-    Tables with a completion marker are skipped, so a rerun after a stop resumes where it left off. A failing table gets a
-    null count and its error message; the others still run. Tables are written
-    by concurrent Spark jobs.
+    Tables with a completion marker are skipped, so a rerun after a stop resumes
+    where it left off. A failing table gets a null count and its error message;
+    the others still run. Tables are written by concurrent Spark jobs.
     """
 
     def one(name: str):
