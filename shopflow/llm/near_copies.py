@@ -182,28 +182,26 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     sketches = stored(texts.mapInArrow(
         _sketches, "doc_id long, n_shingles long, set_key long, set_check long, bands array<long>"))
     same = ["n_shingles", "set_key", "set_check"]
-    classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"))
-    classes = stored(classes)
-    firsts = sketches.join(classes.select("id", *same), same).where("doc_id = id").select("id", "n_shingles", "bands")
-    firsts = stored(firsts.dropDuplicates(["id", "n_shingles"]))
+    classes = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
+                     .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")))
 
-    banded = firsts.select("id", F.posexplode("bands").alias("band", "key"))
+    banded = classes.select("id", F.posexplode("bands").alias("band", "key"))
     buckets = (banded.groupBy("band", "key")
                .agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
                .where("n > 1").groupBy("n", "members")  # the same documents often meet in many bands
                .agg(F.min(F.struct("band", "key")).alias("bucket")))
     met = banded.select("id", F.struct("band", "key").alias("bucket")).join(buckets, "bucket").select("bucket", "n", "id")
-    units = pair_units(met.join(firsts, "id"), "bucket", F.ceil(F.col("n") / PART_DOCUMENTS), "id")
+    units = pair_units(met.join(classes, "id"), "bucket", F.ceil(F.col("n") / PART_DOCUMENTS), "id")
     loose = connected(by_unit(units, "id", "n_shingles", "bands").mapInArrow(_estimated, "a long, b long"))
 
-    members = loose.union(loose.select("component", "component").distinct()).join(firsts.drop("bands"), "id")
+    members = loose.union(loose.select("component", "component").distinct()).join(classes.select("id", "n_shingles"), "id")
     sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
     parts = F.greatest(F.ceil(F.col("n") / PART_DOCUMENTS), F.ceil(F.col("s") / PART_SHINGLES))
     whole = members.select("id", "component").join(sizes, "component").join(texts, F.col("id") == F.col("doc_id"))
     units = by_unit(pair_units(whole, "component", parts, "id"), "id", "text")
     linked = connected(units.mapInArrow(_confirmed, "a long, b long"))
 
-    found = classes.join(linked, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
+    found = classes.drop("bands").join(linked, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (sketches.drop("bands").join(found, same, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",

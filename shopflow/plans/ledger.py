@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.dates import DEFAULT_TZ, as_date, in_local_days, local_day
 from shopflow.operators.chain import chain_bounds_per_group
-from shopflow.operators.movements import MOVEMENT_TYPES, TYPE_COLUMNS, daily_type_sums, typed_delta
+from shopflow.operators.movements import MOVEMENT_TYPES, TYPE_COLUMNS, daily_type_sums, event_order, typed_delta
 from shopflow.operators.movements import dated_movements as movements
 from shopflow.operators.roles import COMPONENT, PARENT, SINGLE, components, edge_roles
 from shopflow.plans.bom import parent_sales_from_shipments
@@ -157,7 +157,7 @@ def first_last_stock_ledger(t: Tables, start: DayBound = None, end: DayBound = N
     closing its last ``after_quantity`` across the SKU's stocks, in
     ``(updated_at, id)`` order."""
     moves = movements(t.stock_usage, ["sku_id", "type", "delta", "before_quantity", "after_quantity"], start, end, tz)
-    order = F.struct("updated_at", "id")
+    order = event_order()
     kept = MOVEMENT_TYPES[:2] + MOVEMENT_TYPES[3:]
     daily = moves.groupBy("dt", "sku_id").agg(
         F.min_by("before_quantity", order).alias("opening_qty"),
@@ -408,7 +408,7 @@ def stock_snapshot_reconciliation(t: Tables) -> DataFrame:
     replayed copies, so the log is aggregated raw, partially per task.
     """
     latest = t.stock_usage.groupBy("stock_id").agg(
-        F.max_by("after_quantity", F.struct("updated_at", "id")).alias("last_after_quantity"),
+        F.max_by("after_quantity", event_order()).alias("last_after_quantity"),
         F.max("updated_at").alias("last_movement_at"))
     snap = t.stock.select(F.col("id").alias("stock_id"), "sku_id", "warehouse_id", "physical_quantity",
                           "available_quantity")
