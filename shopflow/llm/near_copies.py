@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.groups import by_unit, connected, pair_units, unit_tables
-from shopflow.llm.stores import passing_tables, stored
+from shopflow.llm.stores import broadcast_if_small, passing_tables, stored
 from shopflow.llm.words import hashed_words, mixed, slices
 
 SHINGLE_WORDS = 5
@@ -197,7 +197,8 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     members = loose.union(loose.select("component", "component").distinct()).join(classes.select("id", "n_shingles"), "id")
     sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
     parts = F.greatest(F.ceil(F.col("n") / PART_DOCUMENTS), F.ceil(F.col("s") / PART_SHINGLES))
-    whole = members.select("id", "component").join(sizes, "component").join(texts, F.col("id") == F.col("doc_id"))
+    wanted = stored(members.select("id", "component").join(sizes, "component"))
+    whole = texts.join(broadcast_if_small(wanted), F.col("id") == F.col("doc_id"))
     units = by_unit(pair_units(whole, "component", parts, "id"), "id", "text")
     linked = connected(units.mapInArrow(_confirmed, "a long, b long"))
 
@@ -213,5 +214,6 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     with passing_tables(docs.sparkSession):
         found = stored(near_copy_components(docs).select("doc_id", "kept"), lasting=True)
     repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    kept = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = found.where("not kept").select("doc_id").distinct()
+    kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
     return kept.distinct() if repeated.take(1) else kept

@@ -14,6 +14,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of a few numbers that make up some 30 MB, which every executor can hold.
+SMALL_ROWS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,3 +53,9 @@ def stored(df: DataFrame, lasting: bool = False) -> DataFrame:
         _passing[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, of a few numbers a row, to be broadcast into a join if its count allows;
+    else the join shuffles as usual. Count a stored table, not a long plan."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
