@@ -54,14 +54,23 @@ def packed(docs: DataFrame, max_length: int = MAX_LENGTH, budget: int = BUDGET,
     ``batch_id`` (gapless from 0) and ``slot``. A null text counts as empty and is a
     piece of one end mark. No batch exceeds ``budget``.
     """
+    size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0))
+    return _placed(docs.select("doc_id", size.alias("_size")), [], max_length, budget, buckets)
+
+
+def _placed(sizes: DataFrame, key: list[str], max_length: int = MAX_LENGTH, budget: int = BUDGET,
+            buckets: int = BUCKETS) -> DataFrame:
+    """``packed`` pieces of texts of ``_size`` bytes. The columns of ``key`` tell apart
+    rows that share a ``doc_id`` or have none, and are kept."""
     if budget < max_length:
         raise ValueError("a batch must hold a piece of the greatest length")
+    nameless = [F.when(F.col("doc_id").isNull(), F.col(c)) for c in key]
     pieces = stored(
-        docs.select("doc_id", (F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 1).cast("long").alias("text_length"))
+        sizes.select("doc_id", *key, (F.col("_size") + 1).cast("long").alias("text_length"))
         .select("*", F.explode(F.expr(f"sequence(0L, (text_length - 1) div {max_length})")).alias("piece"))
         .withColumn("start", F.col("piece") * max_length)
         .withColumn("length", F.least(F.col("text_length") - F.col("start"), F.lit(max_length)))
-        .withColumn("_at", unit_interval(F.xxhash64("doc_id", "piece", "length"))))
+        .withColumn("_at", unit_interval(F.xxhash64("doc_id", "piece", "length", *nameless))))
 
     histogram = pieces.groupBy("length").agg(F.count("*").alias("n")).orderBy("length").toPandas()
     lengths, counts = histogram["length"].to_numpy(), histogram["n"].to_numpy()
@@ -72,7 +81,7 @@ def packed(docs: DataFrame, max_length: int = MAX_LENGTH, budget: int = BUDGET,
     firsts = np.append(0, np.cumsum([-(-int(t) // r) for t, r in zip(totals, rows)]))
 
     pieces = pieces.withColumn("bucket", sum((F.col("length") > b).cast("int") for b in bounds[:-1]) + F.lit(0))
-    order = [F.col(c) for c in ("_at", "doc_id", "piece", "length")]
+    order = [F.col(c) for c in ("_at", "doc_id", "piece", "length", *key)]
     placed = ranked(pieces, ["bucket"], F.col("_at"), order, "_place", -(-max(1, int(counts.sum())) // BLOCK_ROWS))
     pick = lambda values: F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col("bucket") + 1)
     return (placed.withColumn("padded_length", pick(bounds)).withColumn("_rows", pick(rows))
@@ -81,10 +90,11 @@ def packed(docs: DataFrame, max_length: int = MAX_LENGTH, budget: int = BUDGET,
 
 
 def packed_texts(docs: DataFrame, **limits: int) -> DataFrame:
-    """``packed`` pieces with their ``content``, the bytes of each. Documents need ids
-    of their own; two texts may share one if they differ in length."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select(F.col("doc_id").alias("_id"), text.cast("binary").alias("_text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.octet_length("_text") + 1 == F.col("text_length"))
-    return (packed(docs, **limits).join(texts, same)
-            .withColumn("content", F.expr("substring(_text, cast(start + 1 as int), cast(length as int))")).drop("_id", "_text"))
+    """``packed`` pieces with their ``content``, the bytes of each. Rows may share a
+    ``doc_id`` or have none: each is a text of its own."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    # Numbers given to rows only hold once they are written.
+    texts = stored(docs.select("doc_id", text.alias("_text")).withColumn("_row", F.monotonically_increasing_id()))
+    placed = _placed(texts.select("doc_id", "_row", F.octet_length("_text").alias("_size")), ["_row"], **limits)
+    return (placed.join(texts.select("_row", "_text"), "_row")
+            .withColumn("content", F.expr("substring(_text, cast(start + 1 as int), cast(length as int))")).drop("_row", "_text"))

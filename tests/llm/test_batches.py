@@ -9,6 +9,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopflow.llm import chat_repair, packing, shards
 
 
@@ -39,6 +40,14 @@ def test_batches_keep_the_budget_and_every_byte(spark, monkeypatch):
         assert batch[0].padded_length * len(batch) <= 512 and sorted(r.slot for r in batch) == list(range(len(batch)))
 
 
+def test_texts_of_equal_length_without_ids_stay_apart(spark):
+    texts = [(None, "aaaa"), (None, "bbbb"), (None, "cccc"), (None, "cccc"), (7, "dddd"), (7, "eeee"), (None, None), (None, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = corpus_pipeline.pack_batches(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), bytes(r.content).decode()) for r in rows) == sorted((str(i), t or "") for i, t in texts)
+    assert len({(r.batch_id, r.slot) for r in rows}) == len(texts)
+
+
 def test_every_shard_matches_the_mixture(spark, monkeypatch):
     monkeypatch.setattr(shards, "BLOCK_ROWS", 60)
     docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"),
