@@ -1,15 +1,17 @@
 """Likelihood of texts by prediction by partial matching (PPM) over bytes.
 
-A trie holds the byte strings of the training texts up to ``ORDER + 1`` bytes
-that make up at least one in ``NODE_SHARE`` of all positions, with their counts;
-so its size is bounded whatever the input. Each byte is predicted from the
-longest context in the trie. If it never followed there, an escape leads to the
-context one byte shorter, where the symbols already ruled out are excluded;
-below the empty context all symbols are equally likely. A text ends with a symbol of its own, so the
+The model is a trie of all byte strings of the training texts up to ``ORDER + 1``
+bytes, with their counts. Each byte is predicted from the longest context in the
+trie. If it never followed there, an escape leads to the context one byte shorter,
+where the symbols already ruled out are excluded; below the empty context all
+symbols are equally likely. A text ends with a symbol of its own, so the
 probabilities of all texts sum to one.
 
-As a yardstick, each text also gets a smoothed unigram score of its words. Common
-words are looked up in a bounded broadcast table; all others are joined.
+The trie grows with the training texts, so it is never in one place: its strings
+are dealt to units by their contexts, and each unit scores the strings that fall
+to it. As a yardstick, each text also gets a smoothed unigram score of its words.
+Scores of common strings and words are looked up in bounded broadcast tables; all
+others are joined.
 """
 
 from __future__ import annotations
@@ -22,14 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.groups import unit_tables
 from shopflow.llm.language_id import id_remainder
 from shopflow.llm.stores import stored
-from shopflow.llm.tables import Lookup, Tally
+from shopflow.llm.tables import Lookup, Tally, summed
 from shopflow.llm.words import hashed_words, slices
 
 ORDER = 5
-NODE_SHARE = 1 << 21
+#: Strings and words of at least one in so many are broadcast.
+STRING_SHARE = 1 << 22
 WORD_SHARE = 1 << 21
+#: About how many strings of the trie are a unit.
+UNIT_STRINGS = 1 << 16
 SMOOTHING = 0.1
 DISCOUNT = 0.5
 #: These bytes occur in no UTF-8 text: what stands before a text, and its end.
@@ -166,15 +172,41 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     return stored(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
-def fit_bytes(counts: DataFrame) -> ByteModel:
-    """The trie of all strings that are frequent enough."""
-    strings = counts.where("kind = 1")
-    total = strings.agg(F.sum("n")).first()[0] or 0
-    orders = F.explode(F.array(*[F.struct(F.lit(k).alias("order"), F.lit((1 << 8 * (k + 1)) - 1).alias("mask"))
-                                 for k in range(ORDER + 1)])).alias("o")
-    kept = (strings.select("key", "n", orders).groupBy("o.order", F.col("key").bitwiseAND(F.col("o.mask")).alias("key"))
-            .agg(F.sum("n").alias("n")).where(F.col("n") * NODE_SHARE >= total).toPandas())
-    return build_model(kept["order"].to_numpy(), kept["key"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy(), total)
+class StringScores:
+    """The byte model of all counted ``strings`` (``key`` and ``n``), in units.
+
+    What a string of three bytes or more needs to know of the trie are strings with
+    the same two bytes before the last, so these two decide its unit. Shorter strings
+    are a few ten thousand at most, and every unit has them.
+    """
+
+    def __init__(self, strings: DataFrame):
+        self.strings = strings
+        self.positions, distinct = strings.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        self.units = -(-max(distinct, 1) // UNIT_STRINGS)
+        pairs = strings.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+        pairs = pairs["key"].to_numpy(np.int64).view(np.uint64), pairs["n"].to_numpy(np.int64)
+        self.short = [summed(pairs[0] & np.uint64(0xFF), pairs[1]), summed(*pairs)]
+
+    def of(self, keys: DataFrame) -> DataFrame:
+        """The distinct ``key`` of ``keys`` with the log10 probability of its last byte, ``score``."""
+        short, positions = self.short, self.positions
+
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for unit in unit_tables(batches):
+                key, n = unit.column("key").to_numpy().view(np.uint64), unit.column("n").to_numpy()
+                asked, key, n = key[n == 0], key[n > 0], n[n > 0]
+                if not len(asked):
+                    continue
+                levels = short + [summed(key & np.uint64((1 << 8 * (order + 1)) - 1), n) for order in range(2, ORDER + 1)]
+                orders = np.repeat(np.arange(len(levels)), [len(level[0]) for level in levels])
+                model = build_model(orders, *(np.concatenate(part) for part in zip(*levels)), positions).prepared()
+                yield pa.RecordBatch.from_arrays([pa.array(asked.view(np.int64)), pa.array(model.score(asked) / np.log(10))],
+                                                 ["key", "score"])
+
+        unit = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(self.units)).alias("unit")
+        rows = self.strings.select("key", "n").union(keys.select("key", F.lit(0).cast("long"))).select(unit, "key", "n")
+        return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(scored, "key long, score double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -192,15 +224,18 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     common_keys = common["key"].to_numpy(np.int64).view(np.uint64)
     norm = np.log10(total + SMOOTHING * (distinct + 1))
     common_scores = np.append(np.log10(common["n"].to_numpy() + SMOOTHING) - norm, 0)
-    shared = docs.sparkSession.sparkContext.broadcast((fit_bytes(counts), common_keys, common_scores))
+    strings = StringScores(counts.where("kind = 1").select("key", "n"))
+    frequent = strings.of(strings.strings.where(F.col("n") * STRING_SHARE >= strings.positions)).toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (frequent["key"].to_numpy(np.int64).view(np.uint64), np.append(frequent["score"].to_numpy(float), 0), common_keys, common_scores))
 
     passed = [c for c in docs.columns if c != "text"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, scores = shared.value
-        model, word_at = model.prepared(), Lookup(keys)
+        string_keys, string_scores, keys, scores = shared.value
+        string_at, word_at = Lookup(string_keys), Lookup(keys)
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], [], []]
             for start, end, data, offsets in slices(batch.column("text")):
                 found, bounds = hashed_words(data, offsets)
                 at = word_at.find(found)
@@ -208,29 +243,38 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 known, sums = np.append(0, np.cumsum(at >= 0)), np.append(0, np.cumsum(scores[at]))
                 rare, rare_bounds = found[at < 0].view(np.int64), np.append(0, np.cumsum(at < 0))[bounds]
                 strings, starts = byte_strings(data, offsets)
+                place = string_at.find(strings)
+                other, other_bounds = strings[place < 0].view(np.int64), np.append(0, np.cumsum(place < 0))[np.append(starts, len(strings))]
                 columns[0].append(np.diff(bounds) + 1)
                 columns[1].append(np.diff(known[bounds]) + (ends >= 0))
                 columns[2].append(np.diff(sums[bounds]) + (scores[ends] if ends >= 0 else np.log10(SMOOTHING) - norm))
-                columns[3].append(np.add.reduceat(model.score(strings), starts) / np.log(10))
+                columns[3].append(np.add.reduceat(string_scores[place], starts))
                 columns[4] += [rare[a:b] for a, b in zip(rare_bounds[:-1], rare_bounds[1:])]
+                for a, b in zip(other_bounds[:-1], other_bounds[1:]):
+                    for column, values in zip(columns[5:], summed(other[a:b])):
+                        column.append(values)
             flat = [np.concatenate(c) if c else np.zeros(0) for c in columns[:4]]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in passed), pa.array(flat[0].astype(np.int64)), pa.array(flat[1].astype(np.int64)),
-                 pa.array(flat[2].astype(float)), pa.array(flat[3].astype(float)), pa.array(columns[4], pa.list_(pa.int64()))],
-                [*passed, "n_tokens", "_known", "_base", "score", "_rare"])
+                 pa.array(flat[2].astype(float)), pa.array(flat[3].astype(float)), *(pa.array(c, pa.list_(pa.int64())) for c in columns[4:])],
+                [*passed, "n_tokens", "_known", "_base", "score", "_rare", "_key", "_times"])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    rows = stored(docs.mapInArrow(scored, f"{types}, n_tokens long, _known long, _base double, score double, _rare array<long>")
+    rows = stored(docs.mapInArrow(scored, f"{types}, n_tokens long, _known long, _base double, score double, _rare array<long>, "
+                                         "_key array<long>, _times array<long>")
                   .withColumn("_row", F.monotonically_increasing_id()))
     rare = (rows.select("_row", F.explode("_rare").alias("key")).groupBy("_row", "key").agg(F.count("*").alias("times"))
             .join(words, "key", "left")
             .groupBy("_row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("_more"),
                                  F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING) - float(norm))).alias("_rest")))
+    others = rows.select("_row", F.inline(F.arrays_zip("_key", "_times"))).withColumnRenamed("_key", "key")
+    others = (others.join(strings.of(others.select("key").distinct()), "key")
+              .groupBy("_row").agg(F.sum(F.col("_times") * F.col("score")).alias("_others")))
     zero = F.lit(0)
-    return (rows.join(rare, "_row", "left")
+    return (rows.join(rare, "_row", "left").join(others, "_row", "left")
             .select(*passed, "n_tokens", (F.col("_known") + F.coalesce("_more", zero)).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"), (F.col("_base") + F.coalesce("_rest", zero)).alias("base_score"),
-                    "score"))
+                    (rows["score"] + F.coalesce("_others", zero)).alias("score")))
 
 
 def held_out_likelihoods(docs: DataFrame) -> DataFrame:
