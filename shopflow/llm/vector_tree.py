@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and every vector is indexed under the lea
 it descends to. A query walks the tree best bin first: a priority queue holds the
 nodes seen so far by their centre's inner product with the query, and yields leaves
 one by one. How many leaves are visited is calibrated on the sample: visits widen
-until the wanted share of true neighbours is found.
+until the wanted share of true neighbours is found. A query whose leaves hold too few
+rows by then goes on until they hold enough.
 """
 
 from __future__ import annotations
@@ -51,6 +52,17 @@ class VectorTree:
                 node[own] = self.children[parent][_nearest(vectors[own], self.centres[self.children[parent]])]
         return self.leaf[node]
 
+    def visited(self, query: np.ndarray, held: np.ndarray, wanted: int) -> np.ndarray:
+        """For each leaf, whether the query goes there: to ``visits`` leaves, and on
+        until they hold ``wanted`` rows; ``held`` has the rows of each."""
+        out = np.zeros(len(held), bool)
+        for place, leaf in enumerate(self.walk(query)):
+            if place >= self.visits and wanted <= 0:
+                break
+            out[leaf] = True
+            wanted -= held[leaf]
+        return out
+
     def walk(self, query: np.ndarray) -> Iterator[int]:
         """Leaves for a query, best bin first."""
         queue = [(0.0, 0)]
@@ -123,22 +135,23 @@ def nearest_vectors(vectors: DataFrame, query: str, k: int = NEIGHBOURS, recall:
     share = min(1.0, SAMPLE / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("vec_id").toPandas()
     wide = np.stack(sample["embedding"]).astype(float) if len(sample) else np.zeros((0, 1))
-    shared = vectors.sparkSession.sparkContext.broadcast(fit_tree(wide, k, recall))
+    fitted = fit_tree(wide, k, recall)
+    shared = vectors.sparkSession.sparkContext.broadcast(fitted)
 
     def indexed(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array(shared.value.leaves(matrix(batch.column("embedding"), batch.num_rows)), pa.int64())]
 
     def visited(batch: pa.RecordBatch) -> list[pa.Array]:
-        tree = shared.value
-        return [pa.array([[leaf for leaf, _ in zip(tree.walk(q), range(tree.visits))]
-                          for q in matrix(batch.column("embedding"), batch.num_rows)], pa.list_(pa.int64()))]
+        # A query's own rows do not count, wherever they are.
+        own, queries = batch.column("own").to_pylist(), matrix(batch.column("embedding"), batch.num_rows)
+        return [pa.array([shared.value.visited(q, held, k + n) for q, n in zip(queries, own)], pa.list_(pa.bool_()))]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches):
             queries, ids, leaf = unit.queries_vec_id, unit.rows_vec_id, unit.rows_leaf[:, 0]
             scores = np.full((len(queries), len(ids)), -np.inf)
             for number in np.unique(leaf):
-                rows, who = np.flatnonzero(leaf == number), np.flatnonzero((unit.queries_visits == number).any(axis=1))
+                rows, who = np.flatnonzero(leaf == number), np.flatnonzero(unit.queries_visits[:, number])
                 # Not a matrix product: equal vectors must get equal scores wherever they stand.
                 scores[np.ix_(who, rows)] = np.einsum("qd,rd->qr", unit.queries_embedding[who], unit.rows_embedding[rows])
             scores[queries[:, None] == ids[None, :]] = -np.inf
@@ -147,7 +160,11 @@ def nearest_vectors(vectors: DataFrame, query: str, k: int = NEIGHBOURS, recall:
             yield pa.RecordBatch.from_arrays([pa.array(queries[which]), pa.array(ids[flat]), pa.array(scores[which, flat])],
                                              ["query_id", "vec_id", "score"])
 
-    asked = with_computed(rows.where(query).dropDuplicates(["vec_id"]), {"visits": T.ArrayType(T.LongType())}, visited)
-    index = with_computed(rows, {"leaf": T.LongType()}, indexed)
-    found = met(dealt(index, UNIT_ROWS, "rows"), dealt(asked, UNIT_QUERIES, "queries"))
+    index = dealt(with_computed(rows, {"leaf": T.LongType()}, indexed), UNIT_ROWS, "rows")
+    held = np.zeros(fitted.leaf.max() + 1, int)
+    for leaf, count in index.select(F.explode("rows_leaf").alias("leaf")).groupBy("leaf").count().collect():
+        held[leaf] = count
+    asked = rows.where(query).groupBy("vec_id").agg(F.first("embedding").alias("embedding"), F.count("*").alias("own"))
+    asked = with_computed(asked, {"visits": T.ArrayType(T.BooleanType())}, visited).drop("own")
+    found = met(index, dealt(asked, UNIT_QUERIES, "queries"))
     return ranked_matches(found.mapInArrow(scored, "query_id long, vec_id long, score double"), k, F.col("score"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.llm import block_search, vector_tree, vectors
 
@@ -52,6 +53,13 @@ def test_nearest_vectors_reach_the_recall(table):
     assert hits >= 0.9 * sum(len(wanted[q]) for q in found)
 
 
+def test_small_leaves_do_not_shorten_the_result(table):
+    _, df = table
+    copies = df.where("vec_id = 20").withColumn("_", F.explode(F.sequence(F.lit(1), F.lit(30)))).drop("_")
+    found = _found(vector_tree.nearest_vectors(df.union(copies), "vec_id % 20 = 0", recall=0.01))
+    assert len(found) == 44 and all(len(ids) == 20 for ids in found.values())
+
+
 def test_few_or_no_vectors(table, spark):
     _, df = table
     for search in (vector_tree.nearest_vectors, block_search.top_matches):
