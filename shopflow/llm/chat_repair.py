@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.groups import unit_tables
+from shopflow.llm.groups import numbered, unit_tables
 
 START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = ("", "system", "user", "assistant")
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 MERGE, RELABEL, GUESS, INSERT = 1.0, 2.0, 0.5, 3.0
-#: Range of turn numbers that is solved at once.
+#: Most turns that are solved at once.
 STRETCH = 4096
 
 Step = tuple[float, str, tuple[int, ...]]
@@ -142,7 +142,7 @@ def repaired_chats(turns: DataFrame) -> DataFrame:
     """Every turn with its repaired role and its part of the rendered chat.
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text`` and ignores other columns. Turns
-    follow each other by ``turn`` (nulls last), then role and text; ``stretch`` and
+    follow each other by ``turn`` (nulls last), then role and a hash of the text; ``stretch`` and
     ``place`` number them in that order. ``action`` is keep, relabel, merge, or insert
     if empty turns come before; ``cost`` sums to the least cost of the chat. The
     ``rendered`` parts of a chat, joined in order, are its whole text; the opening of a
@@ -152,17 +152,17 @@ def repaired_chats(turns: DataFrame) -> DataFrame:
     """
     role = F.lower(F.trim(F.coalesce(F.col("role").cast("string"), F.lit("?"))))
     turns = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), role.alias("role"), F.col("text").cast("string"),
-                         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("chat"),
-                         F.coalesce(F.expr(f"turn div {STRETCH}"), F.lit((1 << 63) - 1)).alias("stretch"))
+                         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("chat"))
+    turns = numbered(turns, "chat", [F.asc_nulls_last("turn"), F.col("role"), F.xxhash64("text")], "number")
+    turns = turns.withColumn("stretch", F.expr(f"number div {STRETCH}"))
     unit = F.concat_ws("/", "chat", "stretch").alias("unit")
-    order = ["unit", F.asc_nulls_last("turn"), "role", F.asc_nulls_first("text")]
 
-    roles = turns.select(unit, "chat", "stretch", "turn", "role")
-    summaries = (roles.repartition("unit").sortWithinPartitions(*order[:3])
+    roles = turns.select(unit, "chat", "stretch", "number", "role")
+    summaries = (roles.repartition("unit").sortWithinPartitions("unit", "number")
                  .mapInArrow(_summaries, "chat string, stretch long, costs array<double>"))
     borders = (summaries.repartition("chat").sortWithinPartitions("chat", "stretch")
                .mapInArrow(_borders, "chat string, stretch long, entry int, exit int, last boolean"))
     whole = turns.join(borders, ["chat", "stretch"]).select(unit, *turns.columns, "entry", "exit", "last")
     kind = turns.schema["conv_id"].dataType.simpleString()
-    return whole.repartition("unit").sortWithinPartitions(*order).mapInArrow(
+    return whole.repartition("unit").sortWithinPartitions("unit", "number").mapInArrow(
         _rendered, f"conv_id {kind}, turn long, stretch long, place long, role string, action string, cost double, rendered string")

@@ -71,6 +71,24 @@ def ranked(df: DataFrame, group: list[str], position: Column, order: list[Column
             .drop("_b", "_g", "_r", "_before"))
 
 
+def numbered(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
+    """Row numbers from 0 inside each group, for an ``order`` of any values.
+
+    Rows are sorted by ranges of group and order together, so neither a large group
+    nor a common value is one task. A row's number is its place in its range, moved
+    up by the group's counts in the ranges before. Equal rows are numbered as they come.
+    """
+    every = [F.col(group), *order, F.col("_row")]
+    placed = stored(df.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*every).sortWithinPartitions(*every)
+                    .drop("_row").withColumn("_at", F.monotonically_increasing_id()))
+    # The upper bits of these ids are the range, the lower 33 the place in it.
+    cut = placed.withColumn("_b", F.shiftright("_at", 33))
+    before = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy(group, "_b").agg(F.min("_at").alias("_first"), F.count("*").alias("_c")).select(
+        group, "_b", (F.col("_first") - F.coalesce(F.sum("_c").over(before), F.lit(0))).alias("_start"))
+    return cut.join(starts, [group, "_b"]).withColumn(name, F.col("_at") - F.col("_start")).drop("_b", "_at", "_start")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Smallest reachable id for each linked id, by alternating stars.
 

@@ -95,6 +95,27 @@ def test_repaired_chats_are_legal_and_cheapest(spark, monkeypatch):
         assert sum(r.cost for r in own) == _least(roles)
 
 
+def test_turns_of_any_numbers_are_cut_into_small_stretches(spark, monkeypatch):
+    monkeypatch.setattr(chat_repair, "STRETCH", 5)
+    # These turns are made up for the test: many have no chat, or repeat a turn number or lack it.
+    rows = [(None, i % 2, "user", f"hi {i}") for i in range(40)] + [(1, None if i % 3 else 7, "assistant", "hi") for i in range(23)]
+    found = chat_repair.repaired_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for chat, size in ((None, 40), (1, 23)):
+        own = sorted((r for r in found if r.conv_id == chat), key=lambda r: (r.stretch, r.place))
+        assert [(r.stretch, r.place) for r in own] == [divmod(i, 5) for i in range(size)]
+        turns = [r.turn for r in own]
+        assert turns == sorted(turns, key=lambda t: (t is None, t))
+        assert sum(r.cost for r in own) == min(_cheapest([r[2] for r in rows if r[0] == chat]))
+
+
+def _cheapest(roles):
+    """The cost of each last state, its closing with it."""
+    cost = np.array([0, np.inf, np.inf, np.inf])
+    for role in roles:
+        cost = (cost[:, None] + [[step[0] for step in row] for row in chat_repair.steps(role)]).min(axis=0)
+    return cost + [chat_repair.closing(state) for state in range(4)]
+
+
 def test_odd_chats(spark):
     schema = "conv_id long, turn long, role string, text string, action int, unit string"
     assert chat_repair.repaired_chats(spark.createDataFrame([], schema)).collect() == []
