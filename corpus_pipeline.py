@@ -17,7 +17,7 @@ from shopflow.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
+    """Documents with letters in their texts; a missing language becomes the likeliest learned one."""
     return in_known_language(docs)
 
 

@@ -160,7 +160,8 @@ def held_out_languages(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts of no language; a missing ``lang`` is filled in.
+    """``docs`` without texts that have no letters; a missing ``lang`` is filled in with
+    the likeliest learned language, also where the text is in another one.
 
     Learns from the labelled rows of ``docs``. If there are none, every text with
     a letter stays as it is.
