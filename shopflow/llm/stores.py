@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,26 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(conf).delete(path, True)
 
 
+@contextmanager
+def bucketed_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str, int], DataFrame]]:
+    """A function that stores rows in ``buckets`` by the hash of a column, for the time
+    of the block. Two tables with as many buckets are joined on that column where they
+    lie, however often: neither is shuffled. Tasks write one file for each bucket they hold."""
+    names = []
+
+    def write(df: DataFrame, column: str, buckets: int) -> DataFrame:
+        name = f"bucketed_{uuid.uuid4().hex}"
+        names.append(name)
+        df.write.bucketBy(buckets, column).format("parquet").saveAsTable(name)
+        return spark.table(name)
+
+    try:
+        yield write
+    finally:
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def stored(df: DataFrame, lasting: bool = False) -> DataFrame:
     """``df`` written once to the shared folder and read back."""
     spark = df.sparkSession

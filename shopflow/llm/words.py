@@ -1,8 +1,8 @@
 """Words of Arrow text columns as numpy arrays of 64-bit hashes.
 
-A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return; A-Z count as a-z. All words of a slice of documents
-are hashed at once from running sums, with no Python step per word.
+Unless told otherwise, a word is a run of bytes other than space, tab, line feed,
+vertical tab, form feed and carriage return, and A-Z count as a-z. All words of a
+slice of documents are hashed at once from running sums, with no Python step per word.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ def lowered() -> np.ndarray:
 
 
 _LETTER = mixed(lowered().astype(np.uint64) + np.uint64(1))
+_CASED_LETTER = mixed(np.arange(1, 257, dtype=np.uint64))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -67,15 +68,22 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and for each row where its words start and end."""
+    hashes, starts, _ = word_spans(data, offsets)
+    return hashes, np.searchsorted(starts, offsets) if len(data) else np.zeros(len(offsets), np.int64)
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE,
+               cased: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words with the first byte of each and the one after its last.
+    ``space`` says for each byte value whether it stands between words."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    word = ~_SPACE[data]
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    word = ~space[data]
     inner = np.empty(len(data) + 1, bool)
     inner[1:-1] = word[1:] & word[:-1]
     inner[offsets] = False
     starts = np.flatnonzero(word & ~inner[:-1])
     ends = np.flatnonzero(word & ~inner[1:]) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * _power(_MULTIPLIER, len(data)), out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    np.cumsum((_CASED_LETTER if cased else _LETTER)[data] * _power(_MULTIPLIER, len(data)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts]), starts, ends
