@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.llm.block_search import top_matches
+from shopflow.llm.centroid_clusters import cluster_report
 from shopflow.llm.chat_repair import repaired_chats
+from shopflow.llm.collocations import collocations
 from shopflow.llm.language_id import held_out_languages
 from shopflow.llm.near_copies import near_copy_components
 from shopflow.llm.packing import packed
 from shopflow.llm.personal_data import personal_data_spans
 from shopflow.llm.pieces import encoding_digests, read_model
+from shopflow.llm.repeated_passages import kept_digests
 from shopflow.llm.shards import document_shards
 from shopflow.llm.text_likelihood import held_out_likelihoods
 from shopflow.llm.vector_tree import nearest_vectors
@@ -69,3 +72,18 @@ def run_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_top_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exact best matches of every fiftieth vector."""
     return top_matches(_table(spark, base_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def run_centroid_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every vector after ten rounds of exact k-means."""
+    return cluster_report(_table(spark, base_dir, "embeddings"))
+
+
+def run_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    return kept_digests(_table(spark, base_dir, "documents"))
+
+
+def run_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, base_dir, "documents"))

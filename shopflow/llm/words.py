@@ -87,3 +87,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_CASED_LETTER if cased else _LETTER)[data] * _power(_MULTIPLIER, len(data)), out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts]), starts, ends
+
+
+def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the word sequence from each start to before its end."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power(_MULTIPLIER, len(words)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(words) + 1)[starts])
