@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from shopflow.llm.groups import by_unit, unit_tables
 from shopflow.llm.rows import with_computed
-from shopflow.llm.stores import SMALL_ROWS, stored
+from shopflow.llm.stores import stored
 from shopflow.llm.word_index import WordIndex
 from shopflow.llm.words import mixed, sequence_hashes, slices, word_spans
 
@@ -145,21 +145,20 @@ def _repeats(texts: DataFrame, width: int) -> DataFrame:
     """For each text with repeated windows, their places: ``repeats`` has the first window
     of each run and a mask of those repeated. ``texts`` has a ``text`` and two keys."""
     runs = stored(texts.mapInArrow(_runs(width), "_key long, _row long, at int, n int, anchor long, passage long, times int"))
+    anchors = runs.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
+    runs = stored(runs.drop("times").join(anchors, "anchor", "left_semi"))
     passages = runs.groupBy("anchor", "passage").agg(
-        F.count("*").alias("count"), F.sum("times").alias("times"), *(F.first(c).alias(c) for c in (*_PLACE, "at", "n")))
-    anchors = (passages.groupBy("anchor").agg(F.sum("times").alias("_times"), F.count("*").alias("sharing"))
-               .where("_times > 1").drop("_times"))
-    passages = stored(passages.drop("times").join(anchors, "anchor"))
-    total = passages.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.col("n") + width - 1), F.lit(0)).alias("words")).first()
+        F.count("*").alias("count"), *(F.first(c).alias(c) for c in (*_PLACE, "at", "n")))
+    passages = stored(passages.join(passages.groupBy("anchor").agg(F.count("*").alias("sharing")), "anchor"))
+    total = passages.agg(F.coalesce(F.sum(F.col("n") + width - 1), F.lit(0))).first()[0]
 
     def spelled(chosen: DataFrame) -> DataFrame:
         wanted = chosen.groupBy(*_PLACE).agg(F.collect_list(F.struct("at", "n", "anchor", "passage", "count")).alias("wanted"))
-        wanted = F.broadcast(wanted) if total.n <= SMALL_ROWS else wanted
-        return texts.join(wanted, _PLACE).select("text", "wanted").mapInArrow(
+        return texts.join(wanted.hint("merge"), _PLACE).select("text", "wanted").mapInArrow(
             _spelled(width), "anchor long, passage long, count long, n int, words array<long>")
 
     def searched(spelled: DataFrame) -> DataFrame:
-        unit = F.pmod(F.xxhash64("anchor"), F.lit(-(-max(total.words, 1) // SHARD_WORDS)))
+        unit = F.pmod(F.xxhash64("anchor"), F.lit(-(-max(total, 1) // SHARD_WORDS)))
         return by_unit(spelled.withColumn("unit", unit), "anchor", "passage", "count", "n", "words").mapInArrow(
             _searched(width), "anchor long, passage long, mask long")
 
@@ -191,9 +190,9 @@ def without_repeated_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame
         raise ValueError("windows must have 26 to 86 words")
     text = F.col("text").cast("string")
     keyed = docs.withColumn("_key", F.xxhash64(text)).withColumn("_row", F.xxhash64(text, F.col("doc_id").cast("string"), F.lit(1)))
-    repeats = stored(_repeats(keyed.select(text.alias("text"), *_PLACE), width))
-    few = repeats.agg(F.coalesce(F.sum(F.size("_repeats")), F.lit(0))).first()[0] <= SMALL_ROWS
-    keyed = keyed.join(F.broadcast(repeats) if few else repeats, _PLACE, "left").drop(*_PLACE)
+    # These lists grow with the texts, so they are never broadcast.
+    repeats = _repeats(keyed.select(text.alias("text"), *_PLACE), width).hint("merge")
+    keyed = keyed.join(repeats, _PLACE, "left").drop(*_PLACE)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         texts, sizes, removed = [], [], []
