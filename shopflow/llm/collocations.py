@@ -29,7 +29,7 @@ TOP = 2000
 #: A phrase is part of a longer one if that makes up this share of its occurrences.
 PART_PERCENT = 50
 #: Most suffixes of a branch; groups hold about as many.
-BUDGET = 4_000_000
+BUDGET = 1_000_000
 #: Words that a task sorts at a time.
 CHUNK = 2_000_000
 
@@ -194,9 +194,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, budget: int = BUDGET) ->
     large = large_pairs = _large(words, budget)
     if len(large):
         large_pairs = _large(texts.mapInArrow(_pairs_of(large), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), budget)
-    dealt = texts.mapInArrow(_suffixes(-(-max(total, 1) // budget), large, large_pairs),
+    groups = -(-max(total, 1) // budget)
+    dealt = texts.mapInArrow(_suffixes(groups, large, large_pairs),
                              "group int, first array<long>, second array<long>, third array<long>, n array<int>")
-    found = stored(dealt.repartition("group").sortWithinPartitions("group")
+    found = stored(dealt.repartition(groups, "group").sortWithinPartitions("group")
                    .mapInArrow(_subtrees(least, large_pairs), "first long, second long, third long, a long, whole boolean"))
     parts = found.where("not whole").groupBy("first", "second", "third").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
     return words, found.where("whole").drop("whole").union(parts)

@@ -46,7 +46,7 @@ def rows():
     return [(text(), rng.choice(["en", "de", None])) for _ in range(150)] + odd
 
 
-@pytest.mark.parametrize("budget, chunk", [(4_000_000, 2_000_000), (300, 77)])
+@pytest.mark.parametrize("budget, chunk", [(1_000_000, 2_000_000), (300, 77)])
 def test_equals_plain_counts(spark, monkeypatch, rows, budget, chunk):
     monkeypatch.setattr(collocations, "CHUNK", chunk)
     docs = spark.createDataFrame([(*r, "?") for r in rows], "text string, lang string, phrase string")
