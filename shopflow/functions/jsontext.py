@@ -39,17 +39,23 @@ def json_string_member(text: Column | str, key: str) -> Column:
     return variant_string_member(parse_json_text(text), key)
 
 
+def _top_level_number(key: str, depth: int = 4) -> str:
+    """A pattern for the number of a member, passing over strings and over objects nested ``depth`` deep."""
+    passed = text = r'[^{}"]++|"(?:[^"\\]|\\.)*+"'
+    for _ in range(depth):
+        passed = rf"{text}|\{{(?:{passed})*+\}}"
+    return rf'^\s*\{{(?:{passed})*?"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
 def json_scalar_text(text: Column | str, key: str) -> Column:
     """The member as text when it is a scalar: strings unquoted, numbers and
     booleans exactly as they are written. Null for missing members, JSON null,
     objects, arrays and invalid JSON."""
     member, kind = _member(parse_json_text(text), key)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    # A parsed number has lost its spelling, so it is looked up in the text: the
-    # key can also occur in nested objects, but there with another value.
-    written = F.regexp_extract_all(_col(text), F.lit(f'"{re.escape(key)}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    number = F.try_variant_get(member, "$", "double")
-    spelled = F.get(F.filter(written, lambda token: token.try_cast("double") == number), F.lit(0))
+    # A parsed number has lost its spelling, so it is looked up in the text.
+    written = F.regexp_extract(_col(text), _top_level_number(key), 1)
+    spelled = F.when(written != "", written)
     plain = F.try_variant_get(member, "$", "string")
     is_number = ~kind.isin("STRING", "BOOLEAN", "VOID")
     return F.when(kind.isNotNull() & ~nested, F.when(is_number, F.coalesce(spelled, plain)).otherwise(plain))

@@ -46,8 +46,9 @@ def daily_type_sums(moves: DataFrame, keys: Sequence[str], extra: Sequence[Colum
 def event_order() -> Column:
     """A movement's place in time, then by id, as one number. A struct would order
     the same but makes aggregates sort; a number lets them hash."""
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', updated_at)")
-    return micros.cast("decimal(17,0)") * F.lit(10 ** 18).cast("decimal(19,0)") + F.col("id")
+    # A difference of zone-less times is the same in every session time zone.
+    seconds = F.expr("cast(updated_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' as decimal(20,6))")
+    return (seconds * 1_000_000).cast("decimal(17,0)") * F.lit(10 ** 18).cast("decimal(19,0)") + F.col("id")
 
 
 def dated_movements(usage: DataFrame, columns: Sequence[str], start=None, end=None,

@@ -186,7 +186,7 @@ def weekly_brief(top: DataFrame, trend: DataFrame, articles: DataFrame, posts: D
 def newest_export(t: Tables) -> tuple[DataFrame, date]:
     """The newest weekly product export and the Monday its week starts on."""
     exports = t.records("weekly_product")
-    week = exports.agg(F.max("week_start")).first()[0]
+    week = exports.agg(F.max("week_start")).first()[0] or date(1970, 1, 5)  # without exports any week is empty
     return exports.where(F.col("week_start") == F.lit(week)).select(
         "product_name", "artist_name", "visitor_cnt", "buyer_cnt", "order_cnt", "gmv"), week
 

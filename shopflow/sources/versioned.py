@@ -35,6 +35,8 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
 
 
 LOAD_COLUMN = "load"
+# Most files that a load writes for one day.
+FILES_OF_A_DAY = 8
 
 
 def new_load_id() -> str:
@@ -42,18 +44,39 @@ def new_load_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def write_snapshot(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the newest version of a table. It shows once it is complete, and
+    ``df`` may be derived from the version before."""
+    folder = f"{path}/{new_load_id()}"
+    df.write.parquet(folder)
+    return folder
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a table, or None if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    done = [s.getPath().toString() for s in fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS"))]
+    return spark.read.parquet(max(done).removesuffix("/_SUCCESS")) if done else None
+
+
 def append_partitions(df: DataFrame, path: str, partition: str, first: date | None = None,
-                      last: date | None = None) -> str:
+                      last: date | None = None, days: Sequence[date] | None = None) -> str:
     """Append ``df`` as a new load, partitioned by the date column ``partition``.
 
-    The load covers the days from ``first`` to ``last`` (open where None). Earlier
+    The load covers the days from ``first`` to ``last`` (open where None), or only
+    ``days``. Rows of a day are dealt to a few tasks, so a day has few files. Earlier
     loads stay untouched; ``latest_partitions`` shows each day's newest covering
     load, so a reload replaces its days for readers, emptied ones too. The record
     of the load is written last: a load that was cut short does not show.
     """
     spark, load_id = df.sparkSession, new_load_id()
-    df.write.partitionBy(partition).parquet(f"{path}/rows/{LOAD_COLUMN}={load_id}")
-    spark.createDataFrame([(load_id, first, last)], f"{LOAD_COLUMN} string, first date, last date").coalesce(1).write.mode(
+    dealt = df.repartition(partition, F.pmod(F.xxhash64(*df.columns), F.lit(FILES_OF_A_DAY)))
+    dealt.write.partitionBy(partition).parquet(f"{path}/rows/{LOAD_COLUMN}={load_id}")
+    covered = [(first, last)] if days is None else [(day, day) for day in days]
+    spark.createDataFrame([(load_id, *bounds) for bounds in covered], f"{LOAD_COLUMN} string, first date, last date").coalesce(1).write.mode(
         "append").parquet(f"{path}/loads")
     return load_id
 

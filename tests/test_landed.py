@@ -45,6 +45,12 @@ def test_scalar_members_keep_their_text(spark):
     assert got == [("10.0", "1.50", "1e3", "true", None, None, "dot", "[1]", None), (None,) * 9, (None,) * 9]
 
 
+def test_a_nested_member_does_not_lend_its_spelling(spark):
+    texts = ['{"x":{"name":1.0},"name":1}', '{"name":1,"x":{"name":1.0}}', '{"x":[{"y":{"name":1.0}}],"s":"\\"name\\":1.0 }","name":1}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.t for r in df.select(json_scalar_text("t", "name").alias("t")).collect()] == ["1"] * 3
+
+
 def test_catalogue_by_hand(spark):
     rows = [(i, i % 3, "NEW" if i % 2 else "OLD", None if i < 8 else '{"k": 1}', f"note {i}" * 9, "2026-01-01 10:00:00") for i in range(1, 11)]
     df = spark.createDataFrame(rows, "id long, ref_id long, status string, item_info string, memo string, created_at string")

@@ -27,6 +27,8 @@ CASES = [
      {**FEB, "partner_id": None}),
     ("relative_stock_ledger", ledger.run_relative_stock_ledger, ledger.RELATIVE_STOCK_LEDGER_SQL, {}),
     ("first_last_stock_ledger", ledger.run_first_last_stock_ledger, ledger.FIRST_LAST_STOCK_LEDGER_SQL, FEB),
+    # Clocks change in the session's time zone on 8 March.
+    ("first_last_stock_ledger_all", ledger.run_first_last_stock_ledger, ledger.FIRST_LAST_STOCK_LEDGER_SQL, {}),
     ("chain_bounds", ledger.run_chain_bounds, ledger.CHAIN_BOUNDS_SQL, {}),
     ("fallback_sku_names", ledger.run_fallback_sku_names, ledger.FALLBACK_SKU_NAMES_SQL, {}),
     ("chain_stock_ledger", ledger.run_chain_stock_ledger, ledger.CHAIN_STOCK_LEDGER_SQL, {}),

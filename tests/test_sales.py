@@ -171,3 +171,14 @@ def test_sellers_by_hand(spark, sf_dir):
             {"id": 8, "name": "Bare", "subprojects": []}], contract=[{"id": 8, "business_model_type": "LI"}])
     assert sorted(tuple(r) for r in sellers.artist_partners(t).collect()) == [("A", 1, "Older"), ("B", 2, None)]
     assert sorted(tuple(r) for r in sellers.project_contracts(t).collect()) == [(7, "Tour", 1, 8, "LI"), (7, "Tour", 1, 9, None)]
+
+
+def test_fees_of_several_claims_add_up(spark, sf_dir):
+    noon = at("02-01 03:00")
+    claim = lambda i: {"id": i, "order_id": 1, "refund_amount": Decimal(1), "refund_currency": "KRW", "created_at": noon}
+    line = lambda i, c, own: {"id": i, "claim_id": c, "order_bundle_id": 7, "order_line_id": own, "quantity": 1, "type": "PURCHASED"}
+    fee = lambda i, c, amount: {"id": i, "claim_id": c, "order_bundle_id": 7, "refunded_delivery_fee": Decimal(-amount)}
+    t = made_tables(spark, sf_dir, claim=[claim(1), claim(2)], claim_line=[line(3, 1, 21), line(4, 1, 22), line(5, 2, 23)],
+                    claim_delivery_fee=[fee(6, 1, 2000), fee(7, 2, 1500)])
+    got = sales._bundle_claim_fees(t, None, None, "Asia/Seoul").collect()
+    assert [(r.order_bundle_id, r.claim_dt, r.bundle_claim_fee) for r in got] == [(7, date(2026, 2, 1), 3500)]
