@@ -17,7 +17,7 @@ raw events, so a SKU with a large share of all movements costs one row per day.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,26 +59,35 @@ def _balance_columns(key: str, end: DayBound, physical: str) -> tuple[Column, Co
 
 def anchored_stock_ledger(t: Tables, start: DayBound = None, end: DayBound = None,
                           partner_id: int | None = None, sku_id: int | None = None,
-                          tz: str = DEFAULT_TZ) -> DataFrame:
+                          tz: str = DEFAULT_TZ, opening: tuple[date, DataFrame] | None = None) -> DataFrame:
     """Daily ledger per SKU anchored on the current stock snapshot.
 
     ``initial = physical - deltas after end - deltas in range``; opening adds
     the net of earlier days in range and closing adds the day's net. Only days
-    with movements appear, and only SKUs that have a stock row.
+    with movements appear, and only SKUs that have a stock row. ``opening``, a day before
+    ``start`` and the ``quantity`` of every ``sku_id`` at its end, takes the place of the
+    snapshot; then no movement after ``end`` is read.
     """
     master = sku_master(t.sku, t.sku_group).select("sku_id", "sku_nm", "sku_code", "biz_partner_id", "composition_type")
     usage = t.stock_usage
     if partner_id is not None:
         master = master.where(F.col("biz_partner_id") == F.lit(partner_id))
         usage = usage.join(master.select("sku_id"), "sku_id", "left_semi")
-    moves = movements(usage, ["sku_id", "type", "delta"], start, None, tz, sku_id)
+    first, last = (start, None) if opening is None else (opening[0] + timedelta(days=1), end)
+    moves = movements(usage, ["sku_id", "type", "delta"], first, last, tz, sku_id)
     daily = daily_type_sums(
         moves, ["sku_id", "dt"],
         extra=[F.sum(typed_delta("OUTGOING_COMPLETED", F.abs("delta"))).alias("_out_abs")],
     )
-    stock = t.stock if sku_id is None else t.stock.where(F.col("sku_id") == F.lit(sku_id))
-    physical = stock.groupBy("sku_id").agg(F.sum("physical_quantity").alias("_physical"))
-    closing, in_range, whole = _balance_columns("sku_id", end, "_physical")
+    if opening is None:
+        stock = t.stock if sku_id is None else t.stock.where(F.col("sku_id") == F.lit(sku_id))
+        physical = stock.groupBy("sku_id").agg(F.sum("physical_quantity").alias("_physical"))
+        closing, in_range, whole = _balance_columns("sku_id", end, "_physical")
+    else:
+        physical = opening[1].select("sku_id", F.col("quantity").alias("_physical"))
+        by_sku, in_range = Window.partitionBy("sku_id"), F.col("dt") >= F.lit(as_date(start))
+        whole = by_sku.orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        closing = F.col("_physical") + F.sum("net_delta").over(by_sku.orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_component = components(t.bundled_sku).withColumn("_component", F.lit(True))
     ledger = (
         daily.join(physical, "sku_id")
