@@ -175,8 +175,8 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     (smallest id reachable over links, its own included) and ``kept`` (whether
     that is its own). Texts under five words count as one shingle; null texts and
     texts without words have none and are linked with nothing. Rows that share a
-    ``doc_id`` count as one document. Without ``doc_id`` a row has no component
-    and is kept.
+    ``doc_id`` count as one document and get one component, but for those without words.
+    Without ``doc_id`` a row has no component and is kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stored(texts.mapInArrow(
@@ -200,7 +200,11 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     wanted = stored(members.select("id", "component").join(sizes, "component"))
     whole = texts.join(broadcast_if_small(wanted), F.col("id") == F.col("doc_id"))
     units = by_unit(pair_units(whole, "component", parts, "id"), "id", "text")
-    linked = connected(units.mapInArrow(_confirmed, "a long, b long"))
+    links = units.mapInArrow(_confirmed, "a long, b long")
+    # Different texts under one id are one document, so it links what their sets are linked with.
+    repeated = sketches.where("n_shingles > 0").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null")
+    several = sketches.select("doc_id", *same).join(repeated, "doc_id", "left_semi").join(classes.select("id", *same), same)
+    linked = connected(links.union(several.select("doc_id", "id")))
 
     found = classes.drop("bands").join(linked, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (sketches.drop("bands").join(found, same, "left")
@@ -210,10 +214,11 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest id left of each component."""
+    """``docs`` with one row left of each component. Every row is judged by its own text,
+    whether it shares its ``doc_id`` with others or has none."""
+    # Numbers given to rows only hold once they are written.
+    rows = stored(docs.withColumn("_copy_row", F.monotonically_increasing_id()))
     with passing_tables(docs.sparkSession):
-        found = stored(near_copy_components(docs).select("doc_id", "kept"), lasting=True)
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    copies = found.where("not kept").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
-    return kept.distinct() if repeated.take(1) else kept
+        found = near_copy_components(rows.select(F.col("_copy_row").alias("doc_id"), "text"))
+        copies = stored(found.where("not kept").select(F.col("doc_id").alias("_copy_row")), lasting=True)
+    return rows.join(broadcast_if_small(copies), "_copy_row", "left_anti").drop("_copy_row")

@@ -64,3 +64,15 @@ def test_connected_chain_and_star(spark):
     chain = [(i, i + 1) for i in range(100, 150)] + [(7, i) for i in range(8, 90)] + [(3, 3)]
     found = {r.id: r.component for r in connected(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(101, 151)} | {i: 7 for i in range(8, 90)}
+
+
+def test_documents_that_share_an_id(spark):
+    x, y = "one two three four five six seven", "another text that nothing else resembles here"
+    rows = [(3, x), (5, x), (5, y), (7, y), (None, x), (8, "alone in this table of texts"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_copies.near_copy_components(docs).where("n_shingles > 0 and doc_id is not null").collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(3, 3), (5, 3), (7, 3), (8, 8)}
+    # Texts are kept by what they say, so none is lost with the id of another.
+    for more in docs, docs.union(docs.where("doc_id = 8")):
+        left = near_copies.without_near_copies(more).collect()
+        assert sorted(str(r.text) for r in left if r.text) == sorted([x, y, "alone in this table of texts"])
