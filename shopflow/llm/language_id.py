@@ -24,7 +24,8 @@ BUCKETS = 1 << 16
 UNKNOWN = "und"
 #: About how many labelled documents of each language a model is fitted on.
 TRAINING_DOCUMENTS = 5000
-MAX_LANGUAGES = 500
+#: Most languages that are learned: the model has a column for each.
+MOST_LANGUAGES = 500
 _SLICE_CHARACTERS = 1 << 20
 _SALTS = ((2654435761,), (2246822519, 3266489917), (668265263, 374761393, 2869860233))
 
@@ -85,23 +86,22 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["lang", "feature", "n"])
 
 
-def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
+def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, languages: int = MOST_LANGUAGES) -> LanguageModel:
     """A model of the languages in ``lang``, learned from ``text``.
 
     Rows without text or language are left out. Of each language, a fixed random
-    choice by ``doc_id`` of about ``documents`` rows is read. Without labelled
-    rows the model knows no language.
+    choice of about ``documents`` rows is read. Beyond the ``languages`` with the most
+    rows, languages are not learned, and their texts get the likeliest learned one.
+    Without labelled rows the model knows no language.
     """
     labelled = labelled.where("lang is not null and text is not null").select(
         F.col("lang").cast("string").alias("lang"), "text", "doc_id")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages: the labels are not language codes")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0), np.float32))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, documents / sizes[k]))])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
     found = (chosen.select("lang", "text").mapInArrow(_counted, "lang string, feature long, n long")
              .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros((BUCKETS, len(languages)))
