@@ -122,9 +122,9 @@ class Codec:
         self.segment = re.compile(_SEGMENT if cut else r"(?s).+")
         #: The marker that the original puts before a text by itself, if it does.
         self.added = MARKER if self.tokenizer.normalizer.normalize_str("x")[0] == MARKER else ""
-        pieces = map(self.original.id_to_piece, range(self.original.get_piece_size()))
-        texts = [bytes([int(p[3:5], 16)]) if self.original.is_byte(i) else p.replace(MARKER, " ").encode()
-                 for i, p in enumerate(pieces)]
+        # What the rebuilt decoder makes of each piece, to decode whole columns at once.
+        pieces = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        texts = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(MARKER, " ").encode() for p in pieces]
         self.bytes, self.ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
         self.ids, self.bounds, self.uses, self.wrong = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64), set()
         self.remember([])
@@ -143,17 +143,21 @@ class Codec:
         self.wrong.intersection_update(self.place)
 
     def learn(self, segments: list[str]) -> None:
-        """Encode new segments both ways, a bounded number at a time."""
+        """Encode new segments, a bounded number at a time. The original confirms the ids,
+        and gives those of segments on which the two differ."""
         ids, sizes = [self.ids], [np.zeros(0, np.int64)]
         for start in range(0, len(segments), 10_000):
             new = segments[start:start + 10_000]
             theirs = self.original.encode([s.removeprefix(self.added).replace(MARKER, " ") for s in new], num_threads=1)
             if self.added in new:  # the original puts none before nothing
                 theirs[new.index(self.added)] = [self.original.piece_to_id(self.added)]
-            ours = self.bare.encode_batch_fast(new, add_special_tokens=False)
-            self.wrong.update(s for s, a, b in zip(new, ours, theirs) if a.ids != b)
-            ids.append(np.fromiter(chain.from_iterable(theirs), np.int32))
-            sizes.append(np.fromiter(map(len, theirs), np.int64))
+            ours = [found.ids for found in self.bare.encode_batch_fast(new, add_special_tokens=False)]
+            for i, (own, other) in enumerate(zip(ours, theirs)):
+                if own != other:
+                    self.wrong.add(new[i])
+                    ours[i] = other
+            ids.append(np.fromiter(chain.from_iterable(ours), np.int32))
+            sizes.append(np.fromiter(map(len, ours), np.int64))
         self.ids = np.concatenate(ids)
         self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes)))
 
