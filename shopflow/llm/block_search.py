@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.vectors import dealt, met, ranked_matches, units, usable
+from shopflow.llm.vectors import dealt, each_length, met, ranked_matches, units, usable
 
 BEST = 5
 SCALE = 256
@@ -64,11 +64,17 @@ def top_matches(vectors: DataFrame, query: str, k: int = BEST) -> DataFrame:
     Reads ``vec_id`` and ``embedding`` and ignores other columns; ``query`` is a
     condition on ``vec_id``. A component x counts as floor(256 x). Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, with ties to smaller ids; a
-    row never matches its own id. Rows that repeat an id are one query but
-    candidates each. Vectors that are null, of an uncommon length, or
-    hold null or non-finite components take no part. Scores are exact below 2^53.
+    row never matches its own id. Rows that repeat an id are one query, with the
+    smallest vector, but candidates each. Vectors that are null or hold null or
+    non-finite components take no part; others meet those of their own length. Scores
+    are exact below 2^53.
     """
-    rows = usable(vectors, zero=True).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * SCALE).cast("double")))
+    return each_length(usable(vectors, zero=True), lambda rows: _top_rows(rows, query, k))
+
+
+def _top_rows(rows: DataFrame, query: str, k: int) -> DataFrame:
+    """``top_matches`` among usable rows of one length."""
+    rows = rows.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * SCALE).cast("double")))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches):
@@ -78,6 +84,6 @@ def top_matches(vectors: DataFrame, query: str, k: int = BEST) -> DataFrame:
                 [pa.array(unit.queries_vec_id[who]), pa.array(top_ids[who, at]), pa.array(top[who, at].astype(np.int64))],
                 ["query_id", "vec_id", "score"])
 
-    queries = dealt(rows.where(query).dropDuplicates(["vec_id"]), UNIT_QUERIES, "queries")
+    queries = dealt(rows.where(query).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), UNIT_QUERIES, "queries")
     found = met(dealt(rows, UNIT_ROWS, "rows"), queries).mapInArrow(scored, "query_id long, vec_id long, score long")
     return ranked_matches(found, k, F.col("score"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.llm.rows import with_computed
-from shopflow.llm.vectors import best, dealt, matrix, met, ranked_matches, units, usable
+from shopflow.llm.vectors import best, dealt, each_length, matrix, met, ranked_matches, units, usable
 
 NEIGHBOURS = 20
 RECALL = 0.95
@@ -128,15 +128,21 @@ def nearest_vectors(vectors: DataFrame, query: str, k: int = NEIGHBOURS, recall:
     Reads ``vec_id`` and ``embedding`` and ignores other columns; ``query`` is a
     condition on ``vec_id``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, with ties to smaller ids; a row never matches its own id. Vectors that
-    are null, zero, of an uncommon length, or hold null or non-finite components
-    take no part. Rows that repeat an id are one query but candidates each.
+    are null or zero, or hold null or non-finite components, take no part; others meet
+    those of their own length. Rows that repeat an id are one query, with the smallest
+    vector, but candidates each.
     """
-    rows = usable(vectors, zero=False)
+    return each_length(usable(vectors, zero=False), lambda rows: _nearest_rows(rows, query, k, recall))
+
+
+def _nearest_rows(rows: DataFrame, query: str, k: int, recall: float) -> DataFrame:
+    """``nearest_vectors`` among usable rows of one length."""
     share = min(1.0, SAMPLE / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20)).orderBy("vec_id").toPandas()
+    chosen = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1 << 20)) < share * (1 << 20)
+    sample = rows.where(chosen).limit(2 * SAMPLE).orderBy("vec_id").toPandas()
     wide = np.stack(sample["embedding"]).astype(float) if len(sample) else np.zeros((0, 1))
     fitted = fit_tree(wide, k, recall)
-    shared = vectors.sparkSession.sparkContext.broadcast(fitted)
+    shared = rows.sparkSession.sparkContext.broadcast(fitted)
 
     def indexed(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array(shared.value.leaves(matrix(batch.column("embedding"), batch.num_rows)), pa.int64())]
@@ -164,7 +170,7 @@ def nearest_vectors(vectors: DataFrame, query: str, k: int = NEIGHBOURS, recall:
     held = np.zeros(fitted.leaf.max() + 1, int)
     for leaf, count in index.select(F.explode("rows_leaf").alias("leaf")).groupBy("leaf").count().collect():
         held[leaf] = count
-    asked = rows.where(query).groupBy("vec_id").agg(F.first("embedding").alias("embedding"), F.count("*").alias("own"))
+    asked = rows.where(query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.count("*").alias("own"))
     asked = with_computed(asked, {"visits": T.ArrayType(T.BooleanType())}, visited).drop("own")
     found = met(index, dealt(asked, UNIT_QUERIES, "queries"))
     return ranked_matches(found.mapInArrow(scored, "query_id long, vec_id long, score double"), k, F.col("score"))

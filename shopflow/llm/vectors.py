@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,8 +19,7 @@ def usable(vectors: DataFrame, zero: bool) -> DataFrame:
     """``vec_id`` and ``embedding`` as doubles, of the rows that can take part.
 
     Left out are null vectors, empty ones, those with null or non-finite
-    components, those of another length than most (ties: the shorter), and unless
-    ``zero`` those of zeros alone.
+    components, and unless ``zero`` those of zeros alone.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = "embedding is not null and size(embedding) > 0 and vec_id is not null and forall(embedding, x -> " \
@@ -27,8 +27,15 @@ def usable(vectors: DataFrame, zero: bool) -> DataFrame:
     rows = rows.where(finite)
     if not zero:
         rows = rows.where("exists(embedding, x -> x != 0)")
-    most = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == F.lit(most["n"] if most else 0))
+    return rows
+
+
+def each_length(rows: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The results of a search among the vectors of each length, as only equal lengths have
+    an inner product. A table holds vectors of one length or a few."""
+    size = F.size("embedding")
+    lengths = sorted(r.n for r in rows.select(size.alias("n")).distinct().collect()) or [0]
+    return reduce(DataFrame.union, [search(rows.where(size == F.lit(n))) for n in lengths])
 
 
 def matrix(column: pa.Array, rows: int) -> np.ndarray:

@@ -73,3 +73,10 @@ def test_best_breaks_ties_by_id():
     ids = np.array([1, 2, 3, 5, 8, 9])
     assert [ids[c].tolist() for c in vectors.best(scores, ids, 2)] == [[2, 3]]
     assert [ids[c].tolist() for c in vectors.best(scores, ids, 4)] == [[2, 3, 5, 9]]
+
+
+def test_vectors_meet_those_of_their_length(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [1.0]), (3, [2.0]), (0, [0.9, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for search in (vector_tree.nearest_vectors, block_search.top_matches):
+        assert _found(search(df, "vec_id in (0, 2)")) == {0: [1], 2: [3]}
