@@ -21,9 +21,12 @@ SMALL_ROWS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share; a new one only where none is set."""
+    """The folder that all executors share. Where none is set, a session on one machine
+    gets a new one; on a cluster executors would not see each other's files."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shopflow-")
         spark.conf.set("spark.checkpoint.dir", folder)
     return folder
