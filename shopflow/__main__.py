@@ -13,7 +13,7 @@ import argparse
 import inspect
 
 from shopflow.plans import (balances, bom, catalog, fulfilment, health, intake, ledger, mart_refresh, partition_profiles, planning,
-                            profile, references, sales, sellers, subset, trend)
+                            profile, references, sales, sellers, stock_gaps, subset, trend)
 from shopflow.session import build_session
 from shopflow.streaming import movements
 
@@ -21,7 +21,7 @@ from shopflow.streaming import movements
 def available_jobs() -> dict:
     jobs = {}
     for module in (catalog, ledger, bom, health, subset, profile, sales, sellers, fulfilment, intake, trend, movements,
-                   balances, mart_refresh, partition_profiles, planning, references):
+                   balances, mart_refresh, partition_profiles, planning, references, stock_gaps):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("run_") and fn.__module__ == module.__name__:
                 jobs[name[4:]] = fn

@@ -16,22 +16,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "_batch_id"
+# Readers meet at most so many batches besides the merged rows.
+MERGE_EVERY = 50
 
 
-def write_version(changed: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch's changed rows under ``path``."""
-    folder = f"{path}/batch={batch_id:012d}-{uuid.uuid4().hex}"
-    changed.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.parquet(folder)
+def write_version(changed: DataFrame, path: str, batch_id: int, keys: Sequence[str] = (),
+                  merge_every: int = MERGE_EVERY) -> None:
+    """Append one micro-batch's changed rows under ``path``. Given the ``keys``, every so many
+    batches the current rows are written as one folder, and readers skip all batches before it."""
+    spark = changed.sparkSession
+    changed.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.parquet(f"{path}/batch={batch_id:012d}-{uuid.uuid4().hex}")
+    if keys and (batch_id + 1) % merge_every == 0:
+        _newest_rows(spark, path, keys).write.parquet(f"{path}/merged={batch_id:012d}-{uuid.uuid4().hex}")
+
+
+def _folders_to_read(spark: SparkSession, path: str) -> list[str]:
+    """The newest complete merged folder, if there is one, and all complete batches after it."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = sorted(s.getPath().getParent().getName() for s in found)
+    merged = max((n for n in names if n.startswith("merged=")), default=None)
+    until = merged.split("=")[1][:12] if merged else ""
+    return [f"{path}/{n}" for n in names if n == merged or (n.startswith("batch=") and n.split("=")[1][:12] > until)]
+
+
+def _newest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row per key with the batch that wrote it. One aggregation by key; a key's
+    versions are few (one per batch that changed it since the last merge)."""
+    versions = spark.read.option("recursiveFileLookup", "true").parquet(*_folders_to_read(spark, path))
+    values = [c for c in versions.columns if c not in keys]
+    return versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")).select(*keys, "_v.*")
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row per key. One aggregation by key; a key's versions are few
-    (one per batch that changed it)."""
-    versions = spark.read.option("recursiveFileLookup", "true").parquet(path)
-    values = [c for c in versions.columns if c not in (*keys, BATCH_COLUMN)]
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return latest.select(*keys, "_v.*")
+    """The latest row per key."""
+    return _newest_rows(spark, path, keys).drop(BATCH_COLUMN)
 
 
 LOAD_COLUMN = "load"

@@ -6,7 +6,8 @@ its state store (RocksDB where configured) is partitioned by id hash across
 executors and checkpointed, so a restart neither loses nor double-counts rows
 and lookups cost per new row, not per table. No watermark is used, because a
 late row must still count in its own day; the aggregation state is one row per
-group (day and SKU, or stock), far smaller than the log.
+group (day and SKU, or stock), far smaller than the log. The state of seen ids holds every
+id ever read, some 50 bytes each on disk: exact replays at any distance need it.
 
 Each micro-batch's changed groups (full current totals, update mode) are
 appended to a versioned table; ``current_rows`` reads the latest per key.
@@ -14,6 +15,8 @@ appended to a versioned table; ``current_rows`` reads the latest per key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,11 +60,11 @@ def stock_position_rollup(stream: DataFrame) -> DataFrame:
     )
 
 
-def start_rollup(rollup: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_rollup(rollup: DataFrame, out_path: str, checkpoint: str, keys: Sequence[str], available_now: bool = True) -> StreamingQuery:
     """Run a rollup into a versioned table; with ``available_now`` it processes
     what is there and stops, resuming from ``checkpoint`` on the next run."""
     writer = (rollup.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: write_version(batch, out_path, batch_id)))
+              .foreachBatch(lambda batch, batch_id: write_version(batch, out_path, batch_id, keys)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -85,7 +88,7 @@ def maintain_daily_movements(spark: SparkSession, source: str, out_dir: str, tz:
     ``out_dir/daily`` (state in ``out_dir/checkpoint``) and return the table."""
     _prefer_rocksdb(spark)
     rollup = daily_movement_rollup(movement_stream(spark, source, files_per_batch), tz)
-    start_rollup(rollup, f"{out_dir}/daily", f"{out_dir}/checkpoint").awaitTermination()
+    start_rollup(rollup, f"{out_dir}/daily", f"{out_dir}/checkpoint", DAILY_KEYS).awaitTermination()
     return current_rows(spark, f"{out_dir}/daily", DAILY_KEYS).select(*DAILY_KEYS, *TYPE_COLUMNS, "net_delta")
 
 
@@ -93,7 +96,7 @@ def maintain_stock_positions(spark: SparkSession, source: str, out_dir: str, fil
     """Process the movement files under ``source`` into ``out_dir/stocks``."""
     _prefer_rocksdb(spark)
     rollup = stock_position_rollup(movement_stream(spark, source, files_per_batch))
-    start_rollup(rollup, f"{out_dir}/stocks", f"{out_dir}/checkpoint").awaitTermination()
+    start_rollup(rollup, f"{out_dir}/stocks", f"{out_dir}/checkpoint", STOCK_KEYS).awaitTermination()
     return current_rows(spark, f"{out_dir}/stocks", STOCK_KEYS).select(
         "stock_id", "sku_id", "movement_cnt", "net_delta", "last_updated_at", "last_after_quantity")
 

@@ -10,8 +10,10 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.plans import balances, ledger, mart_refresh, partition_profiles, planning, profile, references, sales, sku_history
+from shopflow.plans import (balances, ledger, mart_refresh, partition_profiles, planning, profile, references, sales, sku_history,
+                            stock_gaps)
 from shopflow.plans.sqltext import render_sql
+from shopflow.sources.bucketed import store_movement_log
 from shopflow.sources.tables import Tables
 from shopflow.sources.versioned import append_partitions, read_snapshot
 from tests.made import at, made_tables
@@ -133,3 +135,37 @@ def test_references_by_hand(spark):
     assert sorted(tuple(r) for r in rows) == [
         ("b", "ref_id", "a", 1, 0, 0.0, 1), ("c", "parent_id", "p", 2, 0, 0.0, 1), ("c", "ref_id", "a", 4, 3, 75.0, 1),
         ("c", "ref_id", "b", 4, 3, 75.0, 2), ("c", "ref_id", "c", 4, 3, 75.0, 3), ("c", "ref_id", "p", 4, 3, 75.0, 4)]
+
+
+def test_gaps_name_the_movement_before_them(spark):
+    # Made-up movements of one stock; the two at 03:00 form a chain against the order of their ids.
+    rows = [(1, 9, 5, at("02-01 02:00"), 0, 10), (3, 9, 5, at("02-01 03:00"), 10, 12), (2, 9, 5, at("02-01 03:00"), 12, 11),
+            (4, 9, 5, at("02-01 05:00"), 15, 14), (4, 9, 5, at("02-01 05:00"), 15, 14), (5, 9, 5, at("02-03 05:00"), 14, 13),
+            (6, 9, 5, at("02-04 05:00"), 10, 9), (7, 9, 6, at("02-04 05:00"), 3, 4)]
+    usage = spark.createDataFrame(rows, "id long, sku_id long, stock_id long, updated_at timestamp_ntz, before_quantity long, after_quantity long")
+    got = stock_gaps.stock_log_gaps(usage).orderBy("after_at").collect()
+    assert [(r.stock_id, r.sku_id, r.after_movement_id, r.next_at, r.left_quantity, r.missing_quantity) for r in got] == [
+        (5, 9, 2, at("02-01 05:00"), 11, 4), (5, 9, 5, at("02-04 05:00"), 13, -3)]
+
+
+def _shuffled(plan: str, table: str) -> bool:
+    """Whether an exchange stands above a scan of ``table`` in the text of a plan."""
+    above = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*"))
+        above = [(d, text) for d, text in above if d < depth] + [(depth, line)]
+        if f".{table}[" in line and any("Exchange hash" in text for _, text in above):
+            return True
+    return False
+
+
+def test_a_stored_log_is_not_shuffled_again(spark, sf_dir, capsys):
+    t = Tables(spark, sf_dir)
+    stored = store_movement_log(t, "movements_by_sku", buckets=4)
+    for plan in (lambda t: ledger.daily_movements(t.stock_usage), ledger.anchored_stock_ledger):
+        plan(stored).explain()
+        assert not _shuffled(capsys.readouterr().out, "movements_by_sku")
+        assert normalise(plan(stored).collect()) == normalise(plan(t).collect())
+    stored.stock_usage.groupBy("type").count().explain()
+    assert _shuffled(capsys.readouterr().out, "movements_by_sku")
+    spark.sql("DROP TABLE movements_by_sku")

@@ -14,6 +14,7 @@ import pytest
 from shopflow.plans import intake
 from shopflow.plans.sqltext import render_sql
 from shopflow.sources.tables import Tables
+from shopflow.sources.versioned import _folders_to_read, current_rows, write_version
 from shopflow.streaming import movements as stream
 from tests.rows import assert_same_rows
 
@@ -58,6 +59,17 @@ def test_stream_with_restart_equals_batch(spark, duck_cache, sf_dir, split_log,
     assert_same_rows(got, rel.fetchall(), [d[0] for d in rel.description])
 
 
+def test_merged_versions_stand_for_all_before(spark):
+    path = tempfile.mkdtemp(prefix="versions-")
+    for batch in range(8):
+        rows = spark.createDataFrame([(batch % 3, batch), (100 + batch, batch)], "k long, v long")
+        write_version(rows, path, batch, ["k"], merge_every=3)
+    merged = [f.rsplit("/", 1)[1] for f in _folders_to_read(spark, path)]
+    assert [f.split("-")[0] for f in merged] == ["batch=000000000006", "batch=000000000007", "merged=000000000005"]
+    got = {r.k: r.v for r in current_rows(spark, path, ["k"]).collect()}
+    assert got == {0: 6, 1: 7, 2: 5} | {100 + b: b for b in range(8)}
+
+
 def test_rerun_without_new_files_changes_nothing(spark, split_log):
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="rollup-")
