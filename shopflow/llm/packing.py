@@ -55,7 +55,9 @@ def packed(docs: DataFrame, max_length: int = MAX_LENGTH, budget: int = BUDGET,
     piece of one end mark. No batch exceeds ``budget``.
     """
     size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0))
-    return _placed(docs.select("doc_id", size.alias("_size")), [], max_length, budget, buckets)
+    # Texts without an id are spread by what they say.
+    sizes = docs.select("doc_id", F.xxhash64("text").alias("_said"), size.alias("_size"))
+    return _placed(sizes, ["_said"], max_length, budget, buckets).drop("_said")
 
 
 def _placed(sizes: DataFrame, key: list[str], max_length: int = MAX_LENGTH, budget: int = BUDGET,

@@ -33,15 +33,17 @@ def interleaved(rows: DataFrame, source: str, key: str, shards: int = SHARDS, se
     """
     rows = rows.drop("shard", "slot")
     every = [F.col(c) for c in rows.columns]
-    rows = stored(rows.withColumn("_at", unit_interval(F.xxhash64(F.lit(seed), F.col(key))))
+    rows = stored(rows.withColumn("_at", unit_interval(F.xxhash64(F.lit(seed), *every)))
                   .withColumn("_tie", F.xxhash64(*every)))
     total = rows.count()
     blocks = -(-max(total, 1) // BLOCK_ROWS)
     sizes = rows.groupBy(F.col(source).alias("_source")).agg(F.count("*").alias("_size"))
     order = [F.col("_at"), F.col(key), F.col("_tie")]
+    # Each source starts at a place of its own, so small ones do not all fall into the middle.
+    offset = unit_interval(F.xxhash64(F.lit(seed), F.col(source)))
     placed = (ranked(rows, [source], F.col("_at"), order, "_rank", blocks)
               .join(sizes, F.col(source).eqNullSafe(F.col("_source")))
-              .withColumn("_part", (F.col("_rank") + 0.5) / F.col("_size")))
+              .withColumn("_part", (F.col("_rank") + offset) / F.col("_size")))
     placed = ranked(placed, [], F.col("_part"), [F.col("_part"), F.col(source), F.col(key), F.col("_tie")], "_place", blocks)
     shard = F.expr(f"_place * {shards} div {max(total, 1)}")
     return (placed.withColumn("shard", shard.cast("int"))

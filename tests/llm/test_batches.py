@@ -121,3 +121,12 @@ def test_odd_chats(spark):
     assert chat_repair.repaired_chats(spark.createDataFrame([], schema)).collect() == []
     rows = [(None, None, None, None, 1, "?"), (1, 0, "user", "hi", 1, "?"), (1, 0, "user", "hi", 1, "?")]
     assert len(chat_repair.repaired_chats(spark.createDataFrame(rows, schema)).collect()) == 3
+
+
+def test_small_sources_are_spread(spark):
+    rows = spark.range(2000).selectExpr("id", "concat('s', id) as source")
+    counts = {r.shard: r["count"] for r in shards.interleaved(rows, "source", "id", 40).groupBy("shard").count().collect()}
+    assert counts == dict.fromkeys(range(40), 50)
+    mixed = rows.where("id < 400").union(spark.range(2000, 12000).selectExpr("id", "'large' as source"))
+    small = shards.interleaved(mixed, "source", "id", 40).where("source != 'large'").groupBy("shard").count().collect()
+    assert len(small) == 40 and max(r["count"] for r in small) < 30
