@@ -6,6 +6,9 @@ nodes seen so far by their centre's inner product with the query, and yields lea
 one by one. How many leaves are visited is calibrated on the sample: visits widen
 until the wanted share of true neighbours is found. A query whose leaves hold too few
 rows by then goes on until they hold enough.
+
+Rows are stored by leaf. Queries that descend to the same leaves travel together, and
+only to the parts of the rows that hold leaves they visit.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ DEPTH = 2
 SAMPLE = 20_000
 TRIALS = 500
 #: Rows and queries of a unit.
-UNIT_ROWS = 8192
+UNIT_ROWS = 4096
 UNIT_QUERIES = 512
 
 
@@ -150,7 +153,13 @@ def _nearest_rows(rows: DataFrame, query: str, k: int, recall: float) -> DataFra
     def visited(batch: pa.RecordBatch) -> list[pa.Array]:
         # A query's own rows do not count, wherever they are.
         own, queries = batch.column("own").to_pylist(), matrix(batch.column("embedding"), batch.num_rows)
-        return [pa.array([shared.value.visited(q, held, k + n) for q, n in zip(queries, own)], pa.list_(pa.bool_()))]
+        visits = [shared.value.visited(q, held, k + n) for q, n in zip(queries, own)]
+        return [*indexed(batch), pa.array(visits, pa.list_(pa.bool_()))]
+
+    def parts(batch: pa.RecordBatch) -> list[pa.Array]:
+        every = [v.values.to_numpy(zero_copy_only=False).reshape(-1, len(held)).any(axis=0) for v in batch.column("queries_visits")]
+        return [pa.array([np.unique(np.concatenate([np.arange(first[i], last[i] + 1) for i in np.flatnonzero(leaves & (held > 0))]))
+                          for leaves in every], pa.list_(pa.int32()))]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches):
@@ -166,11 +175,13 @@ def _nearest_rows(rows: DataFrame, query: str, k: int, recall: float) -> DataFra
             yield pa.RecordBatch.from_arrays([pa.array(queries[which]), pa.array(ids[flat]), pa.array(scores[which, flat])],
                                              ["query_id", "vec_id", "score"])
 
-    index = dealt(with_computed(rows, {"leaf": T.LongType()}, indexed), UNIT_ROWS, "rows")
-    held = np.zeros(fitted.leaf.max() + 1, int)
-    for leaf, count in index.select(F.explode("rows_leaf").alias("leaf")).groupBy("leaf").count().collect():
-        held[leaf] = count
+    index = dealt(with_computed(rows, {"leaf": T.LongType()}, indexed), UNIT_ROWS, "rows", near="leaf")
+    held, first, last = np.zeros((3, fitted.leaf.max() + 1), int)
+    for leaf, *place in (index.select("rows_part", F.explode("rows_leaf").alias("leaf")).groupBy("leaf")
+                         .agg(F.count("*"), F.min("rows_part"), F.max("rows_part")).collect()):
+        held[leaf], first[leaf], last[leaf] = place
     asked = rows.where(query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.count("*").alias("own"))
-    asked = with_computed(asked, {"visits": T.ArrayType(T.BooleanType())}, visited).drop("own")
-    found = met(index, dealt(asked, UNIT_QUERIES, "queries"))
+    asked = with_computed(asked, {"leaf": T.LongType(), "visits": T.ArrayType(T.BooleanType())}, visited).drop("own")
+    asked = with_computed(dealt(asked, UNIT_QUERIES, "queries", near="leaf"), {"parts": T.ArrayType(T.IntegerType())}, parts)
+    found = met(index, asked, F.col("parts")).drop("parts")
     return ranked_matches(found.mapInArrow(scored, "query_id long, vec_id long, score double"), k, F.col("score"))

@@ -44,11 +44,12 @@ def matrix(column: pa.Array, rows: int) -> np.ndarray:
     return flat.reshape(rows, len(flat) // max(rows, 1))
 
 
-def dealt(df: DataFrame, size: int, name: str) -> DataFrame:
+def dealt(df: DataFrame, size: int, name: str, near: str | None = None) -> DataFrame:
     """``df`` in even parts of about ``size`` rows, each packed into one row.
 
-    A part is sorted by ``vec_id``. Returns ``{name}_part`` (from 0) and for each column
-    of ``df`` an array ``{name}_{column}`` with all its values, lists end to end.
+    With ``near``, parts are ranges of that column, so equal values share few parts. A part
+    is sorted by ``vec_id``. Returns ``{name}_part`` (from 0) and for each column of ``df``
+    an array ``{name}_{column}`` with all its values, lists end to end.
     """
     parts = -(-max(df.count(), 1) // size)
     kinds = {f.name: f.dataType.elementType if isinstance(f.dataType, T.ArrayType) else f.dataType for f in df.schema}
@@ -63,16 +64,19 @@ def dealt(df: DataFrame, size: int, name: str) -> DataFrame:
                     [f"{name}_part", *(f"{name}_{c}" for c in kinds)])
 
     types = ", ".join(f"{name}_{c} array<{kind.simpleString()}>" for c, kind in kinds.items())
-    even = df.repartition(parts).sortWithinPartitions("vec_id").withColumn("part", F.spark_partition_id())
+    even = df.repartitionByRange(parts, near, F.xxhash64("vec_id")) if near else df.repartition(parts)
+    even = even.sortWithinPartitions("vec_id").withColumn("part", F.spark_partition_id())
     return stored(even.mapInArrow(pack, f"{name}_part int, {types}"))
 
 
-def met(rows: DataFrame, queries: DataFrame) -> DataFrame:
-    """Units in which every part of ``queries`` meets every part of ``rows``."""
-    last_rows, last_queries = (df.agg(F.max(df.columns[0])).first()[0] or 0 for df in (rows, queries))
-    return (rows.withColumn("queries_part", F.explode(F.sequence(F.lit(0), F.lit(last_queries))))
-            .join(queries.withColumn("rows_part", F.explode(F.sequence(F.lit(0), F.lit(last_rows)))),
-                  ["rows_part", "queries_part"]).drop("rows_part", "queries_part"))
+def met(rows: DataFrame, queries: DataFrame, parts: Column) -> DataFrame:
+    """Units of a part of ``queries`` with each part of ``rows`` whose number is in ``parts``.
+
+    Rows move once and queries to where they are needed. A merge join holds one part of
+    the rows at a time, however many queries come to it.
+    """
+    return (queries.drop("queries_part").withColumn("rows_part", F.explode(parts))
+            .join(rows.hint("merge"), "rows_part").drop("rows_part"))
 
 
 def units(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
