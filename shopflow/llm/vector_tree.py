@@ -8,7 +8,9 @@ until the wanted share of true neighbours is found. A query whose leaves hold to
 rows by then goes on until they hold enough.
 
 Rows are stored by leaf. Queries that descend to the same leaves travel together, and
-only to the parts of the rows that hold leaves they visit.
+only to the parts of the rows that hold leaves they visit. A query's k-th match among
+rows that all tasks know bounds its search in every part, so that few matches are passed
+on besides the final ones, however many parts there are.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.llm.rows import with_computed
+from shopflow.llm.stores import stored
 from shopflow.llm.vectors import best, dealt, each_length, matrix, met, ranked_matches, units, usable
 
 NEIGHBOURS = 20
@@ -36,6 +39,10 @@ TRIALS = 500
 #: Rows and queries of a unit.
 UNIT_ROWS = 4096
 UNIT_QUERIES = 512
+#: About how many components the rows have together that give each query its bound, and
+#: how many queries get theirs at once.
+KNOWN = 1 << 21
+BOUNDED = 256
 
 
 @dataclass
@@ -125,6 +132,30 @@ def fit_tree(sample: np.ndarray, k: int = NEIGHBOURS, recall: float = RECALL) ->
     return tree
 
 
+def _scores(queries: np.ndarray, query_ids: np.ndarray, visits: np.ndarray,
+            rows: np.ndarray, ids: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    """Inner products of queries with the rows in leaves they visit, other than their own;
+    minus infinity elsewhere."""
+    scores = np.full((len(queries), len(ids)), -np.inf)
+    for number in np.unique(leaf):
+        own, who = np.flatnonzero(leaf == number), np.flatnonzero(visits[:, number])
+        # Not a matrix product: equal vectors must get equal scores wherever they stand.
+        scores[np.ix_(who, own)] = np.einsum("qd,rd->qr", queries[who], rows[own])
+    scores[query_ids[:, None] == ids[None, :]] = -np.inf
+    return np.fmax(scores, -np.inf)
+
+
+def _known_rows(index: DataFrame, parts: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectors, ids and leaves of the first rows of each part, by id."""
+    wanted = max(1, KNOWN // width)
+    each, step = -(-wanted // parts), -(-parts // wanted)
+    some = index.where(F.col("rows_part") % step == 0).select(
+        F.slice("rows_embedding", 1, each * width), F.slice("rows_vec_id", 1, each), F.slice("rows_leaf", 1, each)).toArrow()
+    flat, ids, leaf = (c.combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in some.columns)
+    order = np.argsort(ids, kind="stable")
+    return flat.reshape(len(ids), width)[order], ids[order], leaf[order]
+
+
 def nearest_vectors(vectors: DataFrame, query: str, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """The ``k`` rows with the largest inner product found for each query row.
 
@@ -161,15 +192,24 @@ def _nearest_rows(rows: DataFrame, query: str, k: int, recall: float) -> DataFra
         return [pa.array([np.unique(np.concatenate([np.arange(first[i], last[i] + 1) for i in np.flatnonzero(leaves & (held > 0))]))
                           for leaves in every], pa.list_(pa.int32()))]
 
+    def bounded(batch: pa.RecordBatch) -> list[pa.Array]:
+        # The score and id of the k-th match among the known rows; later ones are not needed.
+        rows, ids, leaf = known.value
+        least, last = np.full(batch.num_rows, -np.inf), np.full(batch.num_rows, np.iinfo(np.int64).max)
+        for start in range(0, batch.num_rows, BOUNDED):
+            some = batch.slice(start, BOUNDED)
+            scores = _scores(matrix(some.column("embedding"), some.num_rows), some.column("vec_id").to_numpy(),
+                             matrix(some.column("visits"), some.num_rows), rows, ids, leaf)
+            for i, columns in enumerate(best(scores, ids, k)):
+                if len(columns) == k:
+                    least[start + i], last[start + i] = scores[i, columns[-1]], ids[columns[-1]]
+        return [pa.array(least), pa.array(last)]
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches):
-            queries, ids, leaf = unit.queries_vec_id, unit.rows_vec_id, unit.rows_leaf[:, 0]
-            scores = np.full((len(queries), len(ids)), -np.inf)
-            for number in np.unique(leaf):
-                rows, who = np.flatnonzero(leaf == number), np.flatnonzero(unit.queries_visits[:, number])
-                # Not a matrix product: equal vectors must get equal scores wherever they stand.
-                scores[np.ix_(who, rows)] = np.einsum("qd,rd->qr", unit.queries_embedding[who], unit.rows_embedding[rows])
-            scores[queries[:, None] == ids[None, :]] = -np.inf
+            queries, ids, least = unit.queries_vec_id, unit.rows_vec_id, unit.queries_least
+            scores = _scores(unit.queries_embedding, queries, unit.queries_visits, unit.rows_embedding, ids, unit.rows_leaf[:, 0])
+            scores[(scores < least) | ((scores == least) & (ids > unit.queries_last))] = -np.inf
             columns = [c[scores[i, c] > -np.inf] for i, c in enumerate(best(scores, ids, k))]
             which, flat = np.repeat(np.arange(len(queries)), [len(c) for c in columns]), np.concatenate(columns)
             yield pa.RecordBatch.from_arrays([pa.array(queries[which]), pa.array(ids[flat]), pa.array(scores[which, flat])],
@@ -180,8 +220,10 @@ def _nearest_rows(rows: DataFrame, query: str, k: int, recall: float) -> DataFra
     for leaf, *place in (index.select("rows_part", F.explode("rows_leaf").alias("leaf")).groupBy("leaf")
                          .agg(F.count("*"), F.min("rows_part"), F.max("rows_part")).collect()):
         held[leaf], first[leaf], last[leaf] = place
+    known = rows.sparkSession.sparkContext.broadcast(_known_rows(index, int(last.max()) + 1, wide.shape[1]))
     asked = rows.where(query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.count("*").alias("own"))
     asked = with_computed(asked, {"leaf": T.LongType(), "visits": T.ArrayType(T.BooleanType())}, visited).drop("own")
+    asked = stored(with_computed(asked, {"least": T.DoubleType(), "last": T.LongType()}, bounded))
     asked = with_computed(dealt(asked, UNIT_QUERIES, "queries", near="leaf"), {"parts": T.ArrayType(T.IntegerType())}, parts)
     found = met(index, asked, F.col("parts")).drop("parts")
     return ranked_matches(found.mapInArrow(scored, "query_id long, vec_id long, score double"), k, F.col("score"))

@@ -60,6 +60,21 @@ def test_small_leaves_do_not_shorten_the_result(table):
     assert len(found) == 44 and all(len(ids) == 20 for ids in found.values())
 
 
+def test_many_parts_pass_on_few_matches(table, monkeypatch):
+    _, df = table
+    passed, ranked = [], vector_tree.ranked_matches
+
+    def counted(found, k, score):
+        passed.append(found.count())
+        return ranked(found, k, score)
+
+    monkeypatch.setattr(vector_tree, "ranked_matches", counted)
+    whole = _found(vector_tree.nearest_vectors(df, "vec_id % 20 = 0"))
+    monkeypatch.setattr(vector_tree, "UNIT_ROWS", 30)
+    assert _found(vector_tree.nearest_vectors(df, "vec_id % 20 = 0")) == whole
+    assert max(passed) <= 2 * sum(map(len, whole.values()))
+
+
 def test_few_or_no_vectors(table, spark):
     _, df = table
     for search in (vector_tree.nearest_vectors, block_search.top_matches):
