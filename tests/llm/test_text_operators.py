@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from shopflow.llm import language_id, personal_data, pieces, text_likelihood
-from shopflow.llm.boosting import fit_trees
+from shopflow.llm.boosting import fit_counted_trees, fit_trees
 
 
 def test_languages_held_out(spark, sf_dir):
@@ -83,6 +83,21 @@ def test_loose_forms_in_the_texts_do_not_hide_themselves(spark):
     assert all(t.count("[PHONE]") == 3 and t.count("[EMAIL]") == 2 and "on 2024-05-" in t for t in clean)
 
 
+def test_every_document_teaches(spark):
+    # All addresses are made up for the test.
+    rows = [(i, f"plain words {i} and 2024-05-06") for i in range(60_000)]
+    rows += [(i, f"write to name{i}@mail.example.com now") for i in range(60_000, 60_090)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    learnt, fit = [], personal_data.fit_counted_trees
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(personal_data, "fit_counted_trees", lambda examples: learnt.extend(examples.collect()) or fit(examples))
+        model = personal_data.fit_candidates(docs)
+    wanted = [i for i, _ in rows if zlib.crc32(str(i).encode()) % 3]
+    assert sum(r.n for r in learnt if r.y) == sum(i >= 60_000 for i in wanted)
+    assert sum(r.n for r in learnt if not r.y) == sum(i < 60_000 for i in wanted)
+    assert "email" in model.thresholds
+
+
 def test_covered_parts_tell_which_spans_meet():
     rng = random.Random(3)
     some = lambda: (start := rng.randrange(60), start + rng.randrange(1, 9), "")
@@ -110,6 +125,15 @@ def test_a_long_text_full_of_numbers_takes_linear_time():
     assert time.monotonic() - began < 60
 
 
+def test_counted_examples_teach_like_repeated_ones(spark, monkeypatch):
+    monkeypatch.setattr("shopflow.llm.boosting.PART", 50)
+    x = np.random.default_rng(4).integers(0, 6, (3000, 3)).astype(float)
+    y = ((x[:, 0] > 2) ^ (x[:, 2] > 3)).astype(float)
+    rows = Counter(zip(map(tuple, x.tolist()), y.tolist()))
+    counted = spark.createDataFrame([(list(v), label, n) for (v, label), n in rows.items()], "x array<double>, y double, n long")
+    assert np.array_equal(fit_counted_trees(counted).probability(x), fit_trees(x, y).probability(x))
+
+
 def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(0).random((4000, 4))
     y = ((x[:, 0] > 0.5) ^ (x[:, 2] > 0.3)).astype(float)
