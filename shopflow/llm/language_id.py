@@ -26,7 +26,7 @@ UNKNOWN = "und"
 TRAINING_DOCUMENTS = 5000
 #: Most languages that are learned: the model has a column for each.
 MOST_LANGUAGES = 500
-_SLICE_CHARACTERS = 1 << 20
+_SLICE_CHARACTERS = 1 << 17
 _SALTS = ((2654435761,), (2246822519, 3266489917), (668265263, 374761393, 2869860233))
 
 
@@ -44,18 +44,27 @@ def _letters() -> np.ndarray:
     return np.array([i if chr(i).isalpha() else 32 for i in range(0x110000)], np.uint32)
 
 
+def _slices(text: pa.Array, limit: int) -> Iterator[list[str]]:
+    """Lower-cased texts between spaces, in lists of at most ``limit`` characters, or of
+    one text if it is longer. No more than a list is held."""
+    rows, size = [], 0
+    for value in text:
+        row = f" {(value.as_py() or '').lower()}  "
+        if rows and size + len(row) > limit:
+            yield rows
+            rows, size = [], 0
+        rows.append(row)
+        size += len(row)
+    if rows:
+        yield rows
+
+
 def _features(text: pa.Array, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Features of slices of rows: an array per n-gram length side by side, where
     each row starts, and whether it has a letter."""
-    rows = [f" {(t or '').lower()}  " for t in text.to_pylist()]
-    start = 0
-    while start < len(rows):
-        end, size = start, 0
-        while end < len(rows) and (end == start or size + len(rows[end]) <= limit):
-            size += len(rows[end])
-            end += 1
-        codes = _letters()[np.frombuffer("".join(rows[start:end]).encode("utf-32-le", "replace"), np.uint32)]
-        ends = np.cumsum([len(r) for r in rows[start:end]])
+    for rows in _slices(text, limit):
+        codes = _letters()[np.frombuffer("".join(rows).encode("utf-32-le", "replace"), np.uint32)]
+        ends = np.cumsum([len(r) for r in rows])
         starts = np.append(0, ends[:-1])
         letter = codes != 32
         grams = np.zeros((len(_SALTS), len(codes)), np.uint32)
@@ -69,7 +78,6 @@ def _features(text: pa.Array, limit: int) -> Iterator[tuple[np.ndarray, np.ndarr
         grams[:, ends - 1] = 0
         grams[:, ends - 2] = 0
         yield grams, starts, np.logical_or.reduceat(letter, starts)
-        start = end
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names, scores = score_languages(shared.value, batch.column("text"))
         return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
-    return with_computed(docs, {"lang_pred": T.StringType(), "score": T.DoubleType()}, compute)
+    return with_computed(docs, {"lang_pred": T.StringType(), "score": T.DoubleType()}, compute, by_parts=True)
 
 
 def id_remainder(divisor: int) -> Column:

@@ -206,7 +206,7 @@ def _examples(text: str) -> Iterator[tuple[list[float], float]]:
 
 def _all_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = zip(batch.column("apart").to_pylist(), batch.column("text").to_pylist())
+        texts = ((apart.as_py(), text.as_py()) for apart, text in zip(batch.column("apart"), batch.column("text")))
         every = ((apart, x, y) for apart, text in texts for x, y in _examples(text))
         while some := list(islice(every, SCORED)):
             apart, x, y = zip(*some)
@@ -296,7 +296,7 @@ def find_personal_data(docs: DataFrame, model: CandidateModel) -> DataFrame:
         return [*counts, pa.array(map(_listed, strict), pa.string()), pa.array(map(_listed, every), pa.string())]
 
     columns = {f"n_{kind}": T.LongType() for kind in KINDS} | {"strict": T.StringType(), "spans": T.StringType()}
-    return with_computed(docs, columns, compute)
+    return with_computed(docs, columns, compute, by_parts=True)
 
 
 def redact(text: str, spans: str) -> str:
@@ -329,7 +329,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
             texts.append(redact(text, _listed(spans)) if spans else text)
         return [pa.array(texts, pa.string())]
 
-    clean = with_computed(docs, {"text": T.StringType()}, compute)
+    clean = with_computed(docs, {"text": T.StringType()}, compute, by_parts=True)
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns)

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import language_id, personal_data, pieces, text_likelihood
 from shopflow.llm.boosting import fit_counted_trees, fit_trees
+from shopflow.llm.rows import parts
 
 
 def test_languages_held_out(spark, sf_dir):
@@ -35,6 +37,50 @@ def test_text_without_letters_has_no_language(spark):
     assert found[99] == found[98] == ("und", 0.0) and found[1][0] == "en" and found[2][0] == "de"
 
 
+def _peak(work):
+    """What ``work`` returns, and the most bytes it held."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_language_scores_hold_few_texts_at_once():
+    model = language_id.LanguageModel(["de", "en"], np.log([0.5, 0.5]),
+                                      np.random.default_rng(1).normal(size=(language_id.BUCKETS, 2)).astype(np.float32))
+    rows = [None, "", "12"] + [f"{i} the house and the tree " * 300 for i in range(4000)]
+    text = pa.array(rows)
+    language_id.score_languages(model, text[:4])
+    (names, scores), peak = _peak(lambda: language_id.score_languages(model, text))
+    assert peak < text.nbytes / 2
+    single = [language_id.score_languages(model, text[i:i + 1]) for i in range(0, 60)]
+    assert names[:60] == [n for some, _ in single for n in some] and len(names) == len(scores) == len(rows)
+    assert np.allclose(scores[:60], np.concatenate([s for _, s in single]))
+
+
+def test_examples_of_personal_data_hold_few_texts_at_once():
+    rows = ["no such thing here " * 400 + f"write to ann{i}@example.org" for i in range(4000)]  # made up for the test
+    batch = pa.RecordBatch.from_arrays([pa.array([False] * len(rows)), pa.array(rows)], ["apart", "text"])
+    found, peak = _peak(lambda: sum(b.num_rows for b in personal_data._all_examples(iter([batch]))))
+    assert found >= len(rows) and peak < batch.nbytes / 2
+
+
+def test_batches_are_cut_by_bytes():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(["x" * (5000 if i == 7 else i) for i in range(300)])], ["id", "text"])
+    cut = list(parts(batch, 2000))
+    assert pa.Table.from_batches(cut).combine_chunks().equals(pa.Table.from_batches([batch]))
+    assert len(cut) > 20 and all(part.num_rows == 1 or part.nbytes <= 2000 for part in cut)
+    assert not list(parts(batch.slice(0, 0)))
+
+
+def test_redaction_keeps_every_row_of_a_batch_of_long_texts(spark):
+    # The addresses are made up for the test.
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "concat(repeat('no such thing here ', 200), 'ann', id, '@example.org') as text")
+    clean = personal_data.without_personal_data(docs).where("text like '%here [EMAIL]'")
+    assert sorted(r.doc_id for r in clean.select("doc_id").collect()) == list(range(3000))
+
+
 def _plain_spans(text):
     """The strict patterns with nothing but regular expressions."""
     found = [(*m.span(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
